@@ -1,0 +1,19 @@
+"""Join sides that are small reference lookups.
+
+Lookups derived from the curated code lists, dictionaries and catalog are
+not hinted. Spark broadcasts a join side only when its estimated size (at
+planning) or its measured size (adaptive execution, after the side's stage
+has run) is below ``spark.sql.autoBroadcastJoinThreshold``; beyond that it
+falls back to a shuffle join with adaptive skew handling. That is the size
+check, and it costs no extra job.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def lookup(df: DataFrame) -> DataFrame:
+    """A reference-side frame, trimmed to its distinct rows so that a join
+    with it never multiplies the large side by exact copies."""
+    return df.distinct()
