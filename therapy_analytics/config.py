@@ -45,6 +45,15 @@ class Scope:
     def new_line_days(self, tumor: Column) -> Column:
         return self._lookup(tumor, "new_line_days")
 
+    def bit(self, tumor: Column) -> Column:
+        """A distinct power of two per scope tumor (NULL outside the scope),
+        so a patient's set of tumors fits in one integer."""
+        expr = None
+        for i, r in enumerate(self.rules):
+            value = F.lit(1 << i)
+            expr = F.when(tumor == r.tumor_group, value) if expr is None else expr.when(tumor == r.tumor_group, value)
+        return F.lit(None).cast("int") if expr is None else expr
+
 
 # Default tumors with (minimum regimen days, days after which a new line can start).
 DEFAULT_SCOPE = Scope(

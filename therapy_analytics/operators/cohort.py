@@ -133,6 +133,16 @@ EXTRACT_COLUMNS = [
 ]
 
 
+def live_claim_rows(rx: DataFrame, mx: DataFrame, batch: str | None = None) -> DataFrame:
+    """Live claims of both feeds with a patient, in the cohort-claims columns
+    (less the tumor); diagnosis codes lose their dots."""
+    live_rx, live_mx = live_feeds(rx, mx, batch)
+    return combine_feeds(live_rx, live_mx).filter(F.col("hvid").isNotNull()).select(
+        "claim_id", "hvid", "date_service", undotted_diagnosis().alias("diagnosis_code"), "diagnosis_priority",
+        "procedure_code", "ndc_code", "dispensed_quantity", "days_supply", "source",
+    )
+
+
 def extract_claims(rx: DataFrame, mx: DataFrame, cohort: DataFrame, batch: str | None = None) -> DataFrame:
     """Every live claim of every cohort patient, once per tumor the patient is
     in; diagnosis codes lose their dots.
@@ -142,12 +152,8 @@ def extract_claims(rx: DataFrame, mx: DataFrame, cohort: DataFrame, batch: str |
     contain ``hvid``, so that single exchange is reused to the end of the
     regimen stage.
     """
-    live_rx, live_mx = live_feeds(rx, mx, batch)
-    claims = combine_feeds(live_rx, live_mx).filter(F.col("hvid").isNotNull())
-    return claims.join(cohort.select("tumor_group", "hvid"), "hvid").select(
-        "tumor_group", "claim_id", "hvid", "date_service", undotted_diagnosis().alias("diagnosis_code"),
-        "diagnosis_priority", "procedure_code", "ndc_code", "dispensed_quantity", "days_supply", "source",
-    )
+    claims = live_claim_rows(rx, mx, batch)
+    return claims.join(cohort.select("tumor_group", "hvid"), "hvid").select(*EXTRACT_COLUMNS)
 
 
 # Independent statements in DuckDB SQL over the raw tables, used by the tests.

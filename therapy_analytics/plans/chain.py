@@ -24,7 +24,7 @@ from therapy_analytics.sources.tables import Inputs
 class Chain:
     """All stages over one folder of input tables.
 
-    With a ``stage_dir``, the stage tables (cohort claims, episodes, matched regimens,
+    With a ``stage_dir``, the stage tables (episodes, matched regimens,
     regimen mart, enriched allocation) are written there when first used and
     read back. That bounds each Spark plan to one stage, cuts lineage so a
     lost executor only recomputes the current stage, and lets later stages
@@ -88,7 +88,8 @@ class Chain:
 
     @cached_property
     def claims(self) -> DataFrame:
-        return self._stage("cohort_claims", C.extract_claims(self.rx, self.mx, self.current_cohort, self.batch))
+        """Cohort claims, one copy per cohort tumor of the patient."""
+        return C.extract_claims(self.rx, self.mx, self.current_cohort, self.batch)
 
     # regimens -------------------------------------------------------------
     @cached_property
@@ -99,9 +100,25 @@ class Chain:
     def index(self) -> DataFrame:
         return R.index_diagnosis(self.annotated)
 
+    @cached_property
+    def patient_claims(self) -> DataFrame:
+        """Live claims of cohort patients once each, not once per tumor."""
+        live = C.live_claim_rows(self.rx, self.mx, self.batch)
+        return R.patient_claims(live, self.current_cohort)
+
     @cached_property
     def restricted(self) -> DataFrame:
-        return R.restrict_to_indication(self.claims, self.inputs.icd_tumor_codes, self.inputs.icd_dictionary)
+        """Claims of each patient's index tumor. From a given cohort (a cohort
+        table or a cohort-claims table) the cohort is applied as given;
+        otherwise selection and restriction run in one pass."""
+        if "claims" in self.__dict__:
+            return R.restrict_to_indication(self.claims, self.inputs.icd_tumor_codes, self.inputs.icd_dictionary)
+        if "current_cohort" in self.__dict__:
+            return R.restrict_to_indication(self.patient_claims, self.inputs.icd_tumor_codes, self.inputs.icd_dictionary)
+        return R.indexed_cohort_claims(
+            C.live_claim_rows(self.rx, self.mx, self.batch), self.drug_codes, self.diagnosis_codes,
+            self.procedure_codes, self.inputs.icd_tumor_codes, self.inputs.icd_dictionary, self.scope,
+        )
 
     @cached_property
     def products(self) -> DataFrame:
