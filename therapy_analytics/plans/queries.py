@@ -370,3 +370,8 @@ def new_delivery_rerun_query(spark: SparkSession, data_dir: str) -> DataFrame:
     for b in batches[-2:]:
         jobs.run_all(spark, data_dir, wh, stages=jobs.CLAIM_STAGES, batch=b)
     return wh.read("regimen_mart")
+
+
+def incidence_conflicts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markets whose incidence rows give two different values."""
+    return HistoryChain(spark, data_dir).conflicts
