@@ -11,6 +11,8 @@ import pytest
 from therapy_analytics.operators import cohort, history, regimens
 from therapy_analytics.plans import queries as q
 from therapy_analytics.sources import claims, reference, sales
+from therapy_analytics.streaming import intake
+from tests.conftest import DATA_ROOT
 
 CASES = [
     (q.latest_batch_query, claims.LATEST_BATCH_SQL),
@@ -32,7 +34,11 @@ CASES = [
     (q.build_regimens_query, regimens.REGIMENS_SQL),
     (q.attach_incidence_query, history.OFFERING_INCIDENCE_SQL),
     (q.launch_events_query, history.LAUNCH_EVENTS_SQL),
+    (q.incidence_weights_query, history.INCIDENCE_WEIGHTS_SQL),
+    (q.share_ledger_query, history.SHARE_LEDGER_SQL),
+    (q.claims_stream_intake_query, intake.STREAM_INTAKE_SQL),
 ]
+FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(os.path.join(DATA_ROOT, f))]
 
 
 def _norm(v):
@@ -49,16 +55,22 @@ def _rows(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
-    con = duckdb.connect()
-    for f in glob.glob(os.path.join(data_dir, "*.parquet")):
-        con.execute(f"CREATE VIEW {os.path.basename(f)[:-8]} AS SELECT * FROM '{f}'")
-    return con
+_CONNECTIONS: dict[str, duckdb.DuckDBPyConnection] = {}
 
 
+def _duck(folder: str) -> duckdb.DuckDBPyConnection:
+    if folder not in _CONNECTIONS:
+        con = duckdb.connect()
+        for f in glob.glob(os.path.join(folder, "*.parquet")):
+            con.execute(f"CREATE VIEW {os.path.basename(f)[:-8]} AS SELECT * FROM '{f}'")
+        _CONNECTIONS[folder] = con
+    return _CONNECTIONS[folder]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_sql(spark, data_dir, duck, query, sql):
-    got = _rows(query(spark, data_dir).collect())
-    want = _rows(duck.execute(sql).fetchall())
+def test_query_matches_sql(spark, folder, query, sql):
+    path = os.path.join(DATA_ROOT, folder)
+    got = _rows(query(spark, path).collect())
+    want = _rows(_duck(path).execute(sql).fetchall())
     assert got == want

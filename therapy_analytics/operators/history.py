@@ -422,3 +422,68 @@ SELECT analog_brand_name, analog_molecule_name, tumor_group, indication, line_of
            AS years_to_peak
 FROM w
 """
+
+_OFFERING_APPROVALS_SQL = """
+    SELECT lower(trim(analog_brand_name)) AS analog_brand_name,
+           lower(trim(analog_molecule_name)) AS analog_molecule_name,
+           lower(trim(tumor_group)) AS tumor_group, lower(trim(indication)) AS indication,
+           lower(trim(line_of_therapy_approved)) AS line_of_therapy_approved,
+           lower(trim(patient_segment)) AS patient_segment, min(approval_date) AS approval_date
+    FROM analog_catalog WHERE approval_date IS NOT NULL GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+INCIDENCE_WEIGHTS_SQL = f"""
+WITH inc AS ({OFFERING_INCIDENCE_SQL}),
+o AS (SELECT a.*, coalesce(inc.incidence, 0.0) AS inc
+      FROM ({_OFFERING_APPROVALS_SQL}) a
+      JOIN inc USING (analog_brand_name, analog_molecule_name, tumor_group, indication, line_of_therapy_approved,
+                      patient_segment)),
+d AS (SELECT DISTINCT analog_brand_name, approval_date AS as_of_date FROM o)
+SELECT d.analog_brand_name, d.as_of_date, o.analog_molecule_name, o.tumor_group, o.indication,
+       o.line_of_therapy_approved, o.patient_segment,
+       o.inc / nullif((SELECT sum(o2.inc) FROM o o2
+                       WHERE o2.analog_brand_name = d.analog_brand_name AND o2.approval_date <= d.as_of_date), 0.0)
+           AS weight
+FROM d JOIN o ON o.analog_brand_name = d.analog_brand_name AND o.approval_date <= d.as_of_date
+"""
+
+SHARE_LEDGER_SQL = f"""
+WITH ev AS ({LAUNCH_EVENTS_SQL}),
+w AS ({INCIDENCE_WEIGHTS_SQL}),
+day AS (SELECT tumor_group, indication, line_of_therapy_approved, patient_segment, approval_date AS d,
+               sum(entry_share) AS s
+        FROM ev GROUP BY 1, 2, 3, 4, 5),
+own AS (
+    SELECT ev.*, CASE WHEN day.s > 1 THEN ev.entry_share / day.s ELSE ev.entry_share END AS a
+    FROM ev JOIN day ON ev.tumor_group = day.tumor_group AND ev.indication = day.indication
+        AND ev.line_of_therapy_approved = day.line_of_therapy_approved
+        AND ev.patient_segment = day.patient_segment AND ev.approval_date = day.d
+),
+dates AS (
+    SELECT o.analog_brand_name, o.analog_molecule_name, o.tumor_group, o.indication, o.line_of_therapy_approved,
+           o.patient_segment, day.d
+    FROM own o JOIN day USING (tumor_group, indication, line_of_therapy_approved, patient_segment)
+    WHERE day.d >= o.approval_date
+    UNION
+    SELECT o.analog_brand_name, o.analog_molecule_name, o.tumor_group, o.indication, o.line_of_therapy_approved,
+           o.patient_segment, w.as_of_date
+    FROM own o JOIN (SELECT DISTINCT analog_brand_name, as_of_date FROM w
+                     WHERE as_of_date BETWEEN DATE '1998-01-01' AND DATE '2015-01-01') w USING (analog_brand_name)
+    WHERE w.as_of_date > o.approval_date
+)
+SELECT x.analog_brand_name, x.analog_molecule_name, x.tumor_group, x.indication, x.line_of_therapy_approved,
+       x.patient_segment, x.d AS change_date,
+       o.a * coalesce((SELECT product(1 - least(day.s, 1.0)) FROM day
+                       WHERE day.tumor_group = x.tumor_group AND day.indication = x.indication
+                         AND day.line_of_therapy_approved = x.line_of_therapy_approved
+                         AND day.patient_segment = x.patient_segment
+                         AND day.d > o.approval_date AND day.d <= x.d), 1.0) AS share,
+       (SELECT arg_max(w.weight, w.as_of_date) FROM w
+        WHERE w.analog_brand_name = x.analog_brand_name AND w.analog_molecule_name = x.analog_molecule_name
+          AND w.tumor_group = x.tumor_group AND w.indication = x.indication
+          AND w.line_of_therapy_approved = x.line_of_therapy_approved AND w.patient_segment = x.patient_segment
+          AND w.as_of_date <= x.d) AS weight,
+       o.curve_id, o.years_to_peak
+FROM dates x JOIN own o USING (analog_brand_name, analog_molecule_name, tumor_group, indication,
+                               line_of_therapy_approved, patient_segment)
+"""

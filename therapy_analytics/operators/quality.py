@@ -46,7 +46,10 @@ def require_none(report: DataFrame, what: str) -> None:
 def lookup_duplicates(
     icd_newest: DataFrame, supply: DataFrame, sales: DataFrame, catalog: DataFrame
 ) -> DataFrame:
-    """Every uniqueness check the run depends on, as one listing."""
+    """Every uniqueness check the run depends on, as one listing.
+
+    Route and MoA lookups ignore NULL values, as the joins they guard do, so
+    a catalog row without a route is not a second route."""
     n = normalize_name
     checks = [
         duplicate_keys(icd_newest.select(n("code").alias("code")), ["code"], "icd_dictionary"),
@@ -58,6 +61,7 @@ def lookup_duplicates(
         ),
         duplicate_keys(
             catalog.select(n("analog_brand_name").alias("brand"), F.trim("route_of_administration").alias("route"))
+            .filter(F.col("route").isNotNull())
             .distinct(),
             ["brand"],
             "route",
@@ -70,7 +74,9 @@ def lookup_duplicates(
                 n("patient_segment").alias("patient_segment"),
                 n("line_of_therapy_approved").alias("line_of_therapy_approved"),
                 F.trim("class_of_moa").alias("class_of_moa"),
-            ).distinct(),
+            )
+            .filter(F.col("class_of_moa").isNotNull())
+            .distinct(),
             ["tumor_group", "analog_molecule_name", "indication", "patient_segment", "line_of_therapy_approved"],
             "moa",
         ),

@@ -104,3 +104,19 @@ def run_intake(spark: SparkSession, source_dir: str, root: str, **globs: str) ->
     )
     query.awaitTermination()
     return intake
+
+
+# Independent statement in DuckDB SQL of the intake's final result when every
+# delivery is taken in, used by the tests.
+STREAM_INTAKE_SQL = """
+WITH b AS (SELECT max(pt_batch_id) AS b FROM rx_claims)
+SELECT DISTINCT * FROM (
+    SELECT 'RX' AS source, claim_id, hvid, date_service, diagnosis_code, CAST(NULL AS INTEGER) AS diagnosis_priority,
+           procedure_code, ndc_code, dispensed_quantity, days_supply, pt_batch_id
+    FROM rx_claims WHERE logical_delete_reason IS NULL AND pt_batch_id = (SELECT b FROM b)
+    UNION ALL
+    SELECT 'MX', claim_id, hvid, date_service, diagnosis_code, diagnosis_priority, procedure_code, ndc_code,
+           CAST(NULL AS DOUBLE), CAST(NULL AS INTEGER), pt_batch_id
+    FROM mx_claims WHERE logical_delete_reason IS NULL AND pt_batch_id = (SELECT b FROM b)
+) WHERE hvid IS NOT NULL AND date_service IS NOT NULL
+"""
