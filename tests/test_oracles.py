@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from therapy_analytics.operators import cohort, history, regimens
+from therapy_analytics.operators import allocation, cohort, history, regimens
 from therapy_analytics.plans import queries as q
 from therapy_analytics.sources import claims, reference, sales
 from therapy_analytics.streaming import intake
@@ -32,6 +32,11 @@ CASES = [
     (q.index_diagnosis_query, regimens.INDEX_DIAGNOSIS_SQL),
     (q.build_episodes_query, regimens.EPISODES_SQL),
     (q.build_regimens_query, regimens.REGIMENS_SQL),
+    (q.regimen_mart_query, regimens.REGIMEN_MART_SQL),
+    (q.brand_days_query, allocation.BRAND_DAYS_SQL),
+    (q.allocate_sales_query, allocation.ALLOCATED_SALES_SQL),
+    (q.peak_share_query, allocation.PEAK_SHARE_SQL),
+    (q.allocation_report_query, allocation.ALLOCATION_REPORT_SQL),
     (q.attach_incidence_query, history.OFFERING_INCIDENCE_SQL),
     (q.launch_events_query, history.LAUNCH_EVENTS_SQL),
     (q.incidence_weights_query, history.INCIDENCE_WEIGHTS_SQL),

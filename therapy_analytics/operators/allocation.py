@@ -16,7 +16,9 @@ from therapy_analytics.functions.calendar import quarter_label, quarter_year
 from therapy_analytics.functions.codes import normalize_name
 from therapy_analytics.functions.lookups import lookup
 from therapy_analytics.operators.quality import require_unique
+from therapy_analytics.operators.regimens import REGIMEN_MART_SQL
 from therapy_analytics.sources.reference import catalog_brands
+from therapy_analytics.sources.sales import CONSOLIDATED_SALES_SQL
 
 ALLOCATION_KEYS = [
     "analog", "calendar_quarter", "tumor_group", "regimen", "line_tag", "size_class", "biomarker",
@@ -267,3 +269,83 @@ def combine_allocations(observed: DataFrame, historical: DataFrame, cutover: str
         obs = obs.filter(F.col("calendar_quarter") >= cutover)
         hist = hist.filter(F.col("calendar_quarter") < cutover)
     return obs.unionByName(hist)
+
+
+# Independent statements in DuckDB SQL over the raw tables, used by the tests.
+# Drug sets are re-split from the mart's text here; drug names in the data
+# carry no hyphen.
+
+BRAND_DAYS_SQL = f"""
+WITH mart AS ({REGIMEN_MART_SQL}),
+cls AS (
+    SELECT *, string_split(regimen, '-') AS drugs,
+           CAST(year(regimen_start) AS VARCHAR) || ' Q' || CAST(quarter(regimen_start) AS VARCHAR) AS calendar_quarter,
+           CASE len(string_split(regimen, '-')) WHEN 1 THEN 'Mono' WHEN 2 THEN 'Doublet' ELSE 'Triplet' END AS size_class
+    FROM mart
+),
+brands AS (SELECT DISTINCT lower(trim(tumor_group)) AS tumor_group, lower(trim(analog_brand_name)) AS analog
+           FROM analog_catalog)
+SELECT b.analog, c.calendar_quarter, c.tumor_group, c.regimen, c.line_tag, c.size_class, c.biomarker,
+       c.patient_segment, c.analog_molecule_name, CAST(sum(c.regimen_days) AS BIGINT) AS days
+FROM cls c JOIN brands b ON b.tumor_group = c.tumor_group AND list_contains(c.drugs, b.analog)
+GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9
+"""
+
+ALLOCATED_SALES_SQL = f"""
+WITH bd AS ({BRAND_DAYS_SQL}),
+tot AS (SELECT analog, calendar_quarter, sum(days) AS total FROM bd GROUP BY 1, 2),
+s AS ({CONSOLIDATED_SALES_SQL})
+SELECT bd.*, CAST(bd.days AS DOUBLE) / tot.total AS proportion,
+       coalesce(CAST(s.sales AS DOUBLE), 0.0) * (CAST(bd.days AS DOUBLE) / tot.total) AS sales
+FROM bd JOIN tot USING (analog, calendar_quarter)
+LEFT JOIN s ON s.product = bd.analog AND s.calendar_quarter = bd.calendar_quarter
+"""
+
+PEAK_SHARE_SQL = f"""
+WITH a AS ({ALLOCATED_SALES_SQL}),
+r AS (SELECT DISTINCT lower(trim(analog_brand_name)) AS analog, trim(route_of_administration) AS route
+      FROM analog_catalog WHERE route_of_administration IS NOT NULL),
+routed AS (SELECT a.*, r.route FROM a LEFT JOIN r USING (analog)),
+sp AS (SELECT DISTINCT * FROM biomarker_splits),
+hit AS (
+    SELECT x.analog, x.calendar_quarter, x.tumor_group, x.regimen, x.line_tag, x.size_class, sp.biomarker,
+           sp.patient_segment, x.analog_molecule_name, x.days, x.proportion, sp.split * x.sales AS sales, x.route
+    FROM routed x JOIN sp ON lower(x.biomarker) = 'multi' AND lower(trim(sp.tumor_group)) = x.tumor_group
+        AND trim(sp.regimen) = x.regimen AND trim(sp.line_of_therapy_approved) = x.line_tag
+),
+split AS (
+    SELECT * FROM hit
+    UNION ALL
+    SELECT * FROM routed x WHERE NOT (coalesce(lower(x.biomarker) = 'multi', false) AND EXISTS (
+        SELECT 1 FROM sp WHERE lower(trim(sp.tumor_group)) = x.tumor_group AND trim(sp.regimen) = x.regimen
+                           AND trim(sp.line_of_therapy_approved) = x.line_tag))
+),
+moa AS (
+    SELECT DISTINCT lower(trim(tumor_group)) AS t, lower(trim(analog_molecule_name)) AS m, trim(indication) AS i,
+           trim(patient_segment) AS s, trim(line_of_therapy_approved) AS l, trim(class_of_moa) AS class_of_moa
+    FROM analog_catalog WHERE class_of_moa IS NOT NULL
+),
+with_moa AS (
+    SELECT x.*, moa.class_of_moa FROM split x LEFT JOIN moa
+        ON moa.t = lower(trim(x.tumor_group)) AND moa.m = lower(trim(x.analog_molecule_name)) AND moa.i = x.biomarker
+       AND moa.s = x.patient_segment AND moa.l = x.line_tag
+),
+shares AS (
+    SELECT *, CASE WHEN biomarker IS NOT NULL AND line_tag IS NOT NULL AND calendar_quarter IS NOT NULL
+                   THEN sales / nullif(sum(sales) OVER (PARTITION BY biomarker, line_tag, calendar_quarter), 0.0)
+              END AS market_share
+    FROM with_moa
+)
+SELECT *, CASE WHEN analog IS NOT NULL AND regimen IS NOT NULL AND biomarker IS NOT NULL AND line_tag IS NOT NULL
+               THEN max(market_share) OVER (PARTITION BY analog, regimen, biomarker, line_tag) END AS peak_share
+FROM shares
+"""
+
+ALLOCATION_REPORT_SQL = f"""
+WITH p AS ({PEAK_SHARE_SQL}), s AS ({CONSOLIDATED_SALES_SQL})
+SELECT analog, analog_molecule_name, regimen, tumor_group, line_tag,
+       upper(substr(size_class, 1, 1)) || lower(substr(size_class, 2)) AS size_class, calendar_quarter, biomarker,
+       patient_segment, sales, CAST(substr(calendar_quarter, 1, 4) AS INTEGER) AS year, route, class_of_moa,
+       market_share, peak_share
+FROM p WHERE biomarker IS NOT NULL AND calendar_quarter <= (SELECT max(calendar_quarter) FROM s)
+"""
