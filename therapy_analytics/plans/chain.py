@@ -106,23 +106,43 @@ class Chain:
         live = C.live_claim_rows(self.rx, self.mx, self.batch)
         return R.patient_claims(live, self.current_cohort)
 
+    @cached_property
+    def live(self) -> DataFrame:
+        return C.live_claim_rows(self.rx, self.mx, self.batch)
+
+    @property
+    def _fused(self) -> bool:
+        """Selection and restriction run as one per-patient aggregate unless a
+        cohort or cohort-claims table was given."""
+        return "claims" not in self.__dict__ and "current_cohort" not in self.__dict__
+
+    @cached_property
+    def index_patients(self) -> DataFrame:
+        return R.index_patients(
+            self.live, self.drug_codes, self.diagnosis_codes, self.procedure_codes,
+            self.inputs.icd_tumor_codes, self.inputs.icd_dictionary, self.scope,
+        )
+
     @cached_property
     def restricted(self) -> DataFrame:
-        """Claims of each patient's index tumor. From a given cohort (a cohort
-        table or a cohort-claims table) the cohort is applied as given;
-        otherwise selection and restriction run in one pass."""
+        """Claims of each patient's index tumor."""
         if "claims" in self.__dict__:
             return R.restrict_to_indication(self.claims, self.inputs.icd_tumor_codes, self.inputs.icd_dictionary)
         if "current_cohort" in self.__dict__:
             return R.restrict_to_indication(self.patient_claims, self.inputs.icd_tumor_codes, self.inputs.icd_dictionary)
-        return R.indexed_cohort_claims(
-            C.live_claim_rows(self.rx, self.mx, self.batch), self.drug_codes, self.diagnosis_codes,
-            self.procedure_codes, self.inputs.icd_tumor_codes, self.inputs.icd_dictionary, self.scope,
-        )
+        return R.indexed_cohort_claims(self.live, self.index_patients)
 
     @cached_property
     def products(self) -> DataFrame:
-        return R.map_products(self.restricted, self.inputs.product_codes)
+        """Drug rows of the restricted claims. On the fused path drugs are
+        named before the patient join, so only drug rows, in few columns,
+        meet the per-patient table."""
+        if not self._fused:
+            return R.map_products(self.restricted, self.inputs.product_codes)
+        named = R.map_products(self.live, self.inputs.product_codes)
+        return named.join(self.index_patients, "hvid").select(
+            "tumor_group", "hvid", "claim_id", "date_service", "days_supply", "source", "product"
+        )
 
     @cached_property
     def supply(self) -> DataFrame:
