@@ -58,21 +58,29 @@ def test_new_delivery_adds_one_version(spark, small_dir, scratch):
     assert _sorted(wh.read("regimen_mart")) == _sorted(clean.read("regimen_mart"))
 
 
-def test_overwrite_rerun_gives_same_rows(spark, small_dir, scratch):
+def test_stopped_replace_keeps_previous_rows(spark, small_dir, scratch):
+    wh = jobs.Warehouse(spark, scratch)
+    first = _sorted(jobs.sales_table_build(spark, small_dir, wh))
+    os.makedirs(os.path.join(scratch, "sales", "_staging", "left-by-a-stop"))
+    os.makedirs(os.path.join(scratch, "sales", "snapshot=2"))
+    assert _sorted(wh.read("sales")) == first
+
+
+def test_replace_rerun_gives_same_rows(spark, small_dir, scratch):
     wh = jobs.Warehouse(spark, scratch)
     a = _sorted(jobs.sales_table_build(spark, small_dir, wh))
     b = _sorted(jobs.sales_table_build(spark, small_dir, wh))
-    assert a == b and storage.is_committed(spark, wh.path("sales"))
+    assert a == b and wh.table("sales").snapshots() == [1, 2]
 
 
 def test_report_csv_round_trip(spark, small_dir, scratch):
     wh = jobs.Warehouse(spark, scratch)
     jobs.run_all(spark, small_dir, wh)
-    folder = wh.path("reports/allocation_report")
+    folder = wh.table("reports").current_path() + "/allocation_report"
     files = [f for f in os.listdir(folder) if f.endswith(".csv")]
     assert len(files) == 1
     back = spark.read.option("header", True).csv(folder)
-    report = spark.read.parquet(wh.path("report_allocation"))
+    report = wh.read("report_allocation")
     assert back.columns[:3] == ["analog", "analog_molecule_name", "regimen"]
     assert back.count() == report.filter(F.col("biomarker").isNotNull()).filter(
         F.col("calendar_quarter") <= wh.read("sales").agg(F.max("calendar_quarter")).first()[0]

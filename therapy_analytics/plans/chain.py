@@ -17,7 +17,7 @@ from therapy_analytics.operators import cohort as C
 from therapy_analytics.operators import regimens as R
 from therapy_analytics.sources import reference, sales
 from therapy_analytics.sources.claims import newest_batch
-from therapy_analytics.plans.storage import write_overwrite
+from therapy_analytics.plans.storage import write_stage
 from therapy_analytics.sources.tables import Inputs
 
 
@@ -42,7 +42,7 @@ class Chain:
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         if self.stage_dir is None:
             return df
-        return write_overwrite(df, f"{self.stage_dir}/{name}")
+        return write_stage(df, f"{self.stage_dir}/{name}")
 
     # inputs ---------------------------------------------------------------
     @cached_property
@@ -256,7 +256,7 @@ class HistoryChain:
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         if self.stage_dir is None:
             return df
-        return write_overwrite(df, f"{self.stage_dir}/{name}")
+        return write_stage(df, f"{self.stage_dir}/{name}")
 
     @cached_property
     def catalog(self) -> DataFrame:

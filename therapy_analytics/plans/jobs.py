@@ -12,7 +12,9 @@ Stage tables live under a root folder on shared storage:
 ``reports/``            one-file CSV report and pivots
 
 Jobs replace their table (reruns give the same rows) except the cohort, to
-which a run appends one version atomically. :func:`run_all` runs them in
+which a run appends one version. Both kinds of write land in a hidden staging
+folder and are renamed into place once committed, so readers never see a
+partial table and a stopped job leaves the previous rows readable. :func:`run_all` runs them in
 order and records each finished stage, so a stopped run resumes where it
 stopped and a new delivery starts a fresh run.
 """
@@ -66,8 +68,17 @@ class Warehouse:
     def cohort(self) -> storage.VersionedTable:
         return storage.VersionedTable(self.spark, self.path("cohort"))
 
+    def table(self, name: str) -> storage.SnapshotTable:
+        return storage.SnapshotTable(self.spark, self.path(name))
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.table(name).read()
+
+    def has(self, name: str) -> bool:
+        return self.table(name).exists()
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        return self.table(name).replace(df)
 
 
 # ------------------------------------------------------------------ cohort
@@ -101,7 +112,7 @@ def cohort_claims_extraction(
     if batch is not None:
         chain.batch = batch
     chain.current_cohort = current_cohort(read_cohort(wh))
-    return storage.write_overwrite(chain.claims.select(*EXTRACT_COLUMNS), wh.path("cohort_claims"))
+    return wh.replace("cohort_claims", chain.claims.select(*EXTRACT_COLUMNS))
 
 
 # ------------------------------------------------------------------ regimens
@@ -113,7 +124,7 @@ def regimen_mart_build(
     """Replace the regimen mart, computed from the cohort-claims table for
     every tumor in one run. Stops if the diagnosis dictionary repeats a code
     or the supply defaults repeat a product."""
-    chain = Chain(spark, data_dir, scope, stage_dir=stage_dir or wh.path("_regimen_stages"))
+    chain = Chain(spark, data_dir, scope, stage_dir=stage_dir or storage.new_run_dir(spark, "regimen_stages"))
     Q.require_unique(
         reference.newest_rows(chain.inputs.icd_dictionary).select(R.normalize_icd("code").alias("code")),
         ["code"],
@@ -121,7 +132,7 @@ def regimen_mart_build(
     )
     Q.require_unique(chain.supply, ["product"], "supply_defaults")
     chain.claims = wh.read("cohort_claims")
-    return storage.write_overwrite(chain.mart.select(*MART_COLUMNS), wh.path("regimen_mart"))
+    return wh.replace("regimen_mart", chain.mart.select(*MART_COLUMNS))
 
 
 # ------------------------------------------------------------------ sales
@@ -133,17 +144,17 @@ def sales_table_build(spark: SparkSession, data_dir: str, wh: Warehouse) -> Data
     wide = spark.read.schema(monthly_sales_schema()).parquet(table_path(data_dir, "monthly_sales"))
     sales = S.consolidate_sales(S.unpivot_month_sales(wide))
     Q.require_unique(sales, ["product", "calendar_quarter"], "sales")
-    return storage.write_overwrite(sales, wh.path("sales"))
+    return wh.replace("sales", sales)
 
 
 def historical_sales_split(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFrame:
     """Replace the modelled historical sales table; markets with conflicting
     incidence are written beside it for review."""
-    h = HistoryChain(spark, data_dir, stage_dir=wh.path("_history_stages"))
-    if storage.path_exists(spark, wh.path("sales")):
+    h = HistoryChain(spark, data_dir, stage_dir=storage.new_run_dir(spark, "history_stages"))
+    if wh.has("sales"):
         h.sales = wh.read("sales")
-    storage.write_overwrite(h.conflicts, wh.path("incidence_conflicts"))
-    return storage.write_overwrite(h.historical, wh.path("historical_sales"))
+    wh.replace("incidence_conflicts", h.conflicts)
+    return wh.replace("historical_sales", h.historical)
 
 
 # ------------------------------------------------------------------ allocation
@@ -164,45 +175,48 @@ def observed_sales_allocation(
     """Allocate national sales over the regimen mart and replace the
     allocation table; totals before and after the biomarker split are
     recorded beside it."""
-    chain = Chain(spark, data_dir, stage_dir=wh.path("_allocation_stages"))
+    chain = Chain(spark, data_dir, stage_dir=storage.new_run_dir(spark, "allocation_stages"))
     chain.mart = wh.read("regimen_mart") if mart is None else mart
-    sales = wh.read("sales") if storage.path_exists(spark, wh.path("sales")) else chain.sales
+    sales = wh.read("sales") if wh.has("sales") else chain.sales
     Q.require_unique(sales, ["product", "calendar_quarter"], "sales")
     _checked_inputs(chain, sales)
     chain.sales = sales
-    storage.write_overwrite(Q.reconcile_totals(chain.routed, chain.split), wh.path("allocation_totals"))
-    return storage.write_overwrite(chain.peaks, wh.path("allocation"))
+    wh.replace("allocation_totals", Q.reconcile_totals(chain.routed, chain.split))
+    return wh.replace("allocation", chain.peaks)
 
 
 def sales_allocation_reports(spark: SparkSession, data_dir: str, wh: Warehouse, cutover: str | None = None) -> DataFrame:
     """Stack observed and historical allocations, enrich, split, share, and
     write the allocation table, the report CSV and the two pivot CSVs.
     Returns the report rows."""
-    chain = Chain(spark, data_dir, stage_dir=wh.path("_report_stages"))
+    chain = Chain(spark, data_dir, stage_dir=storage.new_run_dir(spark, "report_stages"))
     sales = wh.read("sales")
     observed = A.allocate_sales(A.brand_days(A.classify_regimens(wh.read("regimen_mart")), chain.catalog), sales)
     historical = A.conform_historical(wh.read("historical_sales"))
     chain.allocated = A.combine_allocations(observed, historical, cutover)
     chain.sales = sales
-    peaks = storage.write_overwrite(chain.peaks, wh.path("report_allocation"))
+    peaks = wh.replace("report_allocation", chain.peaks)
     report = A.allocation_report(peaks, A.last_sales_quarter(sales))
-    write_reports(report, wh.path("reports"))
+    reports = wh.table("reports")
+    staging = reports.staging_dir()
+    write_reports(report, staging)
+    reports.publish(staging)
     return report
 
 
 def write_reports(report: DataFrame, folder: str) -> None:
-    """The report and its two pivots, each as one CSV file with a header.
+    """The report and its two pivots, each as one CSV file with a header,
+    in a new folder.
 
     The report is filtered and aggregated, so it is small enough for one
     writer task."""
     quarters = A.report_quarters(report)
-    report.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{folder}/allocation_report")
-    A.pivot_share(report, quarters).coalesce(1).write.mode("overwrite").option("header", True).csv(
-        f"{folder}/share_by_quarter"
-    )
-    A.pivot_sales(report, quarters).coalesce(1).write.mode("overwrite").option("header", True).csv(
-        f"{folder}/sales_by_quarter"
-    )
+    report.coalesce(1).write.option("header", True).csv(f"{folder}/allocation_report")
+    A.pivot_share(report, quarters).coalesce(1).write.option("header", True).csv(f"{folder}/share_by_quarter")
+    A.pivot_sales(report, quarters).coalesce(1).write.option("header", True).csv(f"{folder}/sales_by_quarter")
+    spark = report.sparkSession
+    fs, p = storage._fs(spark, f"{folder}/_SUCCESS")
+    fs.create(p, True).close()
 
 
 # ------------------------------------------------------------------ runs

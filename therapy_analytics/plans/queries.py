@@ -54,9 +54,10 @@ def normalize_codes_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_reference_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned catalog, written as a reference table and read back."""
+    """The cleaned catalog, published as the reference table's newest
+    snapshot (replacing the earlier copy for readers) and read back."""
     cleaned = reference.load_reference_table(Inputs(spark, data_dir).analog_catalog)
-    return storage.write_overwrite(cleaned, f"{_run_dir(spark, 'reference')}/analog_catalog")
+    return storage.SnapshotTable(spark, f"{_run_dir(spark, 'reference')}/analog_catalog").replace(cleaned)
 
 
 def supply_defaults_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,8 +244,8 @@ def allocation_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report, also written as one CSV file with a header."""
     run = _run_dir(spark, "allocation_report")
     c = Chain(spark, data_dir, stage_dir=run)
-    report = storage.write_overwrite(c.report, f"{run}/report_table")
-    report.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{run}/allocation_report_csv")
+    report = storage.write_stage(c.report, f"{run}/report_table")
+    report.coalesce(1).write.option("header", True).csv(f"{run}/allocation_report_csv")
     return report
 
 

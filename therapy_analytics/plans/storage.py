@@ -2,9 +2,11 @@
 
 Stage tables live under the folder the cluster names in
 ``spark.checkpoint.dir`` (falling back to the SQL warehouse), which every
-executor can reach. Overwritten tables use Spark's own overwrite; the
-versioned cohort table gains a version only when a finished write is renamed
-into place, so a stopped run leaves it unchanged.
+executor can reach. Each run writes its intermediate stages to a new folder
+of its own. Tables that outlive a run are published by renaming a finished
+staging folder into place, as the next cohort version or the next snapshot
+of a replaced table, so a stopped run leaves them unchanged and nothing is
+deleted.
 """
 
 from __future__ import annotations
@@ -56,13 +58,11 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
-def write_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` and return it read back, which also
-    cuts the lineage of what follows."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_stage(df: DataFrame, path: str) -> DataFrame:
+    """Write a stage table to a new folder of this run and return it read
+    back, which cuts the lineage of what follows. An existing folder is an
+    error, never overwritten."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -111,3 +111,56 @@ class VersionedTable:
         return self.spark.read.option("basePath", self.path).parquet(
             *[f"{self.path}/version={v}" for v in versions]
         )
+
+
+_SNAPSHOT_DIR = re.compile(r"^snapshot=(\d+)$")
+
+
+class SnapshotTable:
+    """A table replaced as a whole by each run.
+
+    Every replacement is written to a hidden staging folder and renamed to
+    the next ``snapshot=N`` only after Spark has committed it; readers see
+    the newest committed snapshot. Replacing is therefore atomic, a stopped
+    run leaves the previous rows in place, and no earlier data is deleted
+    (retention of old snapshots is left to the storage's lifecycle rules).
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def snapshots(self) -> list[int]:
+        out = []
+        for name in list_children(self.spark, self.path):
+            m = _SNAPSHOT_DIR.match(name)
+            if m and is_committed(self.spark, f"{self.path}/{name}"):
+                out.append(int(m.group(1)))
+        return sorted(out)
+
+    def exists(self) -> bool:
+        return bool(self.snapshots())
+
+    def current_path(self) -> str:
+        snaps = self.snapshots()
+        if not snaps:
+            raise FileNotFoundError(f"no committed snapshot under {self.path}")
+        return f"{self.path}/snapshot={snaps[-1]}"
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.current_path())
+
+    def staging_dir(self) -> str:
+        return f"{self.path}/_staging/{uuid.uuid4().hex}"
+
+    def publish(self, staging: str) -> str:
+        """Move a finished staging folder into place as the next snapshot."""
+        snaps = self.snapshots()
+        target = f"{self.path}/snapshot={(snaps[-1] + 1) if snaps else 1}"
+        rename(self.spark, staging, target)
+        return target
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        staging = self.staging_dir()
+        df.write.mode("errorifexists").parquet(staging)
+        return self.spark.read.parquet(self.publish(staging))

@@ -5,8 +5,10 @@ part of one). Every micro-batch is validated: rows without a patient or a
 service date go to a quarantine table, the others to the intake table, and
 the delivery ids seen are recorded. Each micro-batch writes its own
 ``epoch=N`` folder with overwrite, and the stream's checkpoint records which
-files each epoch read, so a restart redoes an unfinished epoch in place and
-neither loses nor repeats rows.
+files each epoch read. Each output of an epoch is written to a hidden
+staging folder and renamed to ``epoch=N`` once committed; a replayed epoch
+skips the outputs already in place. A restart therefore neither loses nor
+repeats rows, and nothing is overwritten.
 
 The live claims are read from the intake table: rows of the greatest
 pharmacy delivery seen, not soft-deleted, exact repeats collapsed. Rows of a
@@ -15,6 +17,8 @@ delivery older than one already seen are not taken in at all.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,23 +53,28 @@ class ClaimsIntake:
             return None
         return seen.filter(F.col("source") == "RX").agg(F.max("pt_batch_id")).first()[0]
 
+    def _publish_once(self, df: DataFrame, table: str, epoch_id: int) -> None:
+        target = self.path(f"{table}/epoch={epoch_id}")
+        if storage.is_committed(self.spark, target):
+            return
+        staging = self.path(f"{table}/_staging/{uuid.uuid4().hex}")
+        df.write.mode("errorifexists").parquet(staging)
+        storage.rename(self.spark, staging, target)
+
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        """Validate one micro-batch and write its three outputs for this epoch."""
+        """Validate one micro-batch and publish its three outputs for this epoch."""
         batch = batch.persist()
         try:
             prior = self.newest_seen()
             here = batch.filter(F.col("source") == "RX").agg(F.max("pt_batch_id")).first()[0]
             newest = max([b for b in (prior, here) if b is not None], default=None)
-            epoch = f"epoch={epoch_id}"
-            batch.select("source", "pt_batch_id").distinct().write.mode("overwrite").parquet(
-                self.path(f"deliveries/{epoch}")
-            )
             invalid = F.col("hvid").isNull() | F.col("date_service").isNull()
-            batch.filter(invalid).write.mode("overwrite").parquet(self.path(f"quarantine/{epoch}"))
+            self._publish_once(batch.filter(invalid), "quarantine", epoch_id)
             current = batch.filter(~invalid)
             if newest is not None:
                 current = current.filter(F.col("pt_batch_id") >= newest)
-            current.write.mode("overwrite").parquet(self.path(f"intake/{epoch}"))
+            self._publish_once(current, "intake", epoch_id)
+            self._publish_once(batch.select("source", "pt_batch_id").distinct(), "deliveries", epoch_id)
         finally:
             batch.unpersist()
 
