@@ -78,3 +78,22 @@ def test_duplicate_keys_listing_and_failure(spark):
     assert sorted((r.key, r.n) for r in rows) == [("", 2), ("a", 2)]
     with pytest.raises(Q.DuplicateKeyError):
         Q.require_unique(df, ["k"], "route")
+
+
+def test_compat_brand_days_count_one_extra_day(spark):
+    import datetime as dt
+
+    mart = spark.createDataFrame(
+        [("breast", "alpha", dt.date(2020, 1, 5), "2020 Q1", "1L", "Mono", "HER2+", "Met", "am", 29, ["alpha"]),
+         ("breast", "alpha-chemo", dt.date(2020, 2, 5), "2020 Q1", "1L", "Doublet", "HER2+", "Met", "am", 69,
+          ["alpha", "chemo"])],
+        "tumor_group string, regimen string, regimen_start date, calendar_quarter string, line_tag string, "
+        "size_class string, biomarker string, patient_segment string, analog_molecule_name string, "
+        "regimen_days bigint, drugs array<string>",
+    )
+    catalog = spark.createDataFrame([("Breast", "Alpha")], "tumor_group string, analog_brand_name string")
+    sales = spark.createDataFrame([("alpha", "2020 Q1", Decimal("1000.00"))], "product string, calendar_quarter string, sales decimal(38,2)")
+    fixed = sorted(r.sales for r in A.allocate_sales(A.brand_days(mart, catalog), sales).collect())
+    compat = sorted(r.sales for r in A.allocate_sales(A.brand_days(mart, catalog, compat=True), sales).collect())
+    assert fixed == pytest.approx([295.918367, 704.081632])
+    assert compat == pytest.approx([300.0, 700.0])

@@ -40,18 +40,19 @@ def classify_regimens(mart: DataFrame) -> DataFrame:
     )
 
 
-def brand_days(classified: DataFrame, catalog: DataFrame) -> DataFrame:
+def brand_days(classified: DataFrame, catalog: DataFrame, compat: bool = False) -> DataFrame:
     """Credit a regimen's days in full to every same-tumor catalog brand in it.
 
     Rows with no catalog brand are dropped; rows are then summed at the
-    allocation grain, NULL labels forming their own groups.
+    allocation grain, NULL labels forming their own groups. With ``compat``
+    each mart row weighs one day more, as the original scripts counted it.
     """
     brands = lookup(catalog_brands(catalog).withColumnRenamed("brand", "analog"))
     exploded = classified.select("*", F.explode(F.array_distinct("drugs")).alias("analog"))
     return (
         exploded.join(brands, ["tumor_group", "analog"], "left_semi")
         .groupBy(*ALLOCATION_KEYS)
-        .agg(F.sum("regimen_days").cast("bigint").alias("days"))
+        .agg(F.sum(F.col("regimen_days") + (1 if compat else 0)).cast("bigint").alias("days"))
     )
 
 

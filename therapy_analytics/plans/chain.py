@@ -32,12 +32,18 @@ class Chain:
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, stage_dir: str | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        scope: Scope = DEFAULT_SCOPE,
+        stage_dir: str | None = None,
+        compat: bool = False,
     ):
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
         self.scope = scope
         self.stage_dir = stage_dir.rstrip("/") if stage_dir else None
+        self.compat = compat
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         if self.stage_dir is None:
@@ -98,7 +104,7 @@ class Chain:
 
     @cached_property
     def index(self) -> DataFrame:
-        return R.index_diagnosis(self.annotated)
+        return R.index_diagnosis(self.annotated, self.compat)
 
     @cached_property
     def patient_claims(self) -> DataFrame:
@@ -120,16 +126,20 @@ class Chain:
     def index_patients(self) -> DataFrame:
         return R.index_patients(
             self.live, self.drug_codes, self.diagnosis_codes, self.procedure_codes,
-            self.inputs.icd_tumor_codes, self.inputs.icd_dictionary, self.scope,
+            self.inputs.icd_tumor_codes, self.inputs.icd_dictionary, self.scope, self.compat,
         )
 
     @cached_property
     def restricted(self) -> DataFrame:
         """Claims of each patient's index tumor."""
         if "claims" in self.__dict__:
-            return R.restrict_to_indication(self.claims, self.inputs.icd_tumor_codes, self.inputs.icd_dictionary)
+            return R.restrict_to_indication(
+                self.claims, self.inputs.icd_tumor_codes, self.inputs.icd_dictionary, self.compat
+            )
         if "current_cohort" in self.__dict__:
-            return R.restrict_to_indication(self.patient_claims, self.inputs.icd_tumor_codes, self.inputs.icd_dictionary)
+            return R.restrict_to_indication(
+                self.patient_claims, self.inputs.icd_tumor_codes, self.inputs.icd_dictionary, self.compat
+            )
         return R.indexed_cohort_claims(self.live, self.index_patients)
 
     @cached_property
@@ -154,7 +164,7 @@ class Chain:
 
     @cached_property
     def episodes(self) -> DataFrame:
-        return self._stage("episodes", R.build_episodes(self.intervals))
+        return self._stage("episodes", R.build_episodes(self.intervals, self.compat))
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -208,7 +218,7 @@ class Chain:
 
     @cached_property
     def brand_days(self) -> DataFrame:
-        return A.brand_days(self.classified, self.catalog)
+        return A.brand_days(self.classified, self.catalog, self.compat)
 
     @cached_property
     def allocated(self) -> DataFrame:

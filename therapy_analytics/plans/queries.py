@@ -376,3 +376,20 @@ def new_delivery_rerun_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def incidence_conflicts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markets whose incidence rows give two different values."""
     return HistoryChain(spark, data_dir).conflicts
+
+
+def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    run = _run_dir(spark, name)
+    return storage.write_stage(Chain(spark, data_dir, stage_dir=run).report, f"{run}/report_table")
+
+
+def pivot_share_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean market share by the nine report dimensions, one column per quarter."""
+    report = _report(spark, data_dir, "pivot_share")
+    return A.pivot_share(report, A.report_quarters(report))
+
+
+def pivot_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean allocated sales by the nine report dimensions, one column per quarter."""
+    report = _report(spark, data_dir, "pivot_sales")
+    return A.pivot_sales(report, A.report_quarters(report))
