@@ -71,3 +71,25 @@ BACKGROUND_DRUGS = ("dexamethasone", "chemo", "radiation therapy", "ai")
 DEFAULT_DAYS_SUPPLY = 30
 DEFAULT_GRACE_DAYS = 30
 
+
+
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Session settings sized for a run over ``input_bytes`` of claims.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    before adaptive execution coalesces small ones; adaptive skew handling
+    splits a partition several times larger than the median, so a patient,
+    code or brand holding a large share of the rows is spread over tasks.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024**2),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024**2),
+    }
