@@ -96,3 +96,14 @@ def test_quarterly_weights_sum_to_one_per_brand(spark, data_dir):
     q = HistoryChain(spark, data_dir).quarterly
     sums = q.groupBy("analog_brand_name", "calendar_quarter").sum("weight").collect()
     assert sums and all(r[2] is None or r[2] == pytest.approx(1.0) for r in sums)
+
+
+def test_conformed_history_uses_catalog_labels(spark, small_dir):
+    from therapy_analytics.operators import allocation as A
+    from therapy_analytics.plans.chain import HistoryChain
+
+    h = HistoryChain(spark, small_dir)
+    rows = A.conform_historical(h.historical, h.catalog).select("biomarker", "line_tag", "patient_segment").distinct()
+    catalog = h.catalog.selectExpr("trim(indication) AS i", "trim(line_of_therapy_approved) AS l", "trim(patient_segment) AS s")
+    assert rows.join(catalog, (rows.biomarker == catalog.i) & (rows.line_tag == catalog.l), "left_anti").count() == 0
+    assert {r.line_tag for r in rows.collect()} <= {"1L", "1L+", "2L+"}

@@ -236,13 +236,34 @@ def report_quarters(report: DataFrame) -> list[str]:
     return sorted(r[0] for r in report.select("calendar_quarter").distinct().collect() if r[0] is not None)
 
 
-def conform_historical(historical: DataFrame) -> DataFrame:
+def _display_labels(catalog: DataFrame, column: str) -> DataFrame:
+    """The catalog's own spelling of each lower-cased label."""
+    return (
+        catalog.select(normalize_name(column).alias("key"), F.trim(column).alias("label"))
+        .filter(F.col("key").isNotNull())
+        .groupBy("key")
+        .agg(F.max("label").alias("label"))
+    )
+
+
+def conform_historical(historical: DataFrame, catalog: DataFrame) -> DataFrame:
     """Modelled historical sales in the observed allocation's columns.
 
     The molecule stands in for the regimen, the indication is the biomarker
-    and the approved line the line tag; there are no therapy days.
+    and the approved line the line tag; there are no therapy days. The model
+    keys markets by lower-cased labels, so biomarker, segment and line get
+    back the catalog's own spelling and stack with observed rows in the same
+    markets.
     """
-    return historical.select(
+    def relabel(df: DataFrame, column: str, catalog_column: str) -> DataFrame:
+        labels = _display_labels(catalog, catalog_column).withColumnRenamed("key", column)
+        return df.join(labels, column, "left").withColumn(column, F.coalesce("label", column)).drop("label")
+
+    h = historical
+    h = relabel(h, "indication", "indication")
+    h = relabel(h, "patient_segment", "patient_segment")
+    h = relabel(h, "line_of_therapy_approved", "line_of_therapy_approved")
+    return h.select(
         F.col("analog_brand_name").alias("analog"),
         "calendar_quarter",
         "tumor_group",

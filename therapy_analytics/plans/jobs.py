@@ -192,7 +192,7 @@ def sales_allocation_reports(spark: SparkSession, data_dir: str, wh: Warehouse,
     chain = Chain(spark, data_dir, stage_dir=storage.new_run_dir(spark, "report_stages"))
     sales = wh.read("sales")
     observed = A.allocate_sales(A.brand_days(A.classify_regimens(wh.read("regimen_mart")), chain.catalog), sales)
-    historical = A.conform_historical(wh.read("historical_sales"))
+    historical = A.conform_historical(wh.read("historical_sales"), chain.catalog)
     chain.allocated = A.combine_allocations(observed, historical, cutover)
     chain.sales = sales
     peaks = wh.replace("report_allocation", chain.peaks)

@@ -271,13 +271,14 @@ def observed_sales_allocation_query(spark: SparkSession, data_dir: str) -> DataF
 
 
 def conform_historical_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.conform_historical(_history(spark, data_dir, "conform_historical").historical)
+    h = _history(spark, data_dir, "conform_historical")
+    return A.conform_historical(h.historical, h.catalog)
 
 
 def combine_allocations_query(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _chain(spark, data_dir, "combine_allocations")
     h = HistoryChain(spark, data_dir, stage_dir=c.stage_dir + "/history")
-    return A.combine_allocations(c.allocated, A.conform_historical(h.historical))
+    return A.combine_allocations(c.allocated, A.conform_historical(h.historical, h.catalog))
 
 
 def sales_allocation_reports_query(spark: SparkSession, data_dir: str) -> DataFrame:
