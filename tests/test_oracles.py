@@ -29,12 +29,31 @@ CASES = [
     (q.extract_claims_query, cohort.COHORT_CLAIMS_SQL),
     (q.catalog_regimens_query, regimens.CATALOG_REGIMENS_SQL),
     (q.resolve_indications_query, regimens.RESOLVED_INDICATIONS_SQL),
+    (q.annotate_diagnoses_query, regimens.ANNOTATED_DIAGNOSES_SQL),
     (q.index_diagnosis_query, regimens.INDEX_DIAGNOSIS_SQL),
+    (q.restrict_to_indication_query, regimens.RESTRICTED_CLAIMS_SQL),
+    (q.map_products_query, regimens.NAMED_PRODUCTS_SQL),
+    (q.coverage_intervals_query, regimens.COVERAGE_INTERVALS_SQL),
+    (q.daily_exposure_query, regimens.DAILY_EXPOSURE_SQL),
     (q.build_episodes_query, regimens.EPISODES_SQL),
     (q.build_regimens_query, regimens.REGIMENS_SQL),
+    (q.drop_short_regimens_query, regimens.KEPT_REGIMENS_SQL),
+    (q.match_exact_query, regimens.EXACT_MATCHES_SQL),
+    (q.match_with_fallback_query, regimens.FALLBACK_MATCHES_SQL),
+    (q.assign_lines_query, regimens.LINES_SQL),
+    (q.attribute_indication_query, regimens.ATTRIBUTED_REGIMENS_SQL),
+    (q.line_transition_counts_query, regimens.LINE_TRANSITIONS_SQL),
+    (q.patients_by_regimen_quarter_query, regimens.PATIENTS_BY_REGIMEN_SQL),
     (q.regimen_mart_query, regimens.REGIMEN_MART_SQL),
+    (q.classify_regimens_query, allocation.CLASSIFIED_REGIMENS_SQL),
     (q.brand_days_query, allocation.BRAND_DAYS_SQL),
     (q.allocate_sales_query, allocation.ALLOCATED_SALES_SQL),
+    (q.attach_route_query, allocation.ROUTED_SQL),
+    (q.split_multi_query, allocation.SPLIT_MULTI_SQL),
+    (q.attach_mechanism_query, allocation.WITH_MECHANISM_SQL),
+    (q.market_share_query, allocation.MARKET_SHARE_SQL),
+    (q.reconcile_totals_query, allocation.RECONCILED_TOTALS_SQL),
+    (q.unmapped_keys_query, allocation.UNMAPPED_KEYS_SQL),
     (q.peak_share_query, allocation.PEAK_SHARE_SQL),
     (q.allocation_report_query, allocation.ALLOCATION_REPORT_SQL),
     (q.attach_incidence_query, history.OFFERING_INCIDENCE_SQL),

@@ -297,14 +297,25 @@ def combine_allocations(observed: DataFrame, historical: DataFrame, cutover: str
 # Drug sets are re-split from the mart's text here; drug names in the data
 # carry no hyphen.
 
-BRAND_DAYS_SQL = f"""
-WITH mart AS ({REGIMEN_MART_SQL}),
+_CLASSIFIED_STEPS_SQL = f"""
+mart AS ({REGIMEN_MART_SQL}),
 cls AS (
     SELECT *, string_split(regimen, '-') AS drugs,
            CAST(year(regimen_start) AS VARCHAR) || ' Q' || CAST(quarter(regimen_start) AS VARCHAR) AS calendar_quarter,
            CASE len(string_split(regimen, '-')) WHEN 1 THEN 'Mono' WHEN 2 THEN 'Doublet' ELSE 'Triplet' END AS size_class
     FROM mart
-),
+)
+"""
+
+CLASSIFIED_REGIMENS_SQL = f"""
+WITH {_CLASSIFIED_STEPS_SQL}
+SELECT tumor_group, regimen, regimen_start, calendar_quarter, line_tag, size_class, biomarker, patient_segment,
+       analog_molecule_name, regimen_days
+FROM cls
+"""
+
+BRAND_DAYS_SQL = f"""
+WITH {_CLASSIFIED_STEPS_SQL},
 brands AS (SELECT DISTINCT lower(trim(tumor_group)) AS tumor_group, lower(trim(analog_brand_name)) AS analog
            FROM analog_catalog)
 SELECT b.analog, c.calendar_quarter, c.tumor_group, c.regimen, c.line_tag, c.size_class, c.biomarker,
@@ -323,8 +334,8 @@ FROM bd JOIN tot USING (analog, calendar_quarter)
 LEFT JOIN s ON s.product = bd.analog AND s.calendar_quarter = bd.calendar_quarter
 """
 
-PEAK_SHARE_SQL = f"""
-WITH a AS ({ALLOCATED_SALES_SQL}),
+_ENRICHMENT_STEPS_SQL = f"""
+a AS ({ALLOCATED_SALES_SQL}),
 r AS (SELECT DISTINCT lower(trim(analog_brand_name)) AS analog, trim(route_of_administration) AS route
       FROM analog_catalog WHERE route_of_administration IS NOT NULL),
 routed AS (SELECT a.*, r.route FROM a LEFT JOIN r USING (analog)),
@@ -358,6 +369,31 @@ shares AS (
               END AS market_share
     FROM with_moa
 )
+"""
+
+ROUTED_SQL = f"WITH {_ENRICHMENT_STEPS_SQL} SELECT * FROM routed"
+
+SPLIT_MULTI_SQL = f"WITH {_ENRICHMENT_STEPS_SQL} SELECT * FROM split"
+
+WITH_MECHANISM_SQL = f"WITH {_ENRICHMENT_STEPS_SQL} SELECT * FROM with_moa"
+
+MARKET_SHARE_SQL = f"WITH {_ENRICHMENT_STEPS_SQL} SELECT * FROM shares"
+
+RECONCILED_TOTALS_SQL = f"""
+WITH {_ENRICHMENT_STEPS_SQL}
+SELECT CAST(b.t AS DOUBLE) AS before, CAST(s.t AS DOUBLE) AS after, CAST(s.t - b.t AS DOUBLE) AS difference
+FROM (SELECT sum(CAST(sales AS DECIMAL(38, 6))) AS t FROM routed) b,
+     (SELECT sum(CAST(sales AS DECIMAL(38, 6))) AS t FROM split) s
+"""
+
+UNMAPPED_KEYS_SQL = f"""
+WITH {_ENRICHMENT_STEPS_SQL}
+SELECT DISTINCT tumor_group, analog_molecule_name, biomarker, patient_segment, line_tag FROM with_moa
+WHERE class_of_moa IS NULL AND biomarker IS NOT NULL AND lower(biomarker) <> 'multi'
+"""
+
+PEAK_SHARE_SQL = f"""
+WITH {_ENRICHMENT_STEPS_SQL}
 SELECT *, CASE WHEN analog IS NOT NULL AND regimen IS NOT NULL AND biomarker IS NOT NULL AND line_tag IS NOT NULL
                THEN max(market_share) OVER (PARTITION BY analog, regimen, biomarker, line_tag) END AS peak_share
 FROM shares

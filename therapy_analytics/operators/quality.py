@@ -101,13 +101,24 @@ def unmapped_keys(with_moa: DataFrame) -> DataFrame:
     )
 
 
+EXACT_MONEY = "decimal(38,6)"
+
+
 def reconcile_totals(before: DataFrame, after: DataFrame, measure: str = "sales") -> DataFrame:
-    """Total ``measure`` before and after a step, in one aggregate pass."""
-    tagged = before.select(F.lit(0).alias("side"), F.col(measure).alias("m")).unionByName(
-        after.select(F.lit(1).alias("side"), F.col(measure).alias("m"))
+    """Total ``measure`` before and after a step, in one aggregate pass.
+
+    Amounts are summed as exact decimals (to a millionth), so the totals do
+    not depend on how rows are partitioned or ordered."""
+    m = F.col(measure).cast(EXACT_MONEY)
+    tagged = before.select(F.lit(0).alias("side"), m.alias("m")).unionByName(
+        after.select(F.lit(1).alias("side"), m.alias("m"))
     )
     totals = tagged.agg(
-        F.sum(F.when(F.col("side") == 0, F.col("m"))).cast("double").alias("before"),
-        F.sum(F.when(F.col("side") == 1, F.col("m"))).cast("double").alias("after"),
+        F.sum(F.when(F.col("side") == 0, F.col("m"))).alias("before"),
+        F.sum(F.when(F.col("side") == 1, F.col("m"))).alias("after"),
+    )
+    return totals.select(
+        F.col("before").cast("double").alias("before"),
+        F.col("after").cast("double").alias("after"),
+        (F.col("after") - F.col("before")).cast("double").alias("difference"),
     )
-    return totals.select("before", "after", (F.col("after") - F.col("before")).alias("difference"))
