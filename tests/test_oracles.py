@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from therapy_analytics.operators import allocation, cohort, history, regimens
+from therapy_analytics.operators import allocation, cohort, history, quality, regimens
 from therapy_analytics.plans import queries as q
 from therapy_analytics.sources import claims, reference, sales
 from therapy_analytics.streaming import intake
@@ -18,6 +18,10 @@ CASES = [
     (q.latest_batch_query, claims.LATEST_BATCH_SQL),
     (q.normalize_codes_query, reference.NORMALIZED_CODES_SQL),
     (q.supply_defaults_query, reference.SUPPLY_DEFAULTS_SQL),
+    (q.load_reference_table_query, reference.REFERENCE_CATALOG_SQL),
+    (q.duplicate_keys_query, quality.DUPLICATE_KEYS_SQL),
+    (q.resample_curves_query, history.RESAMPLED_CURVES_SQL),
+    (q.version_cohort_query, cohort.VERSIONED_COHORT_SQL),
     (q.unpivot_month_sales_query, sales.US_MONTH_SALES_SQL),
     (q.consolidate_sales_query, sales.CONSOLIDATED_SALES_SQL),
     (q.convert_quarter_query, sales.QUARTER_LABELS_SQL),
@@ -98,3 +102,43 @@ def test_query_matches_sql(spark, folder, query, sql):
     got = _rows(query(spark, path).collect())
     want = _rows(_duck(path).execute(sql).fetchall())
     assert got == want
+
+
+APPROX_EXACT_SQL = """
+WITH b AS (SELECT max(pt_batch_id) AS b FROM rx_claims),
+live AS (
+    SELECT hvid, date_service, ndc_code, procedure_code FROM rx_claims
+    WHERE pt_batch_id = (SELECT b FROM b) AND logical_delete_reason IS NULL
+    UNION ALL
+    SELECT hvid, date_service, ndc_code, procedure_code FROM mx_claims
+    WHERE pt_batch_id = (SELECT b FROM b) AND logical_delete_reason IS NULL
+),
+brands AS (SELECT DISTINCT lower(trim(analog_brand_name)) AS brand FROM analog_catalog),
+ndc AS (SELECT DISTINCT {ndc} AS k, lower(trim(product_name)) AS brand FROM product_codes
+        WHERE upper(trim(code_system)) = 'NDC' AND lower(trim(product_name)) IN (SELECT brand FROM brands)),
+proc AS (SELECT DISTINCT {icd} AS k, lower(trim(product_name)) AS brand FROM product_codes
+         WHERE upper(trim(code_system)) = 'HCPCS' AND lower(trim(product_name)) IN (SELECT brand FROM brands)),
+hits AS (
+    SELECT ndc.brand, l.hvid, l.date_service FROM live l JOIN ndc ON {ndc_l} = ndc.k
+    UNION ALL
+    SELECT proc.brand, l.hvid, l.date_service FROM live l JOIN proc ON {icd_l} = proc.k
+)
+SELECT brand, CAST(year(date_service) AS VARCHAR) || ' Q' || CAST(quarter(date_service) AS VARCHAR),
+       count(DISTINCT hvid)
+FROM hits WHERE hvid IS NOT NULL AND date_service IS NOT NULL GROUP BY 1, 2
+"""
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_approximate_patients_are_close(spark, folder):
+    from therapy_analytics.functions.codes import icd_sql, ndc_sql
+
+    path = os.path.join(DATA_ROOT, folder)
+    sql = APPROX_EXACT_SQL.format(
+        ndc=ndc_sql("code"), icd=icd_sql("code"), ndc_l=ndc_sql("l.ndc_code"), icd_l=icd_sql("l.procedure_code")
+    )
+    exact = {(b, qtr): n for b, qtr, n in _duck(path).execute(sql).fetchall()}
+    approx = {(r.analog, r.calendar_quarter): r.patients for r in q.approx_patients_by_brand_quarter_query(spark, path).collect()}
+    assert set(approx) == set(exact)
+    close = sum(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    assert close >= 0.95 * len(exact)

@@ -228,3 +228,10 @@ SELECT cc.tumor_group, c.claim_id, c.hvid, c.date_service, replace(c.diagnosis_c
        c.diagnosis_priority, c.procedure_code, c.ndc_code, c.dispensed_quantity, c.days_supply, c.source
 FROM claims c JOIN cc ON c.hvid = cc.hvid
 """
+
+COHORT_RUN_SQL = f"SELECT tumor_group, hvid, source, 1 AS version FROM ({SELECTED_COHORT_SQL})"
+
+VERSIONED_COHORT_SQL = f"""
+SELECT tumor_group, hvid, source, v AS version
+FROM ({SELECTED_COHORT_SQL}) JOIN (VALUES (1), (2)) t(v) ON TRUE
+"""

@@ -487,3 +487,24 @@ SELECT x.analog_brand_name, x.analog_molecule_name, x.tumor_group, x.indication,
 FROM dates x JOIN own o USING (analog_brand_name, analog_molecule_name, tumor_group, indication,
                                line_of_therapy_approved, patient_segment)
 """
+
+RESAMPLED_CURVES_SQL = """
+WITH steps AS (
+    SELECT c.curve_id, c.points, len(c.points) AS k, s.n AS span_months, j AS step
+    FROM uptake_curves c JOIN (VALUES (12), (24), (36), (48)) s(n) ON len(c.points) >= 2,
+         range(0, s.n + 1) r(j)
+), v AS (
+    SELECT curve_id, span_months, step,
+           step * (k - 1) / span_months AS pos, floor(step * (k - 1) / span_months) AS i, points, k
+    FROM steps
+), val AS (
+    SELECT curve_id, span_months, step,
+           points[CAST(i AS INTEGER) + 1]
+             + (pos - i) * (points[least(CAST(i AS INTEGER) + 2, k)] - points[CAST(i AS INTEGER) + 1]) AS x
+    FROM v
+), mm AS (
+    SELECT *, min(x) OVER w AS lo, max(x) OVER w AS hi FROM val WINDOW w AS (PARTITION BY curve_id, span_months)
+)
+SELECT curve_id, span_months, CAST(step AS INTEGER) AS step, CASE WHEN hi > lo THEN (x - lo) / (hi - lo) END AS u
+FROM mm
+"""

@@ -122,3 +122,30 @@ def reconcile_totals(before: DataFrame, after: DataFrame, measure: str = "sales"
         F.col("after").cast("double").alias("after"),
         (F.col("after") - F.col("before")).cast("double").alias("difference"),
     )
+
+
+# Independent statement in DuckDB SQL over the raw tables, used by the tests.
+DUPLICATE_KEYS_SQL = """
+WITH icd AS (
+    SELECT lower(trim(code)) AS k FROM icd_dictionary WHERE pt_batch_id = (SELECT max(pt_batch_id) FROM icd_dictionary)
+), supply AS (
+    SELECT DISTINCT lower(trim(level3)) AS k FROM ndc_dictionary
+    WHERE pt_batch_id = (SELECT max(pt_batch_id) FROM ndc_dictionary) AND nullif(trim(level3), '') IS NOT NULL
+    UNION
+    SELECT DISTINCT lower(trim(level4)) FROM ndc_dictionary
+    WHERE pt_batch_id = (SELECT max(pt_batch_id) FROM ndc_dictionary) AND nullif(trim(level4), '') IS NOT NULL
+), route AS (
+    SELECT DISTINCT lower(trim(analog_brand_name)) AS k, trim(route_of_administration) AS v FROM analog_catalog
+    WHERE route_of_administration IS NOT NULL
+), moa AS (
+    SELECT DISTINCT coalesce(lower(trim(tumor_group)), '') || '|' || coalesce(lower(trim(analog_molecule_name)), '')
+           || '|' || coalesce(lower(trim(indication)), '') || '|' || coalesce(lower(trim(patient_segment)), '')
+           || '|' || coalesce(lower(trim(line_of_therapy_approved)), '') AS k,
+           trim(class_of_moa) AS v
+    FROM analog_catalog WHERE class_of_moa IS NOT NULL
+)
+SELECT 'icd_dictionary' AS check_name, coalesce(k, '') AS key, count(*) AS n FROM icd GROUP BY k HAVING count(*) > 1
+UNION ALL SELECT 'supply_defaults', k, count(*) FROM supply GROUP BY k HAVING count(*) > 1
+UNION ALL SELECT 'route', coalesce(k, ''), count(*) FROM route GROUP BY k HAVING count(*) > 1
+UNION ALL SELECT 'moa', k, count(*) FROM moa GROUP BY k HAVING count(*) > 1
+"""

@@ -116,3 +116,11 @@ WITH n AS (SELECT * FROM ndc_dictionary WHERE pt_batch_id = (SELECT max(pt_batch
 names AS (SELECT lower(trim(level3)) AS product FROM n UNION SELECT lower(trim(level4)) FROM n)
 SELECT product, 30 AS days_supply, 30 AS grace_period FROM names WHERE product IS NOT NULL AND product <> ''
 """
+
+_TEXT = "nullif(trim({c}), '')"
+_LOWER_TEXT = "lower(nullif(trim({c}), ''))"
+
+REFERENCE_CATALOG_SQL = "SELECT DISTINCT " + ", ".join(
+    (_LOWER_TEXT if c in _LOWER_CASED else _TEXT).format(c=c) + f" AS {c}" if c != "approval_date" else c
+    for c in CATALOG_COLUMNS
+) + " FROM analog_catalog"
