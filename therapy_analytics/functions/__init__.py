@@ -9,7 +9,6 @@ from therapy_analytics.functions.codes import (
 )
 from therapy_analytics.functions.calendar import quarter_label, alt_quarter_label, year_month
 from therapy_analytics.functions.arrays import drug_set, join_drugs
-from therapy_analytics.functions.lookups import lookup
 
 __all__ = [
     "normalize_ndc",
@@ -22,5 +21,4 @@ __all__ = [
     "year_month",
     "drug_set",
     "join_drugs",
-    "lookup",
 ]

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from therapy_analytics.functions.calendar import quarter_label, quarter_year
 from therapy_analytics.functions.codes import normalize_name
-from therapy_analytics.functions.lookups import lookup
 from therapy_analytics.operators.quality import require_unique
 from therapy_analytics.operators.regimens import REGIMEN_MART_SQL
 from therapy_analytics.sources.reference import catalog_brands
@@ -47,7 +46,7 @@ def brand_days(classified: DataFrame, catalog: DataFrame, compat: bool = False)
     allocation grain, NULL labels forming their own groups. With ``compat``
     each mart row weighs one day more, as the original scripts counted it.
     """
-    brands = lookup(catalog_brands(catalog).withColumnRenamed("brand", "analog"))
+    brands = catalog_brands(catalog).withColumnRenamed("brand", "analog")
     exploded = classified.select("*", F.explode(F.array_distinct("drugs")).alias("analog"))
     return (
         exploded.join(brands, ["tumor_group", "analog"], "left_semi")
@@ -84,7 +83,7 @@ def routes(catalog: DataFrame) -> DataFrame:
 
 def attach_route(allocated: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add each brand's route of administration, NULL if unknown."""
-    return allocated.join(lookup(routes(catalog)), "analog", "left")
+    return allocated.join(routes(catalog), "analog", "left")
 
 
 def split_multi(allocated: DataFrame, splits: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def split_multi(allocated: DataFrame, splits: DataFrame) -> DataFrame:
         & (F.col("regimen") == F.col("s_regimen"))
         & (F.col("line_tag") == F.col("s_line"))
     )
-    joined = allocated.join(lookup(s), cond, "left")
+    joined = allocated.join(s, cond, "left")
     hit = F.col("split").isNotNull()
     cols = []
     for c in allocated.columns:
@@ -145,7 +144,7 @@ def mechanisms(catalog: DataFrame) -> DataFrame:
 
 def attach_mechanism(allocated: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the MoA class; NULL when unmatched or a key is NULL."""
-    m = lookup(mechanisms(catalog))
+    m = mechanisms(catalog)
     cond = (
         (normalize_name("tumor_group") == F.col("m_tumor"))
         & (normalize_name("analog_molecule_name") == F.col("m_molecule"))

@@ -7,8 +7,8 @@ given in clinic (``PX``). All tumors are handled in one pass: the tumor is a
 column of the code sets, so the claims are scanned once however many tumors
 are in scope.
 
-Scale: the code sets are bounded by the curated lists, so they are broadcast
-after a size check and the claim scans never shuffle for them. The only
+Scale: the code sets are bounded by the curated lists, so Spark's size check
+broadcasts them and the claim scans never shuffle for them. The only
 shuffles are the distinct on ``(tumor, patient, source)`` (partially
 aggregated map-side) and the patient join of :func:`extract_claims`.
 """
@@ -27,7 +27,6 @@ from therapy_analytics.functions.codes import (
     normalize_name,
     normalize_ndc,
 )
-from therapy_analytics.functions.lookups import lookup
 from therapy_analytics.sources.claims import combine_feeds, live_feeds, undotted_diagnosis
 from therapy_analytics.sources.reference import catalog_brands, newest_rows
 
@@ -100,13 +99,13 @@ def select_cohort(
     live_rx = live_rx.filter(F.col("hvid").isNotNull())
     live_mx = live_mx.filter(F.col("hvid").isNotNull())
     by_drug = live_rx.select("hvid", normalize_ndc("ndc_code").alias("code")).join(
-        lookup(drug_codes.select("tumor_group", F.col("ndc_code").alias("code"))), "code"
+        drug_codes.select("tumor_group", F.col("ndc_code").alias("code")), "code"
     )
     by_diagnosis = live_mx.select("hvid", normalize_icd("diagnosis_code").alias("code")).join(
-        lookup(diagnosis_codes.select("tumor_group", "code")), "code"
+        diagnosis_codes.select("tumor_group", "code"), "code"
     )
     by_procedure = live_mx.select("hvid", normalize_hcpcs("procedure_code").alias("code")).join(
-        lookup(procedure_codes.select("tumor_group", F.col("hcpcs_code").alias("code"))), "code"
+        procedure_codes.select("tumor_group", F.col("hcpcs_code").alias("code")), "code"
     )
     return (
         by_drug.select("tumor_group", "hvid", F.lit("RX").alias("source"))

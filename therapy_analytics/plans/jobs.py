@@ -215,7 +215,7 @@ def write_reports(report: DataFrame, folder: str) -> None:
     A.pivot_share(report, quarters).coalesce(1).write.option("header", True).csv(f"{folder}/share_by_quarter")
     A.pivot_sales(report, quarters).coalesce(1).write.option("header", True).csv(f"{folder}/sales_by_quarter")
     spark = report.sparkSession
-    fs, p = storage._fs(spark, f"{folder}/_SUCCESS")
+    fs, p = storage.filesystem(spark, f"{folder}/_SUCCESS")
     fs.create(p, True).close()
 
 
@@ -231,7 +231,7 @@ def _marker(wh: Warehouse, run_id: str, stage: str) -> str:
 
 
 def _mark_done(spark: SparkSession, path: str) -> None:
-    fs, p = storage._fs(spark, path)
+    fs, p = storage.filesystem(spark, path)
     fs.create(p, True).close()
 
 
