@@ -171,16 +171,21 @@ def share_ledger(
     per_date = by_market.unionByName(by_brand).groupBy(*OFFERING, "d").agg(F.product("factor").alias("factor"))
     w = Window.partitionBy(*OFFERING).orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
     shares = per_date.withColumn("share", F.product("factor").over(w))
+    # The weight in force is an as-of lookup: weight rows and share rows of an
+    # offering are merged in date order and the last weight is carried on.
+    weight_rows = weights.select(
+        *OFFERING, F.col("as_of_date").alias("d"), F.lit(None).cast("double").alias("share"),
+        F.col("weight").alias("w"), F.lit(0).alias("kind"),
+    )
+    share_rows = shares.select(*OFFERING, "d", "share", F.lit(None).cast("double").alias("w"), F.lit(1).alias("kind"))
+    carried = Window.partitionBy(*OFFERING).orderBy("d", "kind").rowsBetween(Window.unboundedPreceding, 0)
     in_force = (
-        shares.join(weights.withColumnRenamed("weight", "w"), OFFERING)
-        .filter(F.col("as_of_date") <= F.col("d"))
-        .groupBy(*OFFERING, "d")
-        .agg(F.max_by("w", "as_of_date").alias("weight"))
+        weight_rows.unionByName(share_rows)
+        .withColumn("weight", F.last(F.when(F.col("kind") == 0, F.struct("w")), ignorenulls=True).over(carried)["w"])
+        .filter(F.col("kind") == 1)
     )
-    return (
-        shares.join(in_force, OFFERING + ["d"], "left")
-        .join(own.select(*OFFERING, "curve_id", "years_to_peak"), OFFERING)
-        .select(*OFFERING, F.col("d").alias("change_date"), "share", "weight", "curve_id", "years_to_peak")
+    return in_force.join(own.select(*OFFERING, "curve_id", "years_to_peak"), OFFERING).select(
+        *OFFERING, F.col("d").alias("change_date"), "share", "weight", "curve_id", "years_to_peak"
     )
 
 
