@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from therapy_analytics.functions import codes
 from therapy_analytics.functions.arrays import drug_set
 from therapy_analytics.functions.calendar import alt_quarter_label, quarter_label, reorder_quarter_label

@@ -6,7 +6,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from therapy_analytics.plans import jobs, storage
+from therapy_analytics.plans import jobs
 from therapy_analytics.plans.queries import select_cohort_query
 from therapy_analytics.streaming.intake import run_intake
 

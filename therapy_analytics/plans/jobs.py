@@ -30,7 +30,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from therapy_analytics.config import DEFAULT_SCOPE, Scope
 from therapy_analytics.operators import allocation as A
 from therapy_analytics.operators import quality as Q
-from therapy_analytics.operators import regimens as R
+from therapy_analytics.functions.codes import normalize_icd
 from therapy_analytics.operators.cohort import EXTRACT_COLUMNS, current_cohort
 from therapy_analytics.plans.chain import Chain, HistoryChain
 from therapy_analytics.plans import storage
@@ -126,7 +126,7 @@ def regimen_mart_build(
     or the supply defaults repeat a product."""
     chain = Chain(spark, data_dir, scope, stage_dir=stage_dir or storage.new_run_dir(spark, "regimen_stages"))
     Q.require_unique(
-        reference.newest_rows(chain.inputs.icd_dictionary).select(R.normalize_icd("code").alias("code")),
+        reference.newest_rows(chain.inputs.icd_dictionary).select(normalize_icd("code").alias("code")),
         ["code"],
         "icd_dictionary",
     )

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from therapy_analytics.functions.codes import normalize_icd
-
 CLAIM_COLUMNS = [
     "source", "claim_id", "hvid", "date_service", "diagnosis_code", "diagnosis_priority", "procedure_code",
     "ndc_code", "dispensed_quantity", "days_supply", "logical_delete_reason", "pt_batch_id",
@@ -69,7 +67,7 @@ def undotted_diagnosis(c: str = "diagnosis_code"):
 
 __all__ = [
     "CLAIM_COLUMNS", "newest_batch", "combine_feeds", "latest_batch", "live_claims", "live_feeds",
-    "undotted_diagnosis", "normalize_icd",
+    "undotted_diagnosis",
 ]
 
 
