@@ -107,3 +107,18 @@ def test_conformed_history_uses_catalog_labels(spark, small_dir):
     catalog = h.catalog.selectExpr("trim(indication) AS i", "trim(line_of_therapy_approved) AS l", "trim(patient_segment) AS s")
     assert rows.join(catalog, (rows.biomarker == catalog.i) & (rows.line_tag == catalog.l), "left_anti").count() == 0
     assert {r.line_tag for r in rows.collect()} <= {"1L", "1L+", "2L+"}
+
+
+def test_monthly_shares_stay_in_range_and_start_at_zero(spark, data_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from therapy_analytics.plans.chain import HistoryChain
+
+    monthly = HistoryChain(spark, data_dir).monthly
+    assert monthly.filter((F.col("share") < -1e-9) | (F.col("share") > 1 + 1e-9)).count() == 0
+    first = Window.partitionBy(*H.OFFERING).orderBy("month_index")
+    starts = monthly.withColumn("n", F.row_number().over(first)).filter("n = 1")
+    assert starts.filter(F.col("share") != 0).count() == 0
+    per_offering = monthly.groupBy(*H.OFFERING).agg(F.count("*").alias("n"), F.countDistinct("month_index").alias("m"))
+    assert per_offering.filter("n != m").count() == 0

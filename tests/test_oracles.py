@@ -61,6 +61,7 @@ CASES = [
     (q.peak_share_query, allocation.PEAK_SHARE_SQL),
     (q.allocation_report_query, allocation.ALLOCATION_REPORT_SQL),
     (q.attach_incidence_query, history.OFFERING_INCIDENCE_SQL),
+    (q.incidence_conflicts_query, history.INCIDENCE_CONFLICTS_SQL),
     (q.launch_events_query, history.LAUNCH_EVENTS_SQL),
     (q.incidence_weights_query, history.INCIDENCE_WEIGHTS_SQL),
     (q.share_ledger_query, history.SHARE_LEDGER_SQL),

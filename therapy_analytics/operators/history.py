@@ -513,3 +513,10 @@ WITH steps AS (
 SELECT curve_id, span_months, CAST(step AS INTEGER) AS step, CASE WHEN hi > lo THEN (x - lo) / (hi - lo) END AS u
 FROM mm
 """
+
+INCIDENCE_CONFLICTS_SQL = """
+SELECT lower(trim(tumor_group)) AS tumor_group, lower(trim(indication)) AS indication,
+       lower(trim(line_of_therapy_approved)) AS line_of_therapy_approved,
+       lower(trim(patient_segment)) AS patient_segment
+FROM incidence GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT incidence) > 1
+"""
