@@ -122,3 +122,12 @@ def test_monthly_shares_stay_in_range_and_start_at_zero(spark, data_dir):
     assert starts.filter(F.col("share") != 0).count() == 0
     per_offering = monthly.groupBy(*H.OFFERING).agg(F.count("*").alias("n"), F.countDistinct("month_index").alias("m"))
     assert per_offering.filter("n != m").count() == 0
+
+
+def test_offering_launched_in_the_last_month_is_kept(spark):
+    offering = ("a", "m", "t", "i", "1l", "s")
+    rows = [(*offering, 10, 0.5, 1.0, 1, 10, 34, 11, 10)]
+    names = [*H.OFFERING, "month_index", "target", "weight", "curve_id", "start_month", "peak_month", "valid_from", "valid_to"]
+    curves = H.resample_curves(spark.createDataFrame([(1, [0.0, 1.0])], "curve_id int, points array<double>"))
+    found = H.monthly_shares(spark.createDataFrame(rows, names), curves).collect()
+    assert [(r.month_index, r.share) for r in found] == [(10, 0.0)]

@@ -2,11 +2,14 @@
 streaming intake restarts and file round trips, each in a fresh folder."""
 
 import os
+import shutil
+from decimal import Decimal
 
+import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from therapy_analytics.plans import jobs
+from therapy_analytics.plans import jobs, storage
 from therapy_analytics.plans.queries import select_cohort_query
 from therapy_analytics.streaming.intake import run_intake
 
@@ -30,12 +33,23 @@ def test_unfinished_append_is_invisible(spark, small_dir, scratch):
     wh = jobs.Warehouse(spark, scratch)
     jobs.cohort_selection_run(spark, small_dir, wh)
     os.makedirs(os.path.join(scratch, "cohort", "_staging", "left-by-a-stop"))
-    os.makedirs(os.path.join(scratch, "cohort", "version=2"))
     assert wh.cohort().greatest_version() == 1
     jobs.cohort_selection_run(spark, small_dir, wh)
     assert wh.cohort().versions() == [1, 2]
 
 
+def test_a_taken_version_is_never_written_into(spark, scratch):
+    table = storage.VersionedTable(spark, os.path.join(scratch, "cohort"))
+    rows = spark.range(5)
+    # Both writers found no version yet; the other one was first.
+    staged = os.path.join(scratch, "other")
+    rows.write.parquet(staged)
+    storage.rename(spark, staged, f"{table.path}/version=1")
+    table.greatest_version = lambda: 0
+    assert table.append(rows) == 2
+    assert [spark.read.parquet(f"{table.path}/version={v}").count() for v in (1, 2)] == [5, 5]
+
+
 def test_resumed_run_matches_clean_run(spark, small_dir, scratch):
     clean = jobs.Warehouse(spark, os.path.join(scratch, "clean"))
     jobs.run_all(spark, small_dir, clean, stages=jobs.CLAIM_STAGES)
@@ -43,6 +57,8 @@ def test_resumed_run_matches_clean_run(spark, small_dir, scratch):
     jobs.run_all(spark, small_dir, stopped, stages=jobs.CLAIM_STAGES, stop_after="cohort_claims")
     jobs.run_all(spark, small_dir, stopped, stages=jobs.CLAIM_STAGES)
     assert stopped.cohort().versions() == [1]
+    # The drugs are kept as a list, since a brand's own name may hold a hyphen.
+    assert dict(clean.read("regimen_mart").dtypes)["drugs"] == "array<string>"
     assert _sorted(stopped.read("regimen_mart")) == _sorted(clean.read("regimen_mart"))
     assert _sorted(stopped.read("cohort_claims")) == _sorted(clean.read("cohort_claims"))
 
@@ -109,3 +125,41 @@ def test_stream_intake_restart_and_late_delivery(spark, small_dir, scratch):
     assert {r[-1] for r in late} == {"20240105"}
     quarantined = spark.read.parquet(os.path.join(root, "quarantine"))
     assert quarantined.filter(F.col("hvid").isNotNull() & F.col("date_service").isNotNull()).count() == 0
+
+
+def test_stream_intake_reads_files_and_folders_alike(spark, small_dir, scratch):
+    folders = os.path.join(scratch, "folders")
+    for name in ("rx_claims", "mx_claims"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{folders}/{name}.parquet")
+    # A stop during the very first epoch left an unfinished table.
+    os.makedirs(os.path.join(scratch, "b", "deliveries", "_staging", "left-by-a-stop"))
+    one = run_intake(spark, small_dir, os.path.join(scratch, "a")).live_claims()
+    many = run_intake(spark, folders, os.path.join(scratch, "b"), files_per_batch=2).live_claims()
+    assert _sorted(one) == _sorted(many) and one.count()
+
+
+def test_new_sales_run_the_sales_stage_again(spark, small_dir, scratch):
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(tables)
+    for name in ("rx_claims", "monthly_sales"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", f"{tables}/{name}.parquet")
+    wh = jobs.Warehouse(spark, os.path.join(scratch, "wh"))
+    jobs.run_all(spark, tables, wh, stages=("sales",))
+    jobs.run_all(spark, tables, wh, stages=("sales",))
+    assert wh.table("sales").snapshots() == [1]
+    pd.DataFrame({"country": ["US"], "product": ["X"], "sales_usd_mnf_03_2005": [1.5], "sales_usd_mnf_01_2024": [2.0]}).to_parquet(f"{tables}/monthly_sales.parquet")
+    jobs.run_all(spark, tables, wh, stages=("sales",))
+    assert _sorted(wh.read("sales")) == [("x", "2005 Q1", Decimal("1.50")), ("x", "2024 Q1", Decimal("2.00"))]
+
+
+def test_sales_history_adds_up_all_extracts(spark, scratch):
+    # Amounts made up for the test.
+    pd.DataFrame({"country": ["US", "France"], "product": ["A ", "a"], "sales_usd_mnf_02_1999": [1.0, 9.0]}).to_parquet(f"{scratch}/monthly_sales_early.parquet")
+    pd.DataFrame({"Country": ["us"], "Product": ["a"], "USD_MNF_Q2_2017": [2.0], "USD_MNF_Q3_2017": [50.0]}).to_parquet(f"{scratch}/quarterly_sales.parquet")
+    pd.DataFrame({
+        "Country": ["US"] * 4, "Product": ["A", "a", "a", "b"], "Calendar_Quarter": ["Q3 2017", "Q3 2017", "Q1 2024", "Q1 2024"],
+        "USD_MNF": ["$1,234.50", " -$34.50", "7", "n/a"], "Units": [1.0] * 4,
+    }).to_parquet(f"{scratch}/long_sales.parquet")
+    rows = jobs.sales_history_build(spark, scratch, jobs.Warehouse(spark, os.path.join(scratch, "wh")))
+    want = {"1999 Q1": "1.00", "2017 Q2": "2.00", "2017 Q3": "1200.00", "2024 Q1": "7.00"}
+    assert _sorted(rows) == [("a", q, Decimal(v)) for q, v in want.items()]

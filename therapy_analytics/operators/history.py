@@ -158,7 +158,8 @@ def share_ledger(
     market_dates = day.select(*MARKET, F.col("approval_date").alias("d"), (1 - F.least("s", F.lit(1.0))).alias("f"))
     own = entrants.select(*OFFERING, F.col("approval_date").alias("entry"), "a", "curve_id", "years_to_peak")
     by_market = own.join(market_dates, MARKET).filter(F.col("d") >= F.col("entry")).select(
-        *OFFERING, "d", F.when(F.col("d") == F.col("entry"), F.col("a")).otherwise(F.col("f")).alias("factor")
+        *OFFERING, "d", F.when(F.col("d") == F.col("entry"), F.col("a")).otherwise(F.col("f")).alias("factor"),
+        (F.col("d") == F.col("entry")).alias("always"),
     )
     brand_dates = (
         weights.filter(F.col("as_of_date").between(F.lit(start), F.lit(end)))
@@ -166,11 +167,15 @@ def share_ledger(
         .distinct()
     )
     by_brand = own.join(brand_dates, "analog_brand_name").filter(F.col("d") > F.col("entry")).select(
-        *OFFERING, "d", F.lit(1.0).alias("factor")
+        *OFFERING, "d", F.lit(1.0).alias("factor"), F.lit(True).alias("always")
     )
-    per_date = by_market.unionByName(by_brand).groupBy(*OFFERING, "d").agg(F.product("factor").alias("factor"))
-    w = Window.partitionBy(*OFFERING).orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
-    shares = per_date.withColumn("share", F.product("factor").over(w))
+    per_date = by_market.unionByName(by_brand).groupBy(*OFFERING, "d").agg(
+        F.product("factor").alias("factor"), F.bool_or("always").alias("always")
+    )
+    w = Window.partitionBy(*OFFERING).orderBy("d")
+    shares = per_date.withColumn("share", F.product("factor").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    # A launch elsewhere in the market leaves a share of 0 as it is: no row.
+    shares = shares.withColumn("before", F.lag("share").over(w)).filter(F.col("always") | (F.col("share") != F.col("before")))
     # The weight in force is an as-of lookup: weight rows and share rows of an
     # offering are merged in date order and the last weight is carried on.
     weight_rows = weights.select(
@@ -266,12 +271,14 @@ def monthly_shares(transitions: DataFrame, resampled: DataFrame) -> DataFrame:
     Starting from 0 in the launch month, for each later month ``m`` governed
     by a row with target ``T``, move start ``s`` and peak ``e``:
     ``x[m] = x[m-1] + u[m - s] * (T - x[m-1])`` when ``s <= m <= e``, else
-    ``x[m] = x[m-1]``. The recurrence is folded over the offering's sorted
+    ``x[m] = x[m-1]``. An offering launched in the last month has that month
+    alone. The recurrence is folded over the offering's sorted
     months with ``aggregate``; the array is bounded by the window length.
     """
-    months = transitions.filter(F.col("valid_from") <= F.col("valid_to")).select(
+    governed = F.when(F.col("valid_from") <= F.col("valid_to"), F.sequence("valid_from", "valid_to"))
+    months = transitions.select(
         *OFFERING, "month_index", "target", "weight", "curve_id", "start_month", "peak_month",
-        F.explode(F.sequence("valid_from", "valid_to")).alias("m"),
+        F.explode_outer(governed).alias("m"),
     )
     curve = resampled.select("curve_id", "span_months", "step", "u")
     moving = F.col("m").between(F.col("start_month"), F.col("peak_month"))
@@ -286,7 +293,7 @@ def monthly_shares(transitions: DataFrame, resampled: DataFrame) -> DataFrame:
         F.when(moving, F.coalesce(F.col("u"), F.lit(0.0))).otherwise(F.lit(0.0)).alias("u"),
     )
     series = with_u.groupBy(*OFFERING).agg(
-        F.array_sort(F.collect_list(F.struct("m", "target", "u", "weight"))).alias("steps"),
+        F.array_sort(F.collect_list(F.when(F.col("m").isNotNull(), F.struct("m", "target", "u", "weight")))).alias("steps"),
         F.min("month_index").alias("launch_month"),
         F.min_by("weight", "month_index").alias("w0"),
     )

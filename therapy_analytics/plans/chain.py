@@ -205,7 +205,7 @@ class Chain:
     # sales ----------------------------------------------------------------
     @cached_property
     def monthly_sales(self) -> DataFrame:
-        return sales.unpivot_month_sales(self.inputs.wide_sales())
+        return sales.unpivot_month_sales(self.inputs.monthly_sales)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -318,7 +318,7 @@ class HistoryChain:
 
     @cached_property
     def sales(self) -> DataFrame:
-        return sales.consolidate_sales(sales.unpivot_month_sales(self.inputs.wide_sales()))
+        return sales.consolidate_sales(sales.unpivot_month_sales(self.inputs.monthly_sales))
 
     @cached_property
     def historical(self) -> DataFrame:

@@ -21,6 +21,7 @@ stopped and a new delivery starts a fresh run.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,6 @@ from therapy_analytics.plans import storage
 from therapy_analytics.sources import reference
 from therapy_analytics.sources import sales as S
 from therapy_analytics.sources.claims import newest_batch
-from therapy_analytics.sources.schemas import monthly_sales_schema
 from therapy_analytics.sources.tables import Inputs, table_path
 
 COHORT_SCHEMA = StructType(
@@ -132,21 +132,37 @@ def regimen_mart_build(
     )
     Q.require_unique(chain.supply, ["product"], "supply_defaults")
     chain.claims = wh.read("cohort_claims")
-    return wh.replace("regimen_mart", chain.mart.select(*MART_COLUMNS))
+    return wh.replace("regimen_mart", chain.mart.select(*MART_COLUMNS, "drugs"))
 
 
 # ------------------------------------------------------------------ sales
 
 
 def sales_table_build(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFrame:
-    """Read the monthly extract with its declared schema, keep US rows, melt,
-    sum by product and quarter, check uniqueness and replace the table."""
-    wide = spark.read.schema(monthly_sales_schema()).parquet(table_path(data_dir, "monthly_sales"))
-    sales = S.consolidate_sales(S.unpivot_month_sales(wide))
+    """Read every month of the extract, keep US rows, melt, sum by product and
+    quarter, check uniqueness and replace the table."""
+    sales = S.consolidate_sales(S.unpivot_month_sales(Inputs(spark, data_dir).monthly_sales))
     Q.require_unique(sales, ["product", "calendar_quarter"], "sales")
     return wh.replace("sales", sales)
 
 
+def sales_history_build(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFrame:
+    """Add up the early monthly, the quarterly and the long extract, check
+    uniqueness and replace the sales history table."""
+    inputs = Inputs(spark, data_dir)
+    months = S.unpivot_month_sales(inputs.monthly_sales_early)
+    quarters = S.unpivot_quarter_sales(inputs.quarterly_sales, product_col="Product", country_col="Country")
+    cleaned = S.clean_long_sales(inputs.long_sales, quarter_col="Calendar_Quarter", money_col="USD_MNF")
+    history = S.consolidate_quarterly(S.consolidate_sales(months), quarters, cleaned)
+    Q.require_unique(history, ["product", "calendar_quarter"], "sales history")
+    return wh.replace("sales_history", history)
+
+
+def reference_table_build(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFrame:
+    """Clean the brand catalog and replace the reference table."""
+    return wh.replace("analog_catalog", reference.load_reference_table(Inputs(spark, data_dir).analog_catalog))
+
+
 def historical_sales_split(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFrame:
     """Replace the modelled historical sales table; markets with conflicting
     incidence are written beside it for review."""
@@ -211,9 +227,9 @@ def write_reports(report: DataFrame, folder: str) -> None:
     The report is filtered and aggregated, so it is small enough for one
     writer task."""
     quarters = A.report_quarters(report)
-    report.coalesce(1).write.option("header", True).csv(f"{folder}/allocation_report")
-    A.pivot_share(report, quarters).coalesce(1).write.option("header", True).csv(f"{folder}/share_by_quarter")
-    A.pivot_sales(report, quarters).coalesce(1).write.option("header", True).csv(f"{folder}/sales_by_quarter")
+    report.repartition(1).write.option("header", True).csv(f"{folder}/allocation_report")
+    A.pivot_share(report, quarters).repartition(1).write.option("header", True).csv(f"{folder}/share_by_quarter")
+    A.pivot_sales(report, quarters).repartition(1).write.option("header", True).csv(f"{folder}/sales_by_quarter")
     spark = report.sparkSession
     fs, p = storage.filesystem(spark, f"{folder}/_SUCCESS")
     fs.create(p, True).close()
@@ -226,8 +242,22 @@ CLAIM_STAGES = ("cohort", "cohort_claims", "regimen_mart")
 ALL_STAGES = CLAIM_STAGES + ("sales", "historical_sales", "allocation", "reports")
 
 
-def _marker(wh: Warehouse, run_id: str, stage: str) -> str:
-    return wh.path(f"_runs/{run_id}/{stage}")
+_CODE_LISTS = ("ndc_dictionary", "icd_dictionary", "hcpcs_dictionary", "product_codes", "icd_tumor_codes", "analog_catalog")
+#: Tables besides the claims whose change makes a stage, and those after it, run again.
+STAGE_INPUTS = {
+    "cohort": _CODE_LISTS,
+    "cohort_claims": _CODE_LISTS,
+    "regimen_mart": _CODE_LISTS,
+    "sales": ("monthly_sales",),
+    "historical_sales": ("monthly_sales", "analog_catalog", "incidence", "uptake_curves"),
+    "allocation": (*_CODE_LISTS, "monthly_sales", "biomarker_splits"),
+    "reports": (*_CODE_LISTS, "monthly_sales", "biomarker_splits", "incidence", "uptake_curves"),
+}
+
+
+def _marker(wh: Warehouse, data_dir: str, run_id: str, stage: str) -> str:
+    state = [storage.fingerprint(wh.spark, table_path(data_dir, name)) for name in STAGE_INPUTS[stage]]
+    return wh.path(f"_runs/{run_id}/{stage}-{hashlib.sha256(repr(state).encode()).hexdigest()[:16]}")
 
 
 def _mark_done(spark: SparkSession, path: str) -> None:
@@ -248,7 +278,8 @@ def run_all(
 
     A run is identified by its delivery, so rerunning after a stop resumes
     at the first unfinished stage (the cohort gains exactly one version),
-    while a new delivery starts over. ``stop_after`` ends the run early, as
+    while a new delivery starts over. New sales, code lists or a new catalog
+    run the stages that use them again. ``stop_after`` ends the run early, as
     a stop would.
     """
     b = batch or newest_batch(Inputs(spark, data_dir).rx_claims)
@@ -263,7 +294,7 @@ def run_all(
         "reports": lambda: sales_allocation_reports(spark, data_dir, wh),
     }
     for stage in stages:
-        marker = _marker(wh, run_id, stage)
+        marker = _marker(wh, data_dir, run_id, stage)
         if not storage.path_exists(spark, marker):
             jobs[stage]()
             _mark_done(spark, marker)

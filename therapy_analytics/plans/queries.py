@@ -56,8 +56,7 @@ def normalize_codes_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_reference_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned catalog, published as the reference table's newest
     snapshot (replacing the earlier copy for readers) and read back."""
-    cleaned = reference.load_reference_table(Inputs(spark, data_dir).analog_catalog)
-    return storage.SnapshotTable(spark, f"{_run_dir(spark, 'reference')}/analog_catalog").replace(cleaned)
+    return jobs.reference_table_build(spark, data_dir, _warehouse(spark, "reference"))
 
 
 def supply_defaults_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,15 +66,15 @@ def supply_defaults_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpivot_month_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.unpivot_month_sales(Inputs(spark, data_dir).wide_sales())
+    return S.unpivot_month_sales(Inputs(spark, data_dir).monthly_sales)
 
 
 def consolidate_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.consolidate_sales(S.unpivot_month_sales(Inputs(spark, data_dir).wide_sales()))
+    return S.consolidate_sales(S.unpivot_month_sales(Inputs(spark, data_dir).monthly_sales))
 
 
 def convert_quarter_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.convert_quarter(Inputs(spark, data_dir).wide_sales())
+    return S.convert_quarter(Inputs(spark, data_dir).monthly_sales)
 
 
 def sales_table_build_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +202,7 @@ def regimen_mart_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def regimen_mart_build_query(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "regimen_mart_build")
     jobs.run_all(spark, data_dir, wh, stages=jobs.CLAIM_STAGES)
-    return wh.read("regimen_mart")
+    return wh.read("regimen_mart").select(*jobs.MART_COLUMNS)
 
 
 # ------------------------------------------------------------------ allocation
@@ -250,8 +249,11 @@ def allocation_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_keys_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated keys of the lookups; the query fails if there are any."""
     c = Chain(spark, data_dir)
-    return Q.lookup_duplicates(reference.newest_rows(c.inputs.icd_dictionary), c.supply, c.sales, c.catalog)
+    found = Q.lookup_duplicates(reference.newest_rows(c.inputs.icd_dictionary), c.supply, c.sales, c.catalog)
+    Q.require_none(found, "lookup keys repeat")
+    return found
 
 
 def unmapped_keys_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +292,10 @@ def sales_allocation_reports_query(spark: SparkSession, data_dir: str) -> DataFr
 # ------------------------------------------------------------------ history
 
 def attach_incidence_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return HistoryChain(spark, data_dir).with_incidence
+    """Incidence per offering; markets with two values are written beside it."""
+    h = HistoryChain(spark, data_dir)
+    storage.write_stage(h.conflicts, f"{_run_dir(spark, 'attach_incidence')}/incidence_conflicts")
+    return h.with_incidence
 
 
 def launch_events_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,6 +353,19 @@ def approx_patients_by_brand_quarter_query(spark: SparkSession, data_dir: str) -
     return X.approx_patients_by_brand_quarter(i.rx_claims, i.mx_claims, i.product_codes, i.analog_catalog)
 
 
+def unpivot_quarter_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.unpivot_quarter_sales(Inputs(spark, data_dir).quarterly_sales, product_col="Product", country_col="Country")
+
+
+def clean_long_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.clean_long_sales(Inputs(spark, data_dir).long_sales, quarter_col="Calendar_Quarter", money_col="USD_MNF")
+
+
+def sales_history_build_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """US sales by product and quarter from three extracts, as one table."""
+    return jobs.sales_history_build(spark, data_dir, _warehouse(spark, "sales_history_build"))
+
+
 # ------------------------------------------------------------------ runs
 
 def claims_stream_intake_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,7 +389,7 @@ def new_delivery_rerun_query(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = sorted(r[0] for r in rx.select("pt_batch_id").distinct().collect())
     for b in batches[-2:]:
         jobs.run_all(spark, data_dir, wh, stages=jobs.CLAIM_STAGES, batch=b)
-    return wh.read("regimen_mart")
+    return wh.read("regimen_mart").select(*jobs.MART_COLUMNS)
 
 
 def incidence_conflicts_query(spark: SparkSession, data_dir: str) -> DataFrame:

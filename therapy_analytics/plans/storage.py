@@ -1,8 +1,7 @@
 """Stage tables on shared storage.
 
 Stage tables live under the folder the cluster names in
-``spark.checkpoint.dir`` (falling back to the SQL warehouse), which every
-executor can reach. Each run writes its intermediate stages to a new folder
+``spark.checkpoint.dir``, which every executor can reach. Each run writes its intermediate stages to a new folder
 of its own. Tables that outlive a run are published by renaming a finished
 staging folder into place, as the next cohort version or the next snapshot
 of a replaced table, so a stopped run leaves them unchanged and nothing is
@@ -20,9 +19,14 @@ _VERSION_DIR = re.compile(r"^version=(\d+)$")
 
 
 def stage_root(spark: SparkSession) -> str:
-    """Shared folder for stage tables and checkpoints."""
+    """Shared folder for stage tables and checkpoints.
+
+    A session on one machine may leave it unset and gets the SQL warehouse;
+    on a cluster that would be each executor's own disk, so it is an error."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
@@ -50,14 +54,35 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def fingerprint(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of the files of a table: changes when the table does."""
+    fs, p = filesystem(spark, path)
+    status = fs.getFileStatus(p)
+    files = fs.listStatus(p) if status.isDirectory() else [status]
+    return sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = filesystem(spark, src)
     _, d = filesystem(spark, dst)
     fs.mkdirs(d.getParent())
+    if fs.exists(d):
+        raise FileExistsError(dst)
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
 
 
+def rename_next(spark: SparkSession, src: str, prefix: str, number: int) -> int:
+    """Move a finished folder to the first free ``<prefix><number>`` from
+    ``number`` on, and return that number."""
+    while True:
+        try:
+            rename(spark, src, f"{prefix}{number}")
+            return number
+        except FileExistsError:
+            number += 1
+
+
 def write_stage(df: DataFrame, path: str) -> DataFrame:
     """Write a stage table to a new folder of this run and return it read
     back, which cuts the lineage of what follows. An existing folder is an
@@ -96,11 +121,9 @@ class VersionedTable:
         The rows are written to a hidden staging folder first and renamed to
         ``version=N`` only after Spark has committed them.
         """
-        v = self.greatest_version() + 1
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(staging)
-        rename(self.spark, staging, f"{self.path}/version={v}")
-        return v
+        return rename_next(self.spark, staging, f"{self.path}/version=", self.greatest_version() + 1)
 
     def read(self, empty_schema) -> DataFrame:
         """Every committed version; an empty frame of ``empty_schema`` (which
@@ -156,9 +179,8 @@ class SnapshotTable:
     def publish(self, staging: str) -> str:
         """Move a finished staging folder into place as the next snapshot."""
         snaps = self.snapshots()
-        target = f"{self.path}/snapshot={(snaps[-1] + 1) if snaps else 1}"
-        rename(self.spark, staging, target)
-        return target
+        number = rename_next(self.spark, staging, f"{self.path}/snapshot=", (snaps[-1] + 1) if snaps else 1)
+        return f"{self.path}/snapshot={number}"
 
     def replace(self, df: DataFrame) -> DataFrame:
         staging = self.staging_dir()

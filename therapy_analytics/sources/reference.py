@@ -23,8 +23,10 @@ from therapy_analytics.functions.codes import (
 CATALOG_COLUMNS = [
     "analog_brand_name", "analog_molecule_name", "drug1", "drug2", "drug3", "drug4", "drug5", "tumor_group",
     "indication", "patient_segment", "line_of_therapy_approved", "mono_doublet_triplet",
-    "efficacy_vs_previous_entrant", "approval_date", "class_of_moa", "route_of_administration",
+    "efficacy_vs_previous_entrant", "approval_date", "tumor_type", "company", "class_of_moa",
+    "route_of_administration", "biomarker_test_required", "order_of_entry", "patient_segment_epi_prevalence",
 ]
+_TYPED = ("approval_date", "order_of_entry", "patient_segment_epi_prevalence")
 _LOWER_CASED = {"analog_brand_name", "analog_molecule_name", "drug1", "drug2", "drug3", "drug4", "drug5", "tumor_group"}
 
 
@@ -121,6 +123,6 @@ _TEXT = "nullif(trim({c}), '')"
 _LOWER_TEXT = "lower(nullif(trim({c}), ''))"
 
 REFERENCE_CATALOG_SQL = "SELECT DISTINCT " + ", ".join(
-    (_LOWER_TEXT if c in _LOWER_CASED else _TEXT).format(c=c) + f" AS {c}" if c != "approval_date" else c
+    (_LOWER_TEXT if c in _LOWER_CASED else _TEXT).format(c=c) + f" AS {c}" if c not in _TYPED else c
     for c in CATALOG_COLUMNS
 ) + " FROM analog_catalog"

@@ -68,18 +68,6 @@ BIOMARKER_SPLITS = _s(
 )
 
 
-def monthly_sales_schema(
-    first_year: int = 2012, last_year: int = 2023, unit_first_year: int = 2022
-) -> StructType:
-    """Wide monthly extract: one ``sales_usd_mnf_MM_YYYY`` double per month,
-    then ``sales_units_MM_YYYY`` from ``unit_first_year``. Columns absent from a
-    file read as NULL."""
-    fields = [("country", S), ("product", S)]
-    fields += [(f"sales_usd_mnf_{m:02d}_{y}", F64) for y in range(first_year, last_year + 1) for m in range(1, 13)]
-    fields += [(f"sales_units_{m:02d}_{y}", F64) for y in range(unit_first_year, last_year + 1) for m in range(1, 13)]
-    return _s(*fields)
-
-
 SCHEMAS: dict[str, StructType] = {
     "rx_claims": RX_CLAIMS,
     "mx_claims": MX_CLAIMS,

@@ -6,24 +6,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from therapy_analytics.sources.schemas import SCHEMAS, monthly_sales_schema
+from therapy_analytics.sources.schemas import SCHEMAS
 
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, explicit_schema: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` with its declared schema.
 
-    ``monthly_sales`` is wide and its month columns are declared by rule;
-    with ``explicit_schema=False`` the file's own schema is used instead.
+    The sales extracts have a column for each month or quarter they cover and
+    no declared schema: they are read with all columns their files have.
     """
     reader = spark.read
-    if explicit_schema:
-        schema = monthly_sales_schema() if name == "monthly_sales" else SCHEMAS.get(name)
-        if schema is not None:
-            reader = reader.schema(schema)
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(base_dir, name))
 
 
@@ -38,7 +36,3 @@ class Inputs:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
-
-    def wide_sales(self) -> DataFrame:
-        """The monthly extract with the columns the file actually has."""
-        return read_table(self.spark, self.base_dir, "monthly_sales", explicit_schema=False)

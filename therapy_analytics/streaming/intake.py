@@ -43,9 +43,10 @@ class ClaimsIntake:
         return f"{self.root}/{name}"
 
     def _read(self, name: str) -> DataFrame | None:
-        if not storage.list_children(self.spark, self.path(name)):
-            return None
-        return self.spark.read.parquet(self.path(name))
+        """Committed epochs only; what a stop left behind is not read."""
+        epochs = [c for c in storage.list_children(self.spark, self.path(name)) if c.startswith("epoch=")]
+        paths = [f"{self.path(name)}/{c}" for c in epochs if storage.is_committed(self.spark, f"{self.path(name)}/{c}")]
+        return self.spark.read.option("basePath", self.path(name)).parquet(*paths) if paths else None
 
     def newest_seen(self) -> str | None:
         seen = self._read("deliveries")
@@ -93,19 +94,25 @@ class ClaimsIntake:
         )
 
 
-def claim_streams(spark: SparkSession, source_dir: str, rx_glob: str = "rx_claims*", mx_glob: str = "mx_claims*") -> DataFrame:
-    """Both feeds of ``source_dir`` as one stream in the combined schema."""
+def claim_streams(
+    spark: SparkSession, source_dir: str, rx_glob: str = "rx_claims*", mx_glob: str = "mx_claims*", files_per_batch: int = 1000
+) -> DataFrame:
+    """Both feeds of ``source_dir`` as one stream in the combined schema.
+
+    A feed's deliveries are single files or folders of part files that match
+    its glob; each micro-batch takes up to ``files_per_batch`` files."""
     def stream(schema, glob):
-        return spark.readStream.schema(schema).option("pathGlobFilter", glob).option("maxFilesPerTrigger", 1).parquet(source_dir)
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(f"{source_dir.rstrip('/')}/{glob}")
 
     return combine_feeds(stream(RX_CLAIMS, rx_glob), stream(MX_CLAIMS, mx_glob))
 
 
-def run_intake(spark: SparkSession, source_dir: str, root: str, **globs: str) -> ClaimsIntake:
+def run_intake(spark: SparkSession, source_dir: str, root: str, **options) -> ClaimsIntake:
     """Take in every delivery available now, then stop."""
     intake = ClaimsIntake(spark, root)
     query = (
-        claim_streams(spark, source_dir, **globs)
+        claim_streams(spark, source_dir, **options)
         .writeStream.foreachBatch(intake.process)
         .option("checkpointLocation", intake.path("_checkpoint"))
         .trigger(availableNow=True)
