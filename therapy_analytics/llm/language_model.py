@@ -159,13 +159,18 @@ class Trainer:
 def log_probabilities(network: Network, context: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Natural log of each target class's probability after its context, over all classes."""
     out = np.empty(len(target))
-    for at in range(0, len(target), 4 * BATCH):
-        own, wanted = context[at : at + 4 * BATCH], target[at : at + 4 * BATCH]
-        guess = sum(network.seen[own[:, i]] * network.place[i] for i in range(CONTEXT))
-        logits = guess @ network.target.T + network.bias
-        logits -= logits.max(axis=1, keepdims=True)
+    weights = np.vstack([network.target.T, network.bias])  # the bias meets a constant 1
+    ones = np.ones(weights.shape[1], np.float32)
+    seen = [network.seen * place for place in network.place]
+    for at in range(0, len(target), BATCH // 2):
+        own, wanted = context[at : at + BATCH // 2], target[at : at + BATCH // 2]
+        guess = np.ones((len(own), SIZE + 1), np.float32)
+        guess[:, :-1] = sum(part[own[:, i]] for i, part in enumerate(seen))
+        logits = guess @ weights
+        if logits.max() > 60 or logits.min() < -60:  # else no sum can overflow or vanish
+            logits -= logits.max(axis=1, keepdims=True)
         chosen = logits[np.arange(len(wanted)), wanted]
-        out[at : at + len(wanted)] = chosen - np.log(np.exp(logits).sum(axis=1))
+        out[at : at + len(wanted)] = chosen - np.log(np.exp(logits, out=logits) @ ones)
     return out
 
 
