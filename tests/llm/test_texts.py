@@ -194,6 +194,15 @@ def test_surrogates_that_collide_are_drawn_again(spark):
     assert len(found) == found.surrogate.nunique() == 101 and not set(found.surrogate) & set(found.value)
 
 
+def test_short_addresses_never_run_out_of_surrogates(spark):
+    # Every address of this form, made up for the test: none of that length is left.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    values = spark.createDataFrame([(f"{a}@{b}.example",) for a in letters for b in letters], "value string")
+    found = surrogates(values, "k").toPandas()
+    assert len(found) == found.surrogate.nunique() == 676 and not set(found.surrogate) & set(found.value)
+    assert found.surrogate.str.fullmatch(r"[a-z]+@[a-z]\.example").all()
+
+
 def test_licences_by_sentence_order(spark, odd_docs, no_docs):
     full = lambda *ids: "\n".join(SENTENCES[i].replace(" of ", "\nof ") for i in ids)
     texts = ["Text.\nReleased under the  mit license\nmore", full("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"), full("bsd-binary", "bsd-grant"), full("mit-grant", "mit-condition"), "no license here"]

@@ -5,7 +5,8 @@ tokens and personal names. Each is replaced by a made-up value of the same kind
 and format, drawn with a secret key from the value alone. So one value has the
 same surrogate everywhere, a given name keeps its gender and script, and a card
 number keeps a valid check digit. Surrogates that two values share, or that are
-themselves a value in the texts, are drawn again until all are distinct.
+themselves a value in the texts, are drawn again until all are distinct. Names
+and mail addresses grow by a syllable each time, so that enough are left.
 
 All steps are DataFrame expressions.
 """
@@ -63,6 +64,12 @@ def _pick(options: list[str], at: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, options)), at.cast("int") + 1)
 
 
+def _syllables(script: str, digest: Column, count: Column) -> Column:
+    """So many syllables of a script, drawn from the digest."""
+    parts = SYLLABLES[script]
+    return F.array_join(F.transform(F.sequence(F.lit(1), count), lambda i: _pick(parts, _drawn(digest, 4 * i, len(parts)))), "")
+
+
 def _letters(value: Column, digest: Column, letters: str) -> Column:
     """Each digit and ASCII letter drawn anew, by its own kind; the rest stays."""
 
@@ -84,8 +91,9 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(digits, ""), one), F.lit(0), lambda a, b: a + b)
 
 
-def _surrogate(kind: Column, value: Column, digest: Column, turn: int) -> Column:
+def _surrogate(kind: Column, value: Column, attempt: Column, digest: Column, turn: int) -> Column:
     email = F.concat(_letters(F.regexp_extract(value, r"^(.*)\.[^.]+$", 1), digest, "abcdefghijklmnopqrstuvwxyz"), F.regexp_extract(value, r"(\.[^.]+)$", 1))
+    email = F.when(attempt == 0, email).otherwise(F.concat(_syllables("latin", digest, F.greatest(attempt, F.lit(1))), email))
     octets = F.array_join(F.transform(F.split(value, r"\."), lambda _, at: (_drawn(digest, at * 4, 254) + 1).cast("string")), ".")
     country = F.regexp_extract(value, r"^(\+[0-9]{1,3})[ .(-]", 1)
     phone = F.concat(country, _letters(F.substring(value, F.length(country) + 1, F.length(value)), digest, "x"))
@@ -99,7 +107,7 @@ def _surrogate(kind: Column, value: Column, digest: Column, turn: int) -> Column
         step = turn % (len(names) - 1) + 1
         moved = {name: names[(i + step) % len(names)] for i, name in enumerate(names)}
         given = F.coalesce(given, *[F.when(value == old, new) for old, new in moved.items()])
-    made = {script: F.concat(*[_pick(parts, _drawn(digest, F.lit(4 * i), len(parts))) for i in range(4)]) for script, parts in SYLLABLES.items()}
+    made = {script: _syllables(script, digest, attempt + 4) for script in SYLLABLES}
     cyrillic = F.concat(made["cyrillic"], F.when(value.rlike("(?:ва|на|ая)$"), "ва").otherwise("в"))
     surname = F.initcap(F.when(value.rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(made["latin"]))
     surname = F.when(value == F.upper(value), F.upper(surname)).otherwise(surname)
@@ -120,7 +128,7 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
     digest = F.sha2(F.concat_ws("|", F.lit(key), "attempt", "value"), 256)
     drawn = values.select("value").distinct().withColumn("kind", _kind(F.col("value"))).withColumn("attempt", F.lit(0))
     while True:
-        drawn = staged(drawn.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), digest, turn)), "surrogates")
+        drawn = staged(drawn.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), F.col("attempt"), digest, turn)), "surrogates")
         first = F.row_number().over(Window.partitionBy("surrogate").orderBy("attempt", "value")) == 1
         taken = drawn.select(F.col("value").alias("surrogate"), F.lit(True).alias("taken"))
         checked = drawn.withColumn("first", first).join(taken, "surrogate", "left")
