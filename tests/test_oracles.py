@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from therapy_analytics.operators import allocation, cohort, history, quality, regimens
+from therapy_analytics.operators import allocation, analytics, cohort, history, quality, regimens
 from therapy_analytics.plans import queries as q
 from therapy_analytics.sources import claims, reference, sales
 from therapy_analytics.streaming import intake
@@ -16,6 +16,9 @@ from tests.conftest import DATA_ROOT
 
 CASES = [
     (q.latest_batch_query, claims.LATEST_BATCH_SQL),
+    (q.claims_change_feed_query, claims.CLAIM_CHANGES_SQL),
+    (q.therapy_persistence_query, analytics.THERAPY_PERSISTENCE_SQL),
+    (q.cohort_attrition_query, analytics.COHORT_ATTRITION_SQL),
     (q.normalize_codes_query, reference.NORMALIZED_CODES_SQL),
     (q.supply_defaults_query, reference.SUPPLY_DEFAULTS_SQL),
     (q.load_reference_table_query, reference.REFERENCE_CATALOG_SQL),

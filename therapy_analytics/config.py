@@ -9,15 +9,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class TumorRule:
+    """Thresholds of one tumor. Without a minimum length it has no regimens;
+    without new-line days only a wholly different regimen starts a line."""
+
     tumor_group: str
-    min_regimen_days: int
-    new_line_days: int
+    min_regimen_days: int | None
+    new_line_days: int | None
 
 
 @dataclass(frozen=True)
@@ -26,6 +29,19 @@ class Scope:
 
     rules: tuple[TumorRule, ...] = field(default_factory=tuple)
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Scope:
+        """Scope of a table ``(tumor_group, min_regimen_days, new_line_days)``
+        with one row per tumor. Names are trimmed and lower-cased, blank ones
+        left out; a tumor listed twice is an error."""
+        name = F.lower(F.trim("tumor_group"))
+        rows = table.select(name, "min_regimen_days", "new_line_days").filter(name != "").orderBy(name).collect()
+        rules = tuple(TumorRule(*row) for row in rows)
+        names = [r.tumor_group for r in rules]
+        if repeated := sorted({n for n in names if names.count(n) > 1}):
+            raise ValueError(f"tumors listed twice in the scope: {', '.join(repeated)}")
+        return cls(rules)
+
     @property
     def tumors(self) -> list[str]:
         return [r.tumor_group for r in self.rules]
@@ -35,7 +51,7 @@ class Scope:
         # than a join and keeps the data's partitioning intact.
         expr = None
         for r in self.rules:
-            value = F.lit(getattr(r, attr))
+            value = F.lit(getattr(r, attr)).cast("int")
             expr = F.when(tumor == r.tumor_group, value) if expr is None else expr.when(tumor == r.tumor_group, value)
         return F.lit(None).cast("int") if expr is None else expr
 
@@ -50,9 +66,9 @@ class Scope:
         so a patient's set of tumors fits in one integer."""
         expr = None
         for i, r in enumerate(self.rules):
-            value = F.lit(1 << i)
+            value = F.lit(1 << i).cast("bigint")
             expr = F.when(tumor == r.tumor_group, value) if expr is None else expr.when(tumor == r.tumor_group, value)
-        return F.lit(None).cast("int") if expr is None else expr
+        return F.lit(None).cast("bigint") if expr is None else expr
 
 
 # Default tumors with (minimum regimen days, days after which a new line can start).
@@ -72,7 +88,6 @@ DEFAULT_DAYS_SUPPLY = 30
 DEFAULT_GRACE_DAYS = 30
 
 
-
 def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
     """Session settings sized for a run over ``input_bytes`` of claims.
 

@@ -96,21 +96,26 @@ def select_cohort(
     """Distinct ``(tumor_group, hvid, source)`` of patients with a live claim
     hitting a code set; the three criteria are ORed."""
     live_rx, live_mx = live_feeds(rx, mx, batch)
-    live_rx = live_rx.filter(F.col("hvid").isNotNull())
-    live_mx = live_mx.filter(F.col("hvid").isNotNull())
-    by_drug = live_rx.select("hvid", normalize_ndc("ndc_code").alias("code")).join(
-        drug_codes.select("tumor_group", F.col("ndc_code").alias("code")), "code"
-    )
-    by_diagnosis = live_mx.select("hvid", normalize_icd("diagnosis_code").alias("code")).join(
-        diagnosis_codes.select("tumor_group", "code"), "code"
+
+    def key(source, code):
+        return F.struct(F.lit(source).alias("source"), code.alias("code"))
+
+    # Each feed is scanned once; a medical row brings both of its codes.
+    hits = live_rx.select("hvid", key("RX", normalize_ndc("ndc_code")).alias("k")).unionByName(
+        live_mx.select(
+            "hvid",
+            F.explode(F.array(key("MX", normalize_icd("diagnosis_code")), key("PX", normalize_hcpcs("procedure_code")))).alias("k"),
+        )
     )
-    by_procedure = live_mx.select("hvid", normalize_hcpcs("procedure_code").alias("code")).join(
-        procedure_codes.select("tumor_group", F.col("hcpcs_code").alias("code")), "code"
+    codes = (
+        drug_codes.select("tumor_group", F.lit("RX").alias("source"), F.col("ndc_code").alias("code"))
+        .unionByName(diagnosis_codes.select("tumor_group", F.lit("MX").alias("source"), "code"))
+        .unionByName(procedure_codes.select("tumor_group", F.lit("PX").alias("source"), F.col("hcpcs_code").alias("code")))
     )
     return (
-        by_drug.select("tumor_group", "hvid", F.lit("RX").alias("source"))
-        .unionByName(by_diagnosis.select("tumor_group", "hvid", F.lit("MX").alias("source")))
-        .unionByName(by_procedure.select("tumor_group", "hvid", F.lit("PX").alias("source")))
+        hits.filter(F.col("hvid").isNotNull()).select("hvid", "k.*")
+        .join(codes, ["source", "code"])
+        .select("tumor_group", "hvid", "source")
         .distinct()
     )
 

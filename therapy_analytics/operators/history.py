@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from therapy_analytics.functions.calendar import quarter_label
 from therapy_analytics.functions.codes import normalize_name
+from therapy_analytics.sources.reference import catalog_brands
 
 MARKET = ["tumor_group", "indication", "line_of_therapy_approved", "patient_segment"]
 OFFERING = ["analog_brand_name", "analog_molecule_name"] + MARKET
@@ -265,6 +266,41 @@ def resample_curves(curves: DataFrame, spans: tuple[int, ...] = CURVE_SPANS) ->
     )
 
 
+def fit_uptake_curves(sales: DataFrame, catalog: DataFrame, curves: DataFrame) -> DataFrame:
+    """The reference curve nearest to each catalog brand's actual sales ramp.
+
+    ``sales`` has one row per product and quarter. A ramp runs from the first
+    quarter with sales to the greatest one, quarters without a row counting as
+    0, and takes at least two steps. Ramp and curves are scaled to 0-1 and
+    compared by the root mean squared difference over the ramp's quarters.
+    """
+    label = F.col("calendar_quarter")
+    number = F.substring(label, 1, 4).cast("int") * 4 + F.substring(label, 7, 1).cast("int")
+    brands = catalog_brands(catalog).select(F.col("brand").alias("product")).distinct()
+    actual = sales.join(brands, "product", "left_semi").select("product", number.alias("q"), F.col("sales").cast("double").alias("sales"))
+    ends = actual.groupBy("product").agg(
+        F.min(F.when(F.col("sales") > 0, F.col("q"))).alias("first"),
+        F.min(F.struct((-F.col("sales")).alias("sales"), "q")).alias("top"),
+    ).select("product", "first", (F.col("top.q") - F.col("first")).alias("span_months")).filter("span_months >= 2")
+    quarters = ends.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span_months"))))
+    ramp = quarters.withColumn("q", F.col("first") + F.col("step")).join(actual, ["product", "q"], "left")
+    ramp = ramp.withColumn("sales", F.coalesce("sales", F.lit(0.0)))
+    w = Window.partitionBy("product")
+    low, high = F.min("sales").over(w), F.max("sales").over(w)
+    ramp = ramp.select("product", "span_months", "step", ((F.col("sales") - low) / (high - low)).alias("share"))
+    # As many lengths as there are quarters of sales at most.
+    spans = tuple(row[0] for row in ends.select("span_months").distinct().collect())
+    shapes = resample_curves(curves, spans or CURVE_SPANS).filter(F.col("u").isNotNull())
+    fits = ramp.join(shapes, ["span_months", "step"]).groupBy("product", "span_months", "curve_id").agg(
+        F.sqrt(F.avg(F.pow(F.col("share") - F.col("u"), 2))).alias("rmse")
+    )
+    # Curves of one shape differ by rounding alone; the smaller id then counts.
+    best = F.min_by(F.struct("curve_id", "rmse"), F.struct(F.round("rmse", 12), "curve_id")).alias("best")
+    return fits.groupBy("product", "span_months").agg(best).select(
+        F.col("product").alias("analog"), "best.curve_id", F.col("span_months").alias("ramp_quarters"), "best.rmse"
+    )
+
+
 def monthly_shares(transitions: DataFrame, resampled: DataFrame) -> DataFrame:
     """Move each offering's share towards its target along its curve.
 

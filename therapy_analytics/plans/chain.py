@@ -24,8 +24,8 @@ from therapy_analytics.sources.tables import Inputs
 class Chain:
     """All stages over one folder of input tables.
 
-    With a ``stage_dir``, the stage tables (episodes, matched regimens,
-    regimen mart, enriched allocation) are written there when first used and
+    With a ``stage_dir``, the stage tables (episodes, regimens, matched
+    regimens, regimen mart, enriched allocation) are written there when first used and
     read back. That bounds each Spark plan to one stage, cuts lineage so a
     lost executor only recomputes the current stage, and lets later stages
     read a compact table instead of re-deriving it.
@@ -172,7 +172,7 @@ class Chain:
 
     @cached_property
     def regimens(self) -> DataFrame:
-        return R.build_regimens(self.episodes)
+        return self._stage("regimens", R.build_regimens(self.episodes))
 
     @cached_property
     def kept_regimens(self) -> DataFrame:

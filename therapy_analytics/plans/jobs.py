@@ -163,6 +163,19 @@ def reference_table_build(spark: SparkSession, data_dir: str, wh: Warehouse) ->
     return wh.replace("analog_catalog", reference.load_reference_table(Inputs(spark, data_dir).analog_catalog))
 
 
+def reference_lists_build(spark: SparkSession, products_csv: str, diagnoses_csv: str, wh: Warehouse) -> DataFrame:
+    """Load the curated drug, procedure and diagnosis lists from CSV and
+    replace the reference tables ``ndc_list``, ``hcpcs_list`` and
+    ``icd_list``. Returns all three, each row tagged with its ``list_name``."""
+    products = reference.read_list(spark, products_csv, "product_codes")
+    diagnoses = reference.read_list(spark, diagnoses_csv, "icd_tumor_codes")
+    out = None
+    for name, rows in reference.code_lists(products, diagnoses).items():
+        table = wh.replace(f"{name.lower()}_list", rows).select(F.lit(name).alias("list_name"), "*")
+        out = table if out is None else out.unionByName(table)
+    return out
+
+
 def historical_sales_split(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFrame:
     """Replace the modelled historical sales table; markets with conflicting
     incidence are written beside it for review."""
@@ -255,8 +268,8 @@ STAGE_INPUTS = {
 }
 
 
-def _marker(wh: Warehouse, data_dir: str, run_id: str, stage: str) -> str:
-    state = [storage.fingerprint(wh.spark, table_path(data_dir, name)) for name in STAGE_INPUTS[stage]]
+def _marker(wh: Warehouse, data_dir: str, run_id: str, stage: str, scope: Scope) -> str:
+    state = [scope, *(storage.fingerprint(wh.spark, table_path(data_dir, name)) for name in STAGE_INPUTS[stage])]
     return wh.path(f"_runs/{run_id}/{stage}-{hashlib.sha256(repr(state).encode()).hexdigest()[:16]}")
 
 
@@ -272,6 +285,7 @@ def run_all(
     stages: tuple[str, ...] = ALL_STAGES,
     stop_after: str | None = None,
     batch: str | None = None,
+    scope: Scope = DEFAULT_SCOPE,
 ) -> str:
     """Run ``stages`` in order for the newest delivery, skipping stages this
     delivery's run already finished. Returns the run id.
@@ -279,22 +293,23 @@ def run_all(
     A run is identified by its delivery, so rerunning after a stop resumes
     at the first unfinished stage (the cohort gains exactly one version),
     while a new delivery starts over. New sales, code lists or a new catalog
-    run the stages that use them again. ``stop_after`` ends the run early, as
+    run the stages that use them again, and so does another ``scope``, the
+    tumors with their thresholds. ``stop_after`` ends the run early, as
     a stop would.
     """
     b = batch or newest_batch(Inputs(spark, data_dir).rx_claims)
     run_id = f"delivery={b}"
     jobs = {
-        "cohort": lambda: cohort_selection_run(spark, data_dir, wh, batch=b),
+        "cohort": lambda: cohort_selection_run(spark, data_dir, wh, scope, batch=b),
         "cohort_claims": lambda: cohort_claims_extraction(spark, data_dir, wh, batch=b),
-        "regimen_mart": lambda: regimen_mart_build(spark, data_dir, wh),
+        "regimen_mart": lambda: regimen_mart_build(spark, data_dir, wh, scope),
         "sales": lambda: sales_table_build(spark, data_dir, wh),
         "historical_sales": lambda: historical_sales_split(spark, data_dir, wh),
         "allocation": lambda: observed_sales_allocation(spark, data_dir, wh),
         "reports": lambda: sales_allocation_reports(spark, data_dir, wh),
     }
     for stage in stages:
-        marker = _marker(wh, data_dir, run_id, stage)
+        marker = _marker(wh, data_dir, run_id, stage, scope)
         if not storage.path_exists(spark, marker):
             jobs[stage]()
             _mark_done(spark, marker)

@@ -16,11 +16,12 @@ from therapy_analytics.operators import history as H
 from therapy_analytics.operators import quality as Q
 from therapy_analytics.operators import regimens as R
 from therapy_analytics.operators.cohort import EXTRACT_COLUMNS, current_cohort
+from therapy_analytics.config import Scope
 from therapy_analytics.plans import jobs, storage
 from therapy_analytics.plans.chain import Chain, HistoryChain
 from therapy_analytics.sources import reference
 from therapy_analytics.sources import sales as S
-from therapy_analytics.sources.claims import CLAIM_COLUMNS, latest_batch
+from therapy_analytics.sources.claims import CLAIM_COLUMNS, claim_changes, latest_batch
 from therapy_analytics.sources.tables import Inputs
 from therapy_analytics.streaming.intake import run_intake
 
@@ -48,6 +49,12 @@ def latest_batch_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_batch(i.rx_claims, i.mx_claims).select(*CLAIM_COLUMNS)
 
 
+def claims_change_feed_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims added, restored, withdrawn or dropped by the newest delivery."""
+    i = Inputs(spark, data_dir)
+    return claim_changes(i.rx_claims, i.mx_claims)
+
+
 def normalize_codes_query(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return reference.normalize_codes(i.product_codes, i.icd_tumor_codes)
@@ -353,6 +360,31 @@ def approx_patients_by_brand_quarter_query(spark: SparkSession, data_dir: str) -
     return X.approx_patients_by_brand_quarter(i.rx_claims, i.mx_claims, i.product_codes, i.analog_catalog)
 
 
+def therapy_persistence_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of patients still on each drug by days since starting it."""
+    c = _chain(spark, data_dir, "therapy_persistence")
+    c.intervals = storage.write_stage(c.intervals, f"{c.stage_dir}/intervals")
+    return X.therapy_persistence(c.episodes, c.intervals.agg(F.max("date_service")).first()[0])
+
+
+def cohort_attrition_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients left in each tumor from qualifying codes to labelled regimens."""
+    c = _chain(spark, data_dir, "cohort_attrition")
+    c.intervals = storage.write_stage(c.intervals, f"{c.stage_dir}/intervals")
+    steps = [
+        c.cohort, c.index_patients, c.intervals, c.kept_regimens,
+        c.matched.filter(F.col("matched_regimen").isNotNull()), c.attributed.filter(F.col("status") == "match"),
+    ]
+    return X.cohort_attrition(steps, c.scope.tumors)
+
+
+def fit_uptake_curves_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reference uptake curve nearest to each brand's actual sales ramp."""
+    i = Inputs(spark, data_dir)
+    history = jobs.sales_history_build(spark, data_dir, _warehouse(spark, "fit_uptake_curves"))
+    return H.fit_uptake_curves(history, i.analog_catalog, i.uptake_curves)
+
+
 def unpivot_quarter_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.unpivot_quarter_sales(Inputs(spark, data_dir).quarterly_sales, product_col="Product", country_col="Country")
 
@@ -381,6 +413,14 @@ def claims_to_market_share_run_query(spark: SparkSession, data_dir: str) -> Data
     return A.allocation_report(wh.read("report_allocation"), A.last_sales_quarter(wh.read("sales")))
 
 
+def tumor_scope_run_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A run from claims to allocated sales for the tumors of a scope table."""
+    wh = _warehouse(spark, "tumor_scope_run")
+    scope = Scope.from_table(Inputs(spark, data_dir).tumor_scope)
+    jobs.run_all(spark, data_dir, wh, stages=(*jobs.CLAIM_STAGES, "sales", "allocation"), scope=scope)
+    return wh.read("allocation")
+
+
 def new_delivery_rerun_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim stages run for the older delivery, then for the newer one; the
     stage tables end as one clean run's and the cohort has two versions."""

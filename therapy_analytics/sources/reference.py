@@ -6,7 +6,7 @@ the operators may broadcast them after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from therapy_analytics.config import DEFAULT_DAYS_SUPPLY, DEFAULT_GRACE_DAYS
@@ -48,6 +48,40 @@ def load_reference_table(catalog: DataFrame) -> DataFrame:
     return catalog.select(*cols).distinct()
 
 
+#: Columns of the curated lists as delivered, all text.
+LIST_COLUMNS = {
+    "product_codes": ["code_system", "code", "product_name", "molecule_name", "chemo_non_chemo", "aromatase_inhibitor"],
+    "icd_tumor_codes": ["icd_code", "tumor_group"],
+}
+#: Quoted CSV in which a doubled quote stands for one and all other text is kept as it is.
+CSV_FORMAT = {
+    "header": True, "multiLine": True, "quote": '"', "escape": '"', "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def read_list(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A curated list from CSV with a header. No types are guessed, so codes
+    keep their leading zeros; empty text becomes NULL."""
+    schema = ", ".join(f"{c} string" for c in LIST_COLUMNS[name])
+    return spark.read.schema(schema).options(**CSV_FORMAT, nullValue="", enforceSchema=False).csv(path)
+
+
+def code_lists(product_codes: DataFrame, icd_tumor_codes: DataFrame) -> dict[str, DataFrame]:
+    """The NDC, HCPCS and ICD lists in one set of columns, one row per row of
+    the delivered lists."""
+    system = F.upper(F.trim("code_system"))
+    details = ["molecule_name", "chemo_non_chemo", "aromatase_inhibitor"]
+    products = {
+        name: product_codes.filter(system == name).select("code", F.col("product_name").alias("name"), *details)
+        for name in ("NDC", "HCPCS")
+    }
+    icd = icd_tumor_codes.select(
+        F.col("icd_code").alias("code"), F.col("tumor_group").alias("name"), *[F.lit(None).cast("string").alias(c) for c in details]
+    )
+    return products | {"ICD": icd}
+
+
 def newest_rows(df: DataFrame, batch_col: str = "pt_batch_id") -> DataFrame:
     """Rows of a small dictionary's own newest delivery.
 

@@ -67,6 +67,8 @@ BIOMARKER_SPLITS = _s(
     ("patient_segment", S), ("split", F64), ("patient_segment_epi_prevalence", F64),
 )
 
+TUMOR_SCOPE = _s(("tumor_group", S), ("min_regimen_days", I), ("new_line_days", I))
+
 
 SCHEMAS: dict[str, StructType] = {
     "rx_claims": RX_CLAIMS,
@@ -80,4 +82,5 @@ SCHEMAS: dict[str, StructType] = {
     "incidence": INCIDENCE,
     "uptake_curves": UPTAKE_CURVES,
     "biomarker_splits": BIOMARKER_SPLITS,
+    "tumor_scope": TUMOR_SCOPE,
 }
