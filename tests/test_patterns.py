@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from therapy_analytics.config import Scope, TumorRule
+from therapy_analytics.config import Scope, TumorRule, cluster_settings
 from therapy_analytics.operators import history as H
 from therapy_analytics.operators import regimens as R
 from therapy_analytics.operators.analytics import therapy_persistence
@@ -24,6 +24,11 @@ def test_scope_from_table(spark):
         Scope.from_table(spark.createDataFrame([*rows, ("LUNG", 15, 30)], SCOPE))
 
 
+def test_shuffle_partitions_follow_the_shuffle():
+    assert cluster_settings(10**9)["spark.sql.shuffle.partitions"] == "200"
+    assert cluster_settings(10 * 2**40)["spark.sql.shuffle.partitions"] == "40960"
+
+
 def test_tumor_without_thresholds(spark):
     scope = Scope((TumorRule("melanoma", None, None),))
     days = [dt.date(2020, 1, 1), dt.date(2020, 6, 1), dt.date(2021, 1, 1)]

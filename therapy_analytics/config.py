@@ -88,15 +88,18 @@ DEFAULT_DAYS_SUPPLY = 30
 DEFAULT_GRACE_DAYS = 30
 
 
-def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
-    """Session settings sized for a run over ``input_bytes`` of claims.
+def cluster_settings(shuffled_bytes: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Session settings sized for a run whose largest shuffle carries ``shuffled_bytes``.
+
+    That is far less than the claims read: drug rows in a few columns, and one
+    small row per patient and task. The shuffle figures of a finished run tell it.
 
     Shuffle partitions are sized so each holds about ``target_partition_bytes``
     before adaptive execution coalesces small ones; adaptive skew handling
     splits a partition several times larger than the median, so a patient,
     code or brand holding a large share of the rows is spread over tasks.
     """
-    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    partitions = max(200, -(-shuffled_bytes // target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -44,7 +44,7 @@ def brand_days(classified: DataFrame, catalog: DataFrame, compat: bool = False)
 
     Rows with no catalog brand are dropped; rows are then summed at the
     allocation grain, NULL labels forming their own groups. With ``compat``
-    each mart row weighs one day more, as the original scripts counted it.
+    each mart row weighs one day more, as older reports counted it.
     """
     brands = catalog_brands(catalog).withColumnRenamed("brand", "analog")
     exploded = classified.select("*", F.explode(F.array_distinct("drugs")).alias("analog"))
