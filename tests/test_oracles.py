@@ -52,6 +52,8 @@ CASES = [
     (q.line_transition_counts_query, regimens.LINE_TRANSITIONS_SQL),
     (q.patients_by_regimen_quarter_query, regimens.PATIENTS_BY_REGIMEN_SQL),
     (q.regimen_mart_query, regimens.REGIMEN_MART_SQL),
+    (q.regimen_mart_build_query, regimens.REGIMEN_MART_SQL),
+    (q.cohort_claims_extraction_query, cohort.COHORT_CLAIMS_SQL),
     (q.classify_regimens_query, allocation.CLASSIFIED_REGIMENS_SQL),
     (q.brand_days_query, allocation.BRAND_DAYS_SQL),
     (q.allocate_sales_query, allocation.ALLOCATED_SALES_SQL),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from therapy_analytics.config import DEFAULT_SCOPE, Scope
 from therapy_analytics.operators import allocation as A
@@ -144,11 +145,13 @@ class Chain:
 
     @cached_property
     def products(self) -> DataFrame:
-        """Drug rows of the restricted claims. On the fused path drugs are
-        named before the patient join, so only drug rows, in few columns,
-        meet the per-patient table."""
+        """Drug rows of the restricted claims. Drugs are named before the
+        patient join, so only drug rows, in few columns, meet the per-patient
+        table."""
         if not self._fused:
-            return R.map_products(self.restricted, self.inputs.product_codes)
+            index = R.patient_index(self.claims, self.inputs.icd_tumor_codes, self.inputs.icd_dictionary, self.compat)
+            named = R.map_products(self.claims, self.inputs.product_codes)
+            return named.join(index.select("hvid", F.col("index_tumor").alias("tumor_group")), ["tumor_group", "hvid"])
         named = R.map_products(self.live, self.inputs.product_codes)
         return named.join(self.index_patients, "hvid").select(
             "tumor_group", "hvid", "claim_id", "date_service", "days_supply", "source", "product"
