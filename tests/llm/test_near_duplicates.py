@@ -53,6 +53,32 @@ def test_large_groups_are_divided_without_losing_links(spark, monkeypatch):
     assert components(spark, texts) == brute_force(texts)
 
 
+def nearly_linked_pairs(n_group, n_pairs):
+    """A group of near copies, and pairs that resemble it too little to be linked with it."""
+    base = made_up_text(9, 300).split()
+    texts = {i: " ".join([*base, f"end{i}"]) for i in range(n_group)}
+    for pair in range(n_pairs):
+        own = base[:]
+        own[12 * pair : 12 * pair + 34] = made_up_text(900 + pair, 34).split()
+        for end in ("a", "b"):
+            texts[len(texts)] = " ".join([*own, end])
+    return texts
+
+
+def test_pairs_beside_a_divided_group_stay_linked(spark, monkeypatch):
+    monkeypatch.setattr(nd, "REGION_ROWS", 8)
+    texts = nearly_linked_pairs(40, 20)
+    want = brute_force(texts)
+    assert len(set(want.values())) == 21
+    assert components(spark, texts) == want
+
+
+def test_clusters_of_long_texts_are_divided_by_their_length(spark, monkeypatch):
+    monkeypatch.setattr(nd, "HELD_SHINGLES", 3000)
+    texts = nearly_linked_pairs(20, 10)
+    assert components(spark, texts) == brute_force(texts)
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = {(r.doc_id, r.n_shingles): (r.component_id, r.kept) for r in nd.near_duplicates(odd_docs).collect()}
     assert rows[1, 116] == (1, True) and rows[2, 117] == (1, False)

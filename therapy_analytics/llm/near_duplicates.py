@@ -6,7 +6,9 @@ which is read in several orders, one per tree of the forest. Texts that agree
 on the first values of an order share a region of that tree; a region with many
 texts is divided further, by more values of its order or by a hash of the id.
 Within a region the sorted signatures tell which texts may be near copies.
-Those are then compared on their full sets, so every link is exact.
+Those are then compared on their full sets, so every link is exact. Where a
+cluster is too large for one task, its regions are compared in parts; texts
+outside a region's main group then meet all parts, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ TREES = 16
 DEPTH = 4
 #: Texts beyond which a region or cluster is divided.
 REGION_ROWS = 4096
-#: Shingles that one comparison holds in memory.
+#: Shingles beyond which a cluster is divided, so that a comparison's memory is bounded.
 HELD_SHINGLES = 8_000_000
 
 _FACTORS = np.random.default_rng(5).integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -74,8 +76,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _groups(batches: Iterator[pa.RecordBatch], key: str, most) -> Iterator[pa.Table]:
-    """Runs of equal keys in sorted rows. A run is handed out in parts once most(rows) says so."""
+def _groups(batches: Iterator[pa.RecordBatch], key: str, most: int | None = None) -> Iterator[pa.Table]:
+    """Runs of equal keys in sorted rows. A run is handed out in parts of about the most rows."""
     held, last = [], None
     for batch in batches:
         keys = np.asarray(batch.column(key))
@@ -86,7 +88,7 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str, most) -> Iterator[pa.Ta
             if held and keys[a] != last:
                 yield pa.Table.from_batches(held)
                 held = []
-            elif held and most(held):
+            elif held and most and sum(map(len, held)) >= most:
                 yield pa.Table.from_batches(held)
                 held = [held[0].slice(0, 1)]  # ties the parts together
             held.append(batch.slice(a, b - a))
@@ -116,7 +118,7 @@ def _edge_batch(edges: list[tuple[int, int]]) -> pa.RecordBatch:
 
 def _similar_sketches(least: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _groups(batches, "region", lambda held: sum(map(len, held)) >= 2 * REGION_ROWS):
+        for rows in _groups(batches, "region", 2 * REGION_ROWS):
             if len(rows) < 2:
                 continue
             signs = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, HASHES)
@@ -129,7 +131,7 @@ def _similar_sketches(least: float):
 def _similar_sets(percent: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = (part for batch in batches for part in small_batches(batch))
-        for rows in _groups(cut, "block", lambda held: sum(b.column("text").nbytes for b in held) >= 6 * HELD_SHINGLES):
+        for rows in _groups(cut, "block"):
             if len(rows) < 2:
                 continue
             sets = [s for batch in rows.to_batches() for s in shingle_sets(batch)]
@@ -156,6 +158,39 @@ def _similar_sets(percent: int):
     return find
 
 
+def _exact_components(docs: DataFrame, clusters: DataFrame, placed: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Components over the exact links within each cluster: node, component."""
+    lengths = texts.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"))
+    load = F.ceil(F.greatest(F.count("*") / REGION_ROWS, F.sum("n_shingles") / HELD_SHINGLES)).alias("parts")
+
+    def compared(blocks: DataFrame) -> DataFrame:
+        rows = docs.join(staged(blocks, "blocks"), "doc_id").repartition("block").sortWithinPartitions("block", "doc_id")
+        return rows.mapInArrow(_similar_sets(percent), "a long, b long")
+
+    sized = clusters.withColumnRenamed("node", "doc_id").join(lengths, "doc_id")
+    sized = staged(sized.join(sized.groupBy("component").agg(load), "component"), "cluster-sizes")
+    small = sized.where("parts = 1").select("doc_id", F.col("component").alias("block"))
+    large = sized.where("parts > 1").drop("parts")
+    if large.isEmpty():
+        return connected_components(compared(small))
+
+    seats = large.join(placed.select("doc_id", "tree", "region"), "doc_id").withColumn("spot", F.xxhash64("component", "region"))
+    seats = seats.join(seats.groupBy("spot").agg(load), "spot").withColumn("part", F.pmod(F.xxhash64("doc_id", "tree"), "parts"))
+    seats = staged(seats.select("doc_id", "spot", "parts", "part"), "seats")
+    block = F.xxhash64("spot", "part").alias("block")
+    links = connected_components(compared(small.union(seats.select("doc_id", block))))
+
+    divided = seats.where("parts > 1").join(links.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    divided = staged(divided.withColumn("component", F.coalesce("component", "doc_id")), "divided")
+    groups = divided.groupBy("spot", "component").agg(F.count("*").alias("rows")).groupBy("spot")
+    groups = groups.agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.count("*").alias("groups"))
+    divided = divided.join(groups.where("groups > 1"), "spot")
+    every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    met = F.explode(F.when(F.col("component") == F.col("main"), F.array("part")).otherwise(every)).alias("part")
+    more = compared(divided.select("doc_id", "spot", met).select("doc_id", block))
+    return connected_components(more.union(links))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Component of near copies for each row of docs (doc_id, text).
 
@@ -190,14 +225,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     least = share - 5 * (share * (1 - share) / HASHES) ** 0.5
     clusters = staged(connected_components(members.mapInArrow(_similar_sketches(least), "a long, b long")), "clusters")
 
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("rows"))
-    sized = clusters.join(sizes, "component").withColumnRenamed("node", "doc_id")
-    small = sized.where(F.col("rows") <= REGION_ROWS).select("doc_id", F.col("component").alias("block"))
-    large = sized.where(F.col("rows") > REGION_ROWS).join(placed.select("doc_id", "tree", "region", F.col("rows").alias("near")), "doc_id")
-    large = large.select("doc_id", F.xxhash64("region", F.pmod(F.xxhash64("doc_id", "tree"), F.ceil(F.col("near") / REGION_ROWS))).alias("block"))
-    blocks = staged(small.union(large), "blocks")
-    compared = docs.join(blocks, "doc_id").repartition("block").sortWithinPartitions("block", "doc_id")
-    links = connected_components(compared.mapInArrow(_similar_sets(percent), "a long, b long"))
+    links = _exact_components(docs, clusters, placed, texts, percent)
 
     found = firsts.join(links, F.col("first_id") == F.col("node"), "left").select(*same, F.coalesce("component", "first_id").alias("found"))
     out = signed.select("doc_id", *same).join(found, same, "left")
