@@ -164,7 +164,7 @@ def test_scores_beat_word_frequency_on_held_out_texts(spark, odd_docs, no_docs):
 def test_languages_of_known_and_unknown_words(spark, odd_docs, no_docs):
     rows = [("the house and the garden", "en"), ("das haus und der garten", "de")] * 5
     model = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
-    docs = spark.createDataFrame([(1, "The GARDEN!"), (2, "der Kasten"), (3, None), (4, "12 %")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "The GARDEN!"), (2, "der Kasten"), (3, None), (4, "12 % ½ ²")], "doc_id long, text string")
     found = {r.doc_id: r for r in identify_languages(docs, model).collect()}
     assert [found[i].lang_pred for i in (1, 2, 3, 4)] == ["en", "de", "und", "und"]
     assert all(0 <= r.score <= 1 for r in found.values())

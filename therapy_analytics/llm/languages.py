@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -102,7 +103,8 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterato
         names, sure = [], []
         for value in batch.column("text"):
             words = _LETTERS.findall((value.as_py() or "").lower())
-            if not words or not model.languages:
+            # The pattern lets numbers such as ½ pass, which are no letters.
+            if not model.languages or not any(map(str.isalpha, chain.from_iterable(words))):
                 names.append(UNKNOWN)
                 sure.append(0.0)
                 continue
