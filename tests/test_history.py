@@ -1,6 +1,8 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from therapy_analytics.operators import history as H
 
@@ -88,6 +90,10 @@ def test_monthly_recurrence(spark):
     curve = spark.createDataFrame([(9, 4, i, v) for i, v in enumerate(u)], "curve_id int, span_months int, step int, u double")
     got = [r.share for r in sorted(H.monthly_shares(trans, curve).collect(), key=lambda r: r.month_index)]
     assert got == pytest.approx([0.0, 0.25, 0.625, 0.90625, 1.0, 0.9, 0.75, 0.6375, 0.6])
+    literal = [r.share for r in sorted(H.monthly_shares(trans, curve, compat=True).collect(), key=lambda r: r.month_index)]
+    assert literal == pytest.approx([0.0, 0.0, 0.5, 0.875, 1.0, 0.80625, 0.703125, 0.62578125, 0.6])
+    with pytest.raises(Exception, match="uptake curve 9 is flat"):
+        H.monthly_shares(trans, curve.withColumn("u", F.lit(None).cast("double"))).collect()
 
 
 def test_quarterly_weights_sum_to_one_per_brand(spark, data_dir):
@@ -110,9 +116,6 @@ def test_conformed_history_uses_catalog_labels(spark, small_dir):
 
 
 def test_monthly_shares_stay_in_range_and_start_at_zero(spark, data_dir):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
     from therapy_analytics.plans.chain import HistoryChain
 
     monthly = HistoryChain(spark, data_dir).monthly

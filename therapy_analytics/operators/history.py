@@ -301,14 +301,18 @@ def fit_uptake_curves(sales: DataFrame, catalog: DataFrame, curves: DataFrame) -
     )
 
 
-def monthly_shares(transitions: DataFrame, resampled: DataFrame) -> DataFrame:
+def monthly_shares(transitions: DataFrame, resampled: DataFrame, compat: bool = False) -> DataFrame:
     """Move each offering's share towards its target along its curve.
 
     Starting from 0 in the launch month, for each later month ``m`` governed
     by a row with target ``T``, move start ``s`` and peak ``e``:
     ``x[m] = x[m-1] + u[m - s] * (T - x[m-1])`` when ``s <= m <= e``, else
     ``x[m] = x[m-1]``. An offering launched in the last month has that month
-    alone. The recurrence is folded over the offering's sorted
+    alone. A flat curve has no shape to move along and raises an error.
+    ``compat`` gives the literal rule of older reports: a new row starts from
+    the share one month before its own, and month 1 is always 0.
+
+    The recurrence is folded over the offering's sorted
     months with ``aggregate``; the array is bounded by the window length.
     """
     governed = F.when(F.col("valid_from") <= F.col("valid_to"), F.sequence("valid_from", "valid_to"))
@@ -316,7 +320,8 @@ def monthly_shares(transitions: DataFrame, resampled: DataFrame) -> DataFrame:
         *OFFERING, "month_index", "target", "weight", "curve_id", "start_month", "peak_month",
         F.explode_outer(governed).alias("m"),
     )
-    curve = resampled.select("curve_id", "span_months", "step", "u")
+    flat = F.raise_error(F.format_string("uptake curve %d is flat", "curve_id")).cast("double")
+    curve = resampled.select("curve_id", "span_months", "step", F.coalesce("u", flat).alias("u"))
     moving = F.col("m").between(F.col("start_month"), F.col("peak_month"))
     with_u = months.join(
         curve,
@@ -329,20 +334,26 @@ def monthly_shares(transitions: DataFrame, resampled: DataFrame) -> DataFrame:
         F.when(moving, F.coalesce(F.col("u"), F.lit(0.0))).otherwise(F.lit(0.0)).alias("u"),
     )
     series = with_u.groupBy(*OFFERING).agg(
-        F.array_sort(F.collect_list(F.when(F.col("m").isNotNull(), F.struct("m", "target", "u", "weight")))).alias("steps"),
+        F.array_sort(F.collect_list(F.when(F.col("m").isNotNull(), F.struct("m", "target", "u", "weight", "month_index")))).alias("steps"),
         F.min("month_index").alias("launch_month"),
         F.min_by("weight", "month_index").alias("w0"),
     )
     step_type = "array<struct<m:int,x:double,weight:double>>"
     init = F.struct(
         F.lit(0.0).alias("x"),
+        F.lit(0.0).alias("before"),
         F.array(F.struct(F.col("launch_month").cast("int").alias("m"), F.lit(0.0).alias("x"), F.col("w0").cast("double").alias("weight"))).cast(step_type).alias("xs"),
     )
 
     def step(acc, s):
-        x = acc["x"] + s["u"] * (s["target"] - acc["x"])
+        before = acc["x"]
+        if compat:
+            before = F.when(s["m"] == s["month_index"] + 1, acc["before"]).otherwise(before)
+        x = before + s["u"] * (s["target"] - before)
+        if compat:
+            x = F.when(s["m"] == 1, 0.0).otherwise(x)
         row = F.struct(s["m"].cast("int").alias("m"), x.alias("x"), s["weight"].cast("double").alias("weight"))
-        return F.struct(x.alias("x"), F.array_append(acc["xs"], row).alias("xs"))
+        return F.struct(x.alias("x"), before.alias("before"), F.array_append(acc["xs"], row).alias("xs"))
 
     folded = F.aggregate("steps", init, step)
     return series.select(*OFFERING, F.explode(folded["xs"]).alias("p")).select(
@@ -397,14 +408,16 @@ def historical_split(
     sales: DataFrame,
     start: dt.date = WINDOW_START,
     end: dt.date = WINDOW_END,
+    compat: bool = False,
 ) -> DataFrame:
-    """The whole launch model from catalog, incidence, curves and sales."""
+    """The whole launch model from catalog, incidence, curves and sales;
+    ``compat`` as in ``monthly_shares``."""
     events = launch_events(catalog, start, end)
     weights = incidence_weights(attach_incidence(catalog, incidence), catalog)
     ledger = share_ledger(events, weights, start, end)
     base = first_launch(ledger) or start
     trans = share_transitions(ledger, base, end)
-    monthly = monthly_shares(trans, resample_curves(curves))
+    monthly = monthly_shares(trans, resample_curves(curves), compat)
     timeline = weighted_timeline(monthly, base)
     return allocate_historical_sales(quarterly_weights(timeline), sales, catalog)
 
