@@ -1,4 +1,6 @@
 import random
+import uuid
+from collections import Counter
 
 from therapy_analytics.llm import near_duplicates as nd
 from therapy_analytics.llm.components import connected_components
@@ -79,6 +81,38 @@ def test_clusters_of_long_texts_are_divided_by_their_length(spark, monkeypatch):
     assert components(spark, texts) == brute_force(texts)
 
 
+def test_no_task_holds_a_cluster_of_unlinked_texts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(nd, "REGION_ROWS", 16)
+    find = nd._similar_sets
+
+    def noted(percent):
+        inner = find(percent)
+
+        def counted(batches):
+            blocks = Counter()
+
+            def passed():
+                for batch in batches:
+                    blocks.update(batch.column("block").to_pylist())
+                    yield batch
+
+            yield from inner(passed())
+            (tmp_path / uuid.uuid4().hex).write_text(str(max(blocks.values(), default=0)))
+
+        return counted
+
+    monkeypatch.setattr(nd, "_similar_sets", noted)
+    base = made_up_text(9, 300).split()
+    texts = {}
+    for page in range(150):
+        own = base[:]
+        own[page : page + 40] = made_up_text(900 + page, 40).split()
+        texts[page] = " ".join(own)
+    texts |= {200 + i: texts[i] + " end" for i in range(0, 150, 10)}
+    assert components(spark, texts) == brute_force(texts)
+    assert 0 < max(int(p.read_text()) for p in tmp_path.iterdir()) < 64
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = {(r.doc_id, r.n_shingles): (r.component_id, r.kept) for r in nd.near_duplicates(odd_docs).collect()}
     assert rows[1, 116] == (1, True) and rows[2, 117] == (1, False)

@@ -7,8 +7,8 @@ on the first values of an order share a region of that tree; a region with many
 texts is divided further, by more values of its order or by a hash of the id.
 Within a region the sorted signatures tell which texts may be near copies.
 Those are then compared on their full sets, so every link is exact. Where a
-cluster is too large for one task, its regions are compared in parts; texts
-outside a region's main group then meet all parts, so that no link is lost.
+cluster is too large for one task, its regions are compared in parts. All links
+between the groups found there follow from a join on each text's rarest windows.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from therapy_analytics.llm.components import connected_components
@@ -33,6 +33,8 @@ DEPTH = 4
 REGION_ROWS = 4096
 #: Shingles beyond which a cluster is divided, so that a comparison's memory is bounded.
 HELD_SHINGLES = 8_000_000
+#: Trees whose regions divide a large cluster.
+PART_TREES = 4
 
 _FACTORS = np.random.default_rng(5).integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -76,6 +78,15 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for batch in small_batches(whole):
+            sets = shingle_sets(batch)
+            offsets = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
+            lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("component"), lists], names=["doc_id", "component", "shingles"])
+
+
 def _groups(batches: Iterator[pa.RecordBatch], key: str, most: int | None = None) -> Iterator[pa.Table]:
     """Runs of equal keys in sorted rows. A run is handed out in parts of about the most rows."""
     held, last = [], None
@@ -158,37 +169,65 @@ def _similar_sets(percent: int):
     return find
 
 
+def _links_between(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All exact links between texts of different groups (doc_id, component): a, b.
+
+    Each text's shingles are ordered from rare to common. Linked texts share so
+    many that their first common one stands near the start of both orders. Only
+    texts that meet there are compared, so that no task holds a whole group.
+    """
+    rows = docs.join(groups, "doc_id").mapInArrow(_shingles, "doc_id long, component long, shingles array<long>")
+    rows = staged(rows.where(F.size("shingles") > 0).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
+    single = rows.select("row", "component", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = single.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    ordered = single.join(shared, "shingle", "left").withColumn("times", F.coalesce("times", F.lit(1)))
+    ordered = ordered.withColumn("at", F.row_number().over(Window.partitionBy("row").orderBy("times", "shingle")) - 1)
+    starts = staged(ordered.where((F.col("times") > 1) & (100 * F.col("at") <= (100 - percent) * F.col("n"))), "rare-shingles")
+
+    # Members of a shingle's largest group need not meet each other.
+    sizes = starts.groupBy("shingle", "component").agg(F.count("*").alias("rows")).groupBy("shingle")
+    main = sizes.agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.count("*").alias("groups"))
+    starts = starts.join(main.where("groups > 1"), "shingle").withColumn("beside", F.col("component") != F.col("main"))
+    starts = staged(starts.select("shingle", "row", "component", "n", "at", "beside"), "meeting-texts")
+    # The shorter text of a linked pair has the common shingle even nearer to its start.
+    short = starts.where((100 + percent) * F.col("at") <= (100 - percent) * F.col("n")).alias("x")
+    long = starts.alias("y")
+    enough = (100 + percent) * F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= percent * (F.col("x.n") + F.col("y.n"))
+    fits = (F.col("x.n") <= F.col("y.n")) & (100 * F.col("x.n") >= percent * F.col("y.n")) & enough
+    meet = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & fits
+    pairs = short.where("beside").join(long, meet).union(short.where("not beside").join(long.where("beside"), meet))
+    pairs = staged(pairs.select(F.col("x.row").alias("row"), F.col("y.row").alias("other")).distinct(), "pairs")
+
+    second = rows.select(F.col("row").alias("other"), F.col("doc_id").alias("b"), F.col("shingles").alias("others"))
+    compared = pairs.join(rows.select("row", F.col("doc_id").alias("a"), "shingles"), "row").join(second, "other")
+    common = F.size(F.array_intersect("shingles", "others"))
+    return compared.where(100 * common >= percent * (F.size("shingles") + F.size("others") - common)).select("a", "b")
+
+
 def _exact_components(docs: DataFrame, clusters: DataFrame, placed: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Components over the exact links within each cluster: node, component."""
     lengths = texts.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"))
     load = F.ceil(F.greatest(F.count("*") / REGION_ROWS, F.sum("n_shingles") / HELD_SHINGLES)).alias("parts")
 
-    def compared(blocks: DataFrame) -> DataFrame:
-        rows = docs.join(staged(blocks, "blocks"), "doc_id").repartition("block").sortWithinPartitions("block", "doc_id")
-        return rows.mapInArrow(_similar_sets(percent), "a long, b long")
-
     sized = clusters.withColumnRenamed("node", "doc_id").join(lengths, "doc_id")
     sized = staged(sized.join(sized.groupBy("component").agg(load), "component"), "cluster-sizes")
-    small = sized.where("parts = 1").select("doc_id", F.col("component").alias("block"))
+    blocks = sized.where("parts = 1").select("doc_id", F.col("component").alias("block"))
     large = sized.where("parts > 1").drop("parts")
-    if large.isEmpty():
-        return connected_components(compared(small))
-
-    seats = large.join(placed.select("doc_id", "tree", "region"), "doc_id").withColumn("spot", F.xxhash64("component", "region"))
-    seats = seats.join(seats.groupBy("spot").agg(load), "spot").withColumn("part", F.pmod(F.xxhash64("doc_id", "tree"), "parts"))
-    seats = staged(seats.select("doc_id", "spot", "parts", "part"), "seats")
-    block = F.xxhash64("spot", "part").alias("block")
-    links = connected_components(compared(small.union(seats.select("doc_id", block))))
-
-    divided = seats.where("parts > 1").join(links.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    divided = staged(divided.withColumn("component", F.coalesce("component", "doc_id")), "divided")
-    groups = divided.groupBy("spot", "component").agg(F.count("*").alias("rows")).groupBy("spot")
-    groups = groups.agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.count("*").alias("groups"))
-    divided = divided.join(groups.where("groups > 1"), "spot")
-    every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
-    met = F.explode(F.when(F.col("component") == F.col("main"), F.array("part")).otherwise(every)).alias("part")
-    more = compared(divided.select("doc_id", "spot", met).select("doc_id", block))
-    return connected_components(more.union(links))
+    divided = not large.isEmpty()
+    if divided:
+        # Parts link most copies of one text, so that few pairs are left to find.
+        seats = large.join(placed.where(F.col("tree") < PART_TREES).select("doc_id", "tree", "region"), "doc_id")
+        seats = seats.withColumn("spot", F.xxhash64("component", "region"))
+        seats = seats.join(seats.groupBy("spot").agg(load), "spot").withColumn("part", F.pmod(F.xxhash64("doc_id", "tree"), "parts"))
+        blocks = blocks.union(seats.select("doc_id", F.xxhash64("spot", "part")))
+    rows = docs.join(staged(blocks, "blocks"), "doc_id").repartition("block").sortWithinPartitions("block", "doc_id")
+    links = connected_components(rows.mapInArrow(_similar_sets(percent), "a long, b long"))
+    if not divided:
+        return links
+
+    groups = large.select("doc_id").join(links.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    groups = staged(groups.select("doc_id", F.coalesce("component", "doc_id").alias("component")), "groups")
+    return connected_components(_links_between(docs, groups, percent).union(links))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
