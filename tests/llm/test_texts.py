@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 from collections import Counter, defaultdict
 from math import isclose, log10
 from pathlib import Path
@@ -213,6 +214,25 @@ def test_licences_by_sentence_order(spark, odd_docs, no_docs):
     assert recognised_licences(odd_docs).count() == 0 and recognised_licences(no_docs).count() == 0
 
 
+def test_whole_licence_files(spark):
+    # Owners and years are made up for the test.
+    wrap = lambda *ids: "\n\n".join(textwrap.fill(SENTENCES[i], 70) for i in ids)
+    bsd = wrap("bsd-grant", "bsd-source", "bsd-binary", "bsd-names").replace("\nRedistributions", "\n1. Redistributions").replace("the copyright\nholder", "Example\nLab")
+    notice = "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation; either version 2 of the License, or\n(at your option) any later version."
+    files = {
+        "MIT": "MIT License\n\nCopyright (c) 2020 A. Writer\n\n" + wrap("mit-grant", "mit-condition"),
+        "BSD-3-Clause": "BSD 3-Clause License\n\nCopyright (c) 2020, A Writer\n" + bsd,
+        "ISC": "ISC License\n\nCopyright 2020 A Writer\n\n" + wrap("isc-grant"),
+        "GPL-2.0-or-later": "A tool\nCopyright (C) 2020 A Writer\n\n" + notice,
+        "GPL-2.0-only": "    GNU GENERAL PUBLIC LICENSE\n       Version 2, June 1991\n\n Copyright (C) 1989, 1991 Free Software Foundation, Inc.\n\n" + notice,
+        "LGPL-2.1-or-later": notice.replace("General", "Lesser General").replace("version 2 ", "version 2.1 "),
+        "AGPL-3.0-or-later": notice.replace("General", "Affero General").replace("version 2", "version 3").replace("Foundation;", "Foundation,"),
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed */",
+    }
+    docs = spark.createDataFrame(list(enumerate(files.values())), "doc_id long, text string")
+    assert {r.doc_id: r.licences for r in recognised_licences(docs).collect()} == {i: [name] for i, name in enumerate(files)}
+
+
 def test_captures_follow_the_list_of_their_day(spark):
     day = lambda n: f"2024-01-{n:02d}"
     changes = [("Bad.example", 5, True), ("bad.example", 10, False), ("bad.example", 20, True), ("ok.example/x/", 1, True), (None, 1, True)]

@@ -26,13 +26,50 @@ SENTENCES = {
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "mpl2-title": "Mozilla Public License Version 2.0",
+    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+    "apache-title": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "gpl2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "gpl3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl21-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "agpl3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
     "cc-by": "Licensed under CC BY 4.0.",
     "cc-by-sa": "Licensed under CC BY-SA 4.0.",
     "cc-by-nc": "Licensed under CC BY-NC 4.0.",
     "cc0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
 }
+#: GNU licences that a notice grants: identifier, name and version.
+_GNU = [
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+]
+_NOTICES = []
+for _id, _name, _version in _GNU:
+    _terms = f"you can redistribute it and/or modify it under the terms of the GNU {_name} Public License"
+    _later = f"either version {_version} of the License, or (at your option) any later version."
+    _family, _key = _id.split("-")[0].lower(), _id.lower()
+    # The notice is one sentence with a comma before its version, and two with a semicolon.
+    SENTENCES |= {
+        f"{_family}-terms": f"{_terms} as published by the Free Software Foundation;",
+        f"later-{_version}": _later,
+        f"{_key}-only": f"{_terms} version {_version} as published by the Free Software Foundation.",
+    }
+    _NOTICES += [(f"{_id}-or-later", [f"{_family}-terms", f"later-{_version}"]), (f"{_id}-only", [f"{_key}-only"])]
+    if _id != "GPL-3.0":
+        SENTENCES[f"{_key}-grant"] = f"{_terms} as published by the Free Software Foundation, {_later}"
+        _NOTICES.append((f"{_id}-or-later", [f"{_key}-grant"]))
 #: Licence and the sentences that must follow one another; longer rules stand first.
 RULES = [
+    # A whole GNU licence ends with a sample notice, which grants nothing.
+    ("GPL-2.0-only", ["gpl2-title", "gpl-terms", "later-2"]),
+    ("GPL-3.0-only", ["gpl3-title", "gpl-grant"]),
+    ("LGPL-2.1-only", ["lgpl21-title", "lgpl-terms", "later-2.1"]),
+    ("AGPL-3.0-only", ["agpl3-title", "agpl-3.0-grant"]),
+    ("Apache-2.0", ["apache-title", "apache-header", "apache-condition"]),
+    ("MPL-2.0", ["mpl2-title", "mpl2-notice"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-condition"]),
@@ -46,13 +83,27 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
     ("CC0-1.0", ["cc0"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-and"]),
+    ("MPL-2.0", ["mpl2-notice"]),
+    ("MPL-2.0", ["mpl2-title"]),
+    ("Apache-2.0", ["apache-title"]),
+    ("GPL-2.0-only", ["gpl2-title"]),
+    ("GPL-3.0-only", ["gpl3-title"]),
+    ("LGPL-2.1-only", ["lgpl21-title"]),
+    ("LGPL-3.0-only", ["lgpl3-title"]),
+    ("AGPL-3.0-only", ["agpl3-title"]),
+    *_NOTICES,
 ]
 #: Every known sentence has one of these words; a text without them is not split.
 _SIGNS = r"(?i)licen[sc]e|copyright|redistribut|warranty|permission"
+#: Ends a heading or paragraph without a full stop: a blank line, or a line that names the copyright's owner.
+_BREAKS = r"(?im)\n[^\p{L}\p{N}\n]*\n|^[^\p{L}\p{N}\n]*copyright\b[^\n]*(?:\(c\)|©|[0-9]{4})[^\n]*$"
 
 
 def _plain(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    return F.regexp_replace(words, "^neither the name of .+ nor the names of its", "neither the name of the copyright holder nor the names of its")
 
 
 def recognised_licences(docs: DataFrame) -> DataFrame:
@@ -61,7 +112,8 @@ def recognised_licences(docs: DataFrame) -> DataFrame:
     One row per row of docs in which a licence is recognised. sentence_ids are
     all known sentences in order, licences the distinct names in order of the
     rules; a rule whose sentences all lie in a longer match adds nothing. A
-    sentence may be wrapped over lines or stand on a line by itself. Case,
+    sentence may be wrapped over lines or stand on a line by itself, and a heading
+    or copyright line before it needs no full stop. Case,
     punctuation and white space do not matter.
 
     Null and empty texts have none. Repeated rows and rows that share an id are
@@ -73,7 +125,11 @@ def recognised_licences(docs: DataFrame) -> DataFrame:
 
     def identified(sentence: Column) -> Column:
         whole = F.element_at(known, _plain(sentence))
-        lines = F.transform(F.split(sentence, r"\n"), lambda line: F.element_at(known, _plain(line)))
+        return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.flatten(F.transform(F.split(sentence, _BREAKS), by_lines)))
+
+    def by_lines(part: Column) -> Column:
+        whole = F.element_at(known, _plain(part))
+        lines = F.transform(F.split(part, r"\n"), lambda line: F.element_at(known, _plain(line)))
         return F.when(whole.isNotNull(), F.array(whole)).otherwise(lines)
 
     likely = F.filter("sentences", lambda s: s.rlike(_SIGNS + "|use"))
