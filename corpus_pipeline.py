@@ -26,7 +26,10 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language that can be told."""
-    found = identify_languages(docs, learn_languages(docs))
+    model = learn_languages(docs)
+    if not model.languages:  # without labels, only texts without a letter have no language
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return without(docs, found.where(F.col("lang_pred") == UNKNOWN))
 
 

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from therapy_analytics.llm.queries import table
 
@@ -18,3 +20,9 @@ def test_odd_rows_pass_all_stages(spark, odd_docs, small_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, small_dir)
     assert {r.doc_id for r in docs.select("doc_id").distinct().collect()} == {1, 7, 8, None}
+
+
+def test_documents_without_labels_are_kept(spark, odd_docs, small_dir):
+    docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, small_dir)
+    assert {r.doc_id for r in kept.collect()} == {1, 2, 7, 8, 9, None}
