@@ -113,6 +113,19 @@ def test_no_task_holds_a_cluster_of_unlinked_texts(spark, monkeypatch, tmp_path)
     assert 0 < max(int(p.read_text()) for p in tmp_path.iterdir()) < 64
 
 
+def test_pairs_that_fall_apart_in_a_crowded_region_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(nd, "REGION_ROWS", 3)
+    base = made_up_text(9, 300).split()
+    texts = {}
+    for pair in range(60):
+        own = [*base[:230], *made_up_text(900 + pair, 70).split()]
+        texts[2 * pair] = " ".join(own)
+        texts[2 * pair + 1] = " ".join([*own[:-20], *made_up_text(2000 + pair, 20).split()])
+    want = brute_force(texts)
+    assert len(set(want.values())) == 60
+    assert components(spark, texts) == want
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = {(r.doc_id, r.n_shingles): (r.component_id, r.kept) for r in nd.near_duplicates(odd_docs).collect()}
     assert rows[1, 116] == (1, True) and rows[2, 117] == (1, False)

@@ -8,7 +8,8 @@ texts is divided further, by more values of its order or by a hash of the id.
 Within a region the sorted signatures tell which texts may be near copies.
 Those are then compared on their full sets, so every link is exact. Where a
 cluster is too large for one task, its regions are compared in parts. All links
-between the groups found there follow from a join on each text's rarest windows.
+that these parts or those of a crowded region miss follow from a join on each
+text's rarest windows.
 """
 
 from __future__ import annotations
@@ -205,7 +206,7 @@ def _links_between(docs: DataFrame, groups: DataFrame, percent: int) -> DataFram
 
 
 def _exact_components(docs: DataFrame, clusters: DataFrame, placed: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Components over the exact links within each cluster: node, component."""
+    """Components over all exact links within clusters and crowded regions: node, component."""
     lengths = texts.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"))
     load = F.ceil(F.greatest(F.count("*") / REGION_ROWS, F.sum("n_shingles") / HELD_SHINGLES)).alias("parts")
 
@@ -213,7 +214,10 @@ def _exact_components(docs: DataFrame, clusters: DataFrame, placed: DataFrame, t
     sized = staged(sized.join(sized.groupBy("component").agg(load), "component"), "cluster-sizes")
     blocks = sized.where("parts = 1").select("doc_id", F.col("component").alias("block"))
     large = sized.where("parts > 1").drop("parts")
-    divided = not large.isEmpty()
+    # The parts of a crowded region may have kept near copies out of one cluster.
+    crowded = placed.where(F.col("rows") > REGION_ROWS).select("doc_id")
+    apart = staged(large.select("doc_id").union(crowded).distinct(), "apart")
+    divided = not apart.isEmpty()
     if divided:
         # Parts link most copies of one text, so that few pairs are left to find.
         seats = large.join(placed.where(F.col("tree") < PART_TREES).select("doc_id", "tree", "region"), "doc_id")
@@ -225,7 +229,7 @@ def _exact_components(docs: DataFrame, clusters: DataFrame, placed: DataFrame, t
     if not divided:
         return links
 
-    groups = large.select("doc_id").join(links.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    groups = apart.join(links.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     groups = staged(groups.select("doc_id", F.coalesce("component", "doc_id").alias("component")), "groups")
     return connected_components(_links_between(docs, groups, percent).union(links))
 
