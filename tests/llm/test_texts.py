@@ -173,6 +173,12 @@ def test_languages_of_known_and_unknown_words(spark, odd_docs, no_docs):
     assert {r.lang_pred for r in identify_languages(odd_docs, learn_languages(no_docs)).collect()} == {"und"}
 
 
+def test_rare_languages_are_learnt_beside_a_large_one(spark):
+    rows = [(made_up_text(i % 7, 40) + f" {i}", "en") for i in range(2000)] + [("tere tulemast koju", "et")] * 2
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"), max_docs=100, max_words=40)
+    assert model.languages == ["en", "et"] and len(model.words) == 40 and "koju" in model.words
+
+
 def test_private_data_gets_distinct_lasting_surrogates(spark, odd_docs, no_docs):
     # All personal data below is made up for the test.
     texts = ["Mr. Smith met Elizabeth Jones, mail a.b7@mail.example.com", "Call +1 (017) 555-7713 or card 4111 1111 1111 1111; Mr. Smith", "Ольга 10.0.0.1, Version 2.0."]

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -49,16 +49,25 @@ def _log_frequency(counts: dict[str, np.ndarray], totals: np.ndarray) -> dict[st
 def learn_languages(docs: DataFrame, max_docs: int = 20_000, max_words: int = 50_000) -> LanguageModel:
     """Fit the model on labelled docs (text, lang).
 
-    It is fitted on about max_docs rows, chosen by a hash of their text, and
-    keeps the max_words most frequent words. Rows without text or lang are left out.
+    It is fitted on about max_docs rows, chosen by a hash of their text, and keeps
+    max_words words. Both are spread over the languages, so that a rare one is
+    learnt from all it has. Rows without text or lang are left out.
     """
     labelled = docs.where("text is not null and lang is not null").select("text", "lang")
-    share = max_docs / max(labelled.count(), 1)
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    sizes = sorted((row["count"], row.lang) for row in labelled.groupBy("lang").count().collect())
+    if not sizes:
+        return LanguageModel([], {}, {})
+    limits, left = [], max_docs
+    for at, (size, lang) in enumerate(sizes):
+        wanted = min(size, -(-left // (len(sizes) - at)))
+        limits += [F.lit(lang), F.lit(int(2**40 * wanted / size))]
+        left -= wanted
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**40)) < F.element_at(F.create_map(*limits), F.col("lang")))
     words = chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]+"), F.lit(0))).alias("word"))
     counted = words.groupBy("word", "lang").agg(F.count("*").alias("n"))
-    per_word = counted.groupBy("word").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
-    rows = per_word.orderBy(F.desc("n"), "word").limit(max_words).collect()
+    ranked = counted.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word")))
+    per_word = ranked.groupBy("word").agg(F.min("rank").alias("rank"), F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
+    rows = per_word.orderBy("rank", F.desc("n"), "word").limit(max_words).collect()
     languages = sorted({lang for row in rows for lang in row.by})
     known = {row.word: np.array([row.by.get(lang, 0) for lang in languages], float) for row in rows}
     endings: dict[int, dict[str, np.ndarray]] = {size: defaultdict(lambda: np.zeros(len(languages))) for size in range(1, _LONGEST + 1)}
