@@ -195,6 +195,17 @@ def test_private_data_gets_distinct_lasting_surrogates(spark, odd_docs, no_docs)
     assert replace_private_data(no_docs, "k").count() == 0
 
 
+def test_common_names_keys_and_numbers_are_replaced(spark):
+    # All personal data below is made up for the test.
+    gone = ["Sarah", "Miller", "Anna", "Schmidt", "Tariq", "Okafor", "Mark", "O'Hara", "555 123 4567", "2001:db8::7", "AKIA" + "Q7" * 8, "ghp_" + "a1B2" * 9]
+    text = "Sarah Miller met Anna B. Schmidt and Dr. Tariq Okafor. Mark O'Hara: 555 123 4567, 2001:db8::7, " + " ".join(gone[-2:])
+    kept = "Mark the date. Grace under 100 200 300; x[1::2], std::add, 12:30:45."
+    docs = spark.createDataFrame([(1, text), (2, kept)], "doc_id long, text string")
+    new = [r.text for r in replace_private_data(docs, "k").orderBy("doc_id").collect()]
+    assert not [value for value in gone if value in new[0]] and new[1] == kept
+    assert re.search(r" 2001(:[0-9a-f]{4}){7}, AKIA[0-9A-Z]{16} ghp_[0-9A-Za-z]{36}$", new[0])
+
+
 def test_surrogates_that_collide_are_drawn_again(spark):
     values = spark.createDataFrame([(f"Mc{a}{b}",) for a in "abcdefghij" for b in "klmnopqrst"] + [("Babababa",)], "value string")
     found = surrogates(values, "k").toPandas()

@@ -1,7 +1,8 @@
 """Surrogates for personal data in texts.
 
 Finds e-mail and IP addresses, phone, card and social security numbers, access
-tokens and personal names. Each is replaced by a made-up value of the same kind
+tokens and personal names. A name is told by a listed given name, or by a title
+or an introduction before it. Each is replaced by a made-up value of the same kind
 and format, drawn with a secret key from the value alone. So one value has the
 same surrogate everywhere, a given name keeps its gender and script, and a card
 number keeps a valid check digit. Surrogates that two values share, or that are
@@ -16,39 +17,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from therapy_analytics.llm.given_names import ALSO_WORDS, GIVEN_NAMES
 from therapy_analytics.llm.staging import staged
 
-#: Given names by script and gender. A name is replaced by another of its row.
-GIVEN_NAMES = {
-    ("latin", "female"): ["Alice", "Barbara", "Claudia", "Dorothy", "Elizabeth", "Fatima", "Gabriela", "Jennifer", "Katharina", "Margaret", "Patricia", "Susanne"],
-    ("latin", "male"): ["Alexander", "Benjamin", "Christopher", "Daniel", "Fernando", "George", "James", "Johannes", "Michael", "Mohammed", "Robert", "William"],
-    ("cyrillic", "female"): ["Анна", "Екатерина", "Елена", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"],
-    ("cyrillic", "male"): ["Александр", "Владимир", "Дмитрий", "Иван", "Михаил", "Николай", "Сергей", "Юрий"],
-}
 #: Syllables of made-up surnames by script.
 SYLLABLES = {
     "latin": ["ba", "den", "fo", "gar", "hil", "ka", "lor", "mi", "nes", "pol", "ra", "sten", "ta", "ver", "wil", "zo"],
     "cyrillic": ["ба", "ве", "гор", "де", "ка", "ле", "ми", "нов", "по", "ра", "се", "та", "фе", "ха", "че", "ши"],
 }
 
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+
+def _one_of(names: list[str]) -> str:
+    """Pattern of all names, as a tree of letters, so that a word is not tried against each."""
+    tails = {name[0]: [n[1:] for n in names if n[:1] == name[0]] for name in names if name}
+    if not tails:
+        return ""
+    return f"(?:{'|'.join(letter + _one_of(rest) for letter, rest in tails.items())})" + "?" * ("" in names)
+
+
+_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
+_GIVEN = _one_of(_NAMES)
+_SURE = _one_of([name for name in _NAMES if name not in ALSO_WORDS])
+_TITLE = r"(?:(?:Mr|Mrs|Ms|Dr|Prof)\.?|Miss|Herr|Frau|Monsieur|Madame|[Mm]y name is)"
+#: How access tokens of common services begin.
+_KEY_START = r"(?:A[KS]IA(?=[0-9A-Z]{16})|AIza|eyJ|gh[oprsu]_|github_pat_|glpat-|hf_|npm_|[rs]k_(?:live|test)_|sk-|xox[abeoprs]-)"
+_HEX = "[0-9A-Fa-f]"
 #: Kinds of personal data and their patterns; the first that fits a place counts.
 PATTERNS = {
     "email": r"[\p{L}\p{N}_.+%-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "token": r"(?=[A-Fa-f]*+[0-9])(?=[0-9]*+[A-Fa-f])[0-9A-Fa-f]{32,}+(?![\p{L}\p{N}])",
+    "key": rf"{_KEY_START}(?=[A-Za-z_-]*+[0-9])[0-9A-Za-z_-]{{16,}}+(?:\.[0-9A-Za-z_-]+)*+",
+    # Short forms begin with four digits in every range that is given out.
+    "ipv6": rf"(?=[A-Fa-f:]*+[0-9])(?:{_HEX}{{1,4}}(?::{_HEX}{{1,4}}){{7}}|[23Ff]{_HEX}{{3}}(?::{_HEX}{{1,4}}){{0,6}}::(?:{_HEX}{{1,4}}(?::{_HEX}{{1,4}}){{0,5}})?)(?![\p{{L}}\p{{N}}:])",
     "ip": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])",
-    "phone": r"(?=[+(0-9])(?:(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})(?![0-9])",
+    "phone": r"(?=[+(0-9])(?:(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}|(?<![0-9] )[2-9][0-9]{2} [0-9]{3} [0-9]{4}(?! [0-9]))(?![0-9])",
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
-    "given": rf"(?=\p{{Lu}})(?:{_GIVEN})(?!\p{{L}})",
-    "surname": rf"(?=\p{{Lu}})(?<=(?:{_GIVEN}|Mr|Mrs|Ms|Dr|Mr\.|Mrs\.|Ms\.|Dr\.) )\p{{Lu}}\p{{L}}+",
+    "given": rf"(?=\p{{Lu}})(?:{_SURE}(?!\p{{L}})|{_one_of(sorted(ALSO_WORDS))}(?= (?:\p{{Lu}}\. )?(?:\p{{Lu}}['’])?\p{{Lu}}\p{{Ll}}))",
+    "surname": rf"(?=\p{{Lu}})(?<=(?:{_GIVEN}(?: \p{{Lu}}\.)?|{_TITLE}(?: \p{{Lu}}\p{{L}}{{1,20}})?) )(?:\p{{Lu}}['’])?\p{{Lu}}\p{{L}}+(?:-\p{{Lu}}\p{{L}}+)*",
 }
 #: Any of them, from the start of a word or number on.
 ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PATTERNS.values())})"
 
 
 def _kind(value: Column) -> Column:
-    whole = [(kind, rf"^(?:{PATTERNS[kind]})$") for kind in PATTERNS if kind != "surname"]
+    whole = [(kind, rf"^(?:{pattern})$") for kind, pattern in (PATTERNS | {"given": _GIVEN}).items() if kind != "surname"]
     out = F
     for kind, pattern in whole:
         out = out.when(value.rlike(pattern), kind)
@@ -102,19 +115,24 @@ def _surrogate(kind: Column, value: Column, attempt: Column, digest: Column, tur
     last = F.pmod(F.substring(plain, F.lit(-1), F.lit(1)).cast("int") - _check_sum(plain), F.lit(10))
     valid = F.concat(F.substring(digits, F.lit(1), F.length(digits) - 1), last.cast("string"))
     card = F.when(_check_sum(F.regexp_replace(value, "[ -]", "")) % 10 == 0, valid).otherwise(digits)
-    given = F.lit(None).cast("string")
+    moved = {}
     for names in GIVEN_NAMES.values():
         step = turn % (len(names) - 1) + 1
-        moved = {name: names[(i + step) % len(names)] for i, name in enumerate(names)}
-        given = F.coalesce(given, *[F.when(value == old, new) for old, new in moved.items()])
+        moved |= {name: names[(i + step) % len(names)] for i, name in enumerate(names)}
+    given = F.element_at(F.create_map(*[F.lit(name) for pair in moved.items() for name in pair]), value)
     made = {script: _syllables(script, digest, attempt + 4) for script in SYLLABLES}
     cyrillic = F.concat(made["cyrillic"], F.when(value.rlike("(?:ва|на|ая)$"), "ва").otherwise("в"))
     surname = F.initcap(F.when(value.rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(made["latin"]))
     surname = F.when(value == F.upper(value), F.upper(surname)).otherwise(surname)
     token = _letters(value, digest, "abcdef")
+    start = F.regexp_extract(value, f"^{_KEY_START}", 0)
+    api_key = F.concat(start, _letters(F.substring(value, F.length(start) + 1, F.length(value)), digest, "abcdefghijklmnopqrstuvwxyz"))
+    # Written in full, so that short addresses never run out.
+    groups = F.transform(F.sequence(F.lit(1), F.lit(7)), lambda i: F.substring(digest, 4 * i + 1, F.lit(4)))
+    ipv6 = F.concat_ws(":", F.substring_index(value, ":", 1), groups)
     return (
         F.when(kind == "email", email).when(kind == "ip", octets).when(kind == "phone", phone).when(kind == "card", card)
-        .when(kind == "given", given).when(kind == "surname", surname).otherwise(token)
+        .when(kind == "key", api_key).when(kind == "ipv6", ipv6).when(kind == "given", given).when(kind == "surname", surname).otherwise(token)
     )
 
 
