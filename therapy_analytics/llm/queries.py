@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from therapy_analytics.llm.decontamination import leaked_items
+from therapy_analytics.llm.exact_duplicates import exact_duplicates
 from therapy_analytics.llm.language_model import score_texts
 from therapy_analytics.llm.languages import identify_languages, learn_languages
 from therapy_analytics.llm.licences import recognised_licences
@@ -20,6 +21,7 @@ from therapy_analytics.llm.packing import packed
 from therapy_analytics.llm.private_data import replace_private_data
 from therapy_analytics.llm.quality_rules import apply_quality_rules
 from therapy_analytics.llm.site_quality import site_quality
+from therapy_analytics.llm.source_divergence import source_divergence
 
 TOKENIZER = "word_bpe_49k.json"
 #: Key of the surrogates where the caller's environment names none.
@@ -90,3 +92,13 @@ def private_data_query(spark: SparkSession, folder: str) -> DataFrame:
 def licences_query(spark: SparkSession, folder: str) -> DataFrame:
     """Licences recognised in documents."""
     return recognised_licences(table(spark, folder, "documents"))
+
+
+def source_divergence_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Differences in vocabulary between the sources of each language."""
+    return source_divergence(table(spark, folder, "documents"))
+
+
+def exact_duplicates_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of equal texts per document."""
+    return exact_duplicates(table(spark, folder, "documents"))
