@@ -22,6 +22,7 @@ from therapy_analytics.llm.packing import Packer, packed
 from therapy_analytics.llm.private_data import replace_private_data, surrogates
 from therapy_analytics.llm.quality_rules import COUNTS, anomaly, apply_quality_rules, features, grow_forest, rule_counts
 from therapy_analytics.llm.site_quality import site_quality
+from therapy_analytics.llm.tokens import WordTokens
 from therapy_analytics.llm.url_lists import listed_captures
 
 from .conftest import made_up_text
@@ -263,3 +264,32 @@ def test_captures_follow_the_list_of_their_day(spark):
         verdicts[r.page_id].append(r.blocked)
     assert {i for i, v in verdicts.items() if v == [True, True]} == {1, 2, 4, 5} and len(rows) == 20
     assert listed_captures(stamp(pages, "fetched_at").limit(0), stamp(changes, "changed_at")).count() == 0
+
+
+def test_very_long_addresses_and_names(spark):
+    """Texts made up for the test, whose parts repeat far too often to recurse for each."""
+    texts = [f"mail a@{'b.' * 30_000}org now", f"for Anna Smith{'-Ab' * 30_000} only"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = dict(map(tuple, replace_private_data(docs, "key").collect()))
+    assert "b.b.b.b" not in rows[0] and rows[0].endswith(" now")
+    assert "Ab-Ab" not in rows[1] and rows[1].startswith("for ") and rows[1].endswith(" only")
+
+
+def test_numbers_of_a_full_format_get_an_extension(spark):
+    """Most numbers of one made-up short format are taken."""
+    taken = [f"+{i} {j:02} {k:02} {m:02}" for i in range(1, 3) for j in (10, 11) for k in (20, 21) for m in (30, 31)]
+    rows = surrogates(spark.createDataFrame([(v,) for v in taken], "value string"), "key").collect()
+    assert len({r.surrogate for r in rows} | set(taken)) == 2 * len(taken)
+
+
+def test_token_memory_is_bounded(tokenizer_json):
+    """Forgetting words changes no ids."""
+    texts = [made_up_text(i, 400) + " the same end\0 of each" for i in range(60)]
+    column = pa.array([*texts, None, "", " \n", "x" * 50 + " y"])
+    large, small = WordTokens(tokenizer_json), WordTokens(tokenizer_json, max_bytes=20_000)
+    expected = [np.array(large.tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in column.to_pylist()]
+    assert large.of_texts(column) == expected
+    assert [small.of_texts(column.slice(i, 1))[0] for i in range(len(column))] == expected
+    assert len(small.hashes) < len(large.hashes) / 5
+    long = " ".join(texts * 12)
+    assert len(long) > w.BATCH_BYTES and large.of_texts(pa.array([long])) == [b"".join(expected[:60] * 12)]

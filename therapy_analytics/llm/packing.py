@@ -123,8 +123,7 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int, c
 
     for whole in batches:
         for batch in small_batches(whole):
-            texts = [text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()]
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokens.of_texts(texts), strict=True):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokens.of_texts(batch.column("text")), strict=True):
                 take(packer.add(doc_id, ids + end))
             if rows:
                 yield _batch(rows)

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from therapy_analytics.llm.given_names import ALSO_WORDS, GIVEN_NAMES
 from therapy_analytics.llm.staging import staged
 
+#: Draws of a number in its own format before it gets an extension.
+MOST_DRAWS = 12
 #: Syllables of made-up surnames by script.
 SYLLABLES = {
     "latin": ["ba", "den", "fo", "gar", "hil", "ka", "lor", "mi", "nes", "pol", "ra", "sten", "ta", "ver", "wil", "zo"],
@@ -42,9 +44,10 @@ _TITLE = r"(?:(?:Mr|Mrs|Ms|Dr|Prof)\.?|Miss|Herr|Frau|Monsieur|Madame|[Mm]y name
 #: How access tokens of common services begin.
 _KEY_START = r"(?:A[KS]IA(?=[0-9A-Z]{16})|AIza|eyJ|gh[oprsu]_|github_pat_|glpat-|hf_|npm_|[rs]k_(?:live|test)_|sk-|xox[abeoprs]-)"
 _HEX = "[0-9A-Fa-f]"
-#: Kinds of personal data and their patterns; the first that fits a place counts.
+#: Kinds of personal data and their patterns; the first that fits a place counts. Parts that may
+#: repeat without end are possessive, because Java's matcher recurses for each repeat otherwise.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}_.+%-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"[\p{L}\p{N}_.+%-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "token": r"(?=[A-Fa-f]*+[0-9])(?=[0-9]*+[A-Fa-f])[0-9A-Fa-f]{32,}+(?![\p{L}\p{N}])",
     "key": rf"{_KEY_START}(?=[A-Za-z_-]*+[0-9])[0-9A-Za-z_-]{{16,}}+(?:\.[0-9A-Za-z_-]+)*+",
     # Short forms begin with four digits in every range that is given out.
@@ -54,7 +57,7 @@ PATTERNS = {
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
     "given": rf"(?=\p{{Lu}})(?:{_SURE}(?!\p{{L}})|{_one_of(sorted(ALSO_WORDS))}(?= (?:\p{{Lu}}\. )?(?:\p{{Lu}}['’])?\p{{Lu}}\p{{Ll}}))",
-    "surname": rf"(?=\p{{Lu}})(?<=(?:{_GIVEN}(?: \p{{Lu}}\.)?|{_TITLE}(?: \p{{Lu}}\p{{L}}{{1,20}})?) )(?:\p{{Lu}}['’])?\p{{Lu}}\p{{L}}+(?:-\p{{Lu}}\p{{L}}+)*",
+    "surname": rf"(?=\p{{Lu}})(?<=(?:{_GIVEN}(?: \p{{Lu}}\.)?|{_TITLE}(?: \p{{Lu}}\p{{L}}{{1,20}})?) )(?:\p{{Lu}}['’])?\p{{Lu}}\p{{L}}++(?:-\p{{Lu}}\p{{L}}++)*+",
 }
 #: Any of them, from the start of a word or number on.
 ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PATTERNS.values())})"
@@ -130,9 +133,12 @@ def _surrogate(kind: Column, value: Column, attempt: Column, digest: Column, tur
     # Written in full, so that short addresses never run out.
     groups = F.transform(F.sequence(F.lit(1), F.lit(7)), lambda i: F.substring(digest, 4 * i + 1, F.lit(4)))
     ipv6 = F.concat_ws(":", F.substring_index(value, ":", 1), groups)
+    numbers = F.when(kind == "ip", octets).when(kind == "phone", phone).when(kind == "card", card).otherwise(token)
+    # A short format can run out of free numbers, so late ones get an extension.
+    numbers = F.when((attempt < MOST_DRAWS) | (kind == "token"), numbers).otherwise(F.concat_ws("-", numbers, attempt.cast("string")))
     return (
-        F.when(kind == "email", email).when(kind == "ip", octets).when(kind == "phone", phone).when(kind == "card", card)
-        .when(kind == "key", api_key).when(kind == "ipv6", ipv6).when(kind == "given", given).when(kind == "surname", surname).otherwise(token)
+        F.when(kind == "email", email).when(kind == "key", api_key).when(kind == "ipv6", ipv6)
+        .when(kind == "given", given).when(kind == "surname", surname).otherwise(numbers)
     )
 
 
@@ -165,8 +171,10 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
     """
     text = F.col("row.text")
     rows = docs.select(F.struct("*").alias("row"))
-    clean = rows.where(text.isNull() | ~text.rlike(ANY))
-    found = staged(rows.where(text.rlike(ANY)).withColumn("found", F.regexp_extract_all(text, F.lit(ANY), F.lit(0))), "private")
+    # The search takes most of the time, so its result is kept beside all rows.
+    searched = staged(rows.withColumn("found", F.regexp_extract_all(text, F.lit(ANY), F.lit(0))), "searched")
+    clean = searched.where("found is null or size(found) = 0").select("row")
+    found = searched.where("size(found) > 0")
     same = [F.xxhash64("row.text").alias("hash"), F.hash("row.text").alias("hash2")]
     values = found.select(*same, F.explode("found").alias("value")).distinct()
     mapped = values.join(surrogates(values, key), "value").groupBy("hash", "hash2")

@@ -6,6 +6,7 @@ Each takes a session and the folder, and runs its operator over whole tables.
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +25,6 @@ from therapy_analytics.llm.site_quality import site_quality
 from therapy_analytics.llm.source_divergence import source_divergence
 
 TOKENIZER = "word_bpe_49k.json"
-#: Key of the surrogates where the caller's environment names none.
-DEFAULT_KEY = "corpus"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,7 +42,8 @@ def tokenizer_json(folder: str | None = None) -> str:
 
 
 def surrogate_key() -> str:
-    return os.environ.get("SURROGATE_KEY", DEFAULT_KEY)
+    """Secret key of the surrogates: that of SURROGATE_KEY, or a new one for this run."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(16)
 
 
 def quality_rules_query(spark: SparkSession, folder: str) -> DataFrame:
