@@ -2,7 +2,8 @@
 
 Spark samples the texts without their white space for splitters and deals all
 texts to tasks by range, so equal texts meet in one task. There an external sort
-puts them next to each other, and neighbours are compared in full.
+puts them next to each other, and neighbours are compared in full. Many texts can
+start alike, so a hash decides the order of those that do.
 
 A text that holds more than about a thousandth of all rows would crowd one task.
 Such texts, of which there can be no more than a thousand, are dealt in parts by
@@ -21,6 +22,8 @@ from therapy_analytics.llm.staging import staged
 WHITE_SPACE = " \t\n\x0b\f\r"
 #: A text with more than this part of all rows is dealt in as many parts.
 CROWDED = 1000
+#: Characters at the start of a text by which it is dealt.
+START = 16
 
 #: The same result in DuckDB SQL over a view named documents.
 EXACT_DUPLICATES_SQL = r"""
@@ -60,12 +63,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.length(text).alias("chars"), content.alias("content"))
     crowded = _crowded_hashes(rows.select(F.xxhash64("content").alias("hash")))
     part = F.when(F.xxhash64("content").isin(crowded), F.pmod(F.hash("doc_id"), F.lit(CROWDED)))
-    dealt = rows.withColumn("part", part).repartitionByRange("content", "part")
-
-    equal = Window.partitionBy("content", "part").orderBy(F.desc("chars"), F.asc_nulls_last("doc_id"))
+    # The splitters see only the start of a text and a hash, so a sample of long texts stays small.
+    place = ["start", "hash", *["part"] * bool(crowded)]
+    rows = rows.withColumns({"start": F.substring("content", 1, START), "hash": F.xxhash64("content"), "part": part})
+    equal = Window.partitionBy(*place, "content").orderBy(F.desc("chars"), F.asc_nulls_last("doc_id"))
     whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     best = F.struct((-F.col("chars")).alias("chars"), F.col("doc_id").isNull().alias("no_id"), "doc_id")
-    compared = dealt.select(
+    compared = rows.repartitionByRange(*place).select(
         "doc_id", "part", "content", F.first(best).over(whole).alias("best"), F.count("*").over(whole).alias("size"),
         (F.row_number().over(equal) == 1).alias("first"),
     )
