@@ -27,11 +27,15 @@ _LONGEST = 6
 
 
 class LanguageModel(NamedTuple):
-    """Languages, and log frequencies per language of words and of word endings."""
+    """Languages, and the row of scores of each known word and word ending.
+
+    A row has the log frequency in each language; row 0 is for what is unknown.
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    endings: dict[str, np.ndarray]
+    words: dict[str, int]
+    endings: dict[str, int]
+    scores: np.ndarray
 
 
 def _endings(word: str) -> list[str]:
@@ -40,10 +44,8 @@ def _endings(word: str) -> list[str]:
     return [edged[-size:] for size in range(min(_LONGEST, len(edged)), 0, -1)]
 
 
-def _log_frequency(counts: dict[str, np.ndarray], totals: np.ndarray) -> dict[str, np.ndarray]:
-    keys = list(counts)
-    table = np.log((np.array([counts[k] for k in keys]) + 0.5) / (totals + 0.5 * (len(keys) + 1)))
-    return dict(zip(keys, table, strict=True))
+def _log_frequency(counts: dict[str, np.ndarray], totals: np.ndarray) -> np.ndarray:
+    return np.log((np.array(list(counts.values())) + 0.5) / (totals + 0.5 * (len(counts) + 1)))
 
 
 def learn_languages(docs: DataFrame, max_docs: int = 20_000, max_words: int = 50_000) -> LanguageModel:
@@ -56,7 +58,7 @@ def learn_languages(docs: DataFrame, max_docs: int = 20_000, max_words: int = 50
     labelled = docs.where("text is not null and lang is not null").select("text", "lang")
     sizes = sorted((row["count"], row.lang) for row in labelled.groupBy("lang").count().collect())
     if not sizes:
-        return LanguageModel([], {}, {})
+        return LanguageModel([], {}, {}, np.zeros((1, 0)))
     limits, left = [], max_docs
     for at, (size, lang) in enumerate(sizes):
         wanted = min(size, -(-left // (len(sizes) - at)))
@@ -75,24 +77,23 @@ def learn_languages(docs: DataFrame, max_docs: int = 20_000, max_words: int = 50
         for ending in _endings(word):
             endings[len(ending)][ending] += n
     totals = sum(known.values(), np.zeros(len(languages)))
-    by_size = [_log_frequency(counts, totals) for counts in endings.values() if counts]
-    return LanguageModel(languages, _log_frequency(known, totals) if known else {}, {k: v for part in by_size for k, v in part.items()})
+    kinds = [counts for counts in (known, *endings.values()) if counts]
+    scores = np.concatenate([np.zeros((1, len(languages))), *(_log_frequency(counts, totals) for counts in kinds)])
+    rows_of_endings = {ending: at for at, ending in enumerate(chain(*endings.values()), len(known) + 1)}
+    return LanguageModel(languages, {word: at for at, word in enumerate(known, 1)}, rows_of_endings, scores)
 
 
 class WordScores(dict):
-    """Log frequency per language of any word, remembered up to max_words."""
+    """Row of scores of any word, remembered up to max_words."""
 
-    def __init__(self, model: LanguageModel, max_words: int = 400_000):
+    def __init__(self, model: LanguageModel, max_words: int = 150_000):
         super().__init__()
         self.model, self.max_words = model, max_words
-        self.rows = np.zeros((max_words + 1, len(model.languages)))
 
     def __missing__(self, word: str) -> int:
-        scores = self.model.words.get(word)
-        if scores is None:
-            scores = next((self.model.endings[e] for e in _endings(word) if e in self.model.endings), 0)
-        at = len(self)
-        self.rows[at] = scores
+        at = self.model.words.get(word)
+        if at is None:
+            at = next((self.model.endings[e] for e in _endings(word) if e in self.model.endings), 0)
         self[word] = at
         return at
 
@@ -102,7 +103,7 @@ class WordScores(dict):
         for at in range(0, len(words), 50_000):
             if len(self) + 50_000 > self.max_words:
                 self.clear()
-            out += self.rows[list(map(self.__getitem__, words[at : at + 50_000]))].sum(axis=0)
+            out += self.model.scores[list(map(self.__getitem__, words[at : at + 50_000]))].sum(axis=0)
         return out
 
 
