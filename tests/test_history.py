@@ -134,3 +134,52 @@ def test_offering_launched_in_the_last_month_is_kept(spark):
     curves = H.resample_curves(spark.createDataFrame([(1, [0.0, 1.0])], "curve_id int, points array<double>"))
     found = H.monthly_shares(spark.createDataFrame(rows, names), curves).collect()
     assert [(r.month_index, r.share) for r in found] == [(10, 0.0)]
+
+
+LEDGER = "analog_brand_name string, analog_molecule_name string, tumor_group string, indication string, line_of_therapy_approved string, patient_segment string, change_date date, share double, weight double, curve_id int, years_to_peak int"
+
+
+def test_timing_of_ledger_rows(spark):
+    """Worked by hand: month 0 is January 2010 and the horizon June 2012, month 29."""
+    a, b = ("a", "am", *MARKET), ("b", "bm", *MARKET)
+    rows = [
+        (*a, dt.date(2010, 1, 9), 1.0, 1.0, 1, 1),
+        (*a, dt.date(2011, 3, 1), 0.6, 1.0, 1, 1),
+        (*a, dt.date(2011, 3, 20), 0.5, 0.7, 1, 1),  # the last row of a month counts
+        (*a, dt.date(2011, 8, 1), 0.5, 0.4, 1, 1),  # another weight but the same target: the move goes on
+        (*b, dt.date(2012, 6, 2), 0.2, 1.0, 7, 2),  # launched in the last month: governs none
+    ]
+    got = H.share_transitions(spark.createDataFrame(rows, LEDGER), dt.date(2010, 1, 1), dt.date(2012, 6, 1)).collect()
+    columns = ("analog_brand_name", "month_index", "target", "weight", "start_month", "peak_month", "valid_from", "valid_to")
+    assert sorted(tuple(r[c] for c in columns) for r in got) == [
+        ("a", 0, 1.0, 1.0, 0, 12, 1, 14),
+        ("a", 14, 0.5, 0.7, 14, 26, 15, 19),
+        ("a", 19, 0.5, 0.4, 14, 26, 20, 29),
+        ("b", 29, 0.2, 1.0, 29, 53, None, None),
+    ]
+
+
+def test_history_from_months_to_sales(spark):
+    """Weighted months, quarterly weights and sales of two offerings of one brand, worked by hand."""
+    one, two = ("a", "am", *MARKET), ("a", "am", "lung", *MARKET[1:])
+    months = [(*one, 11, 0.2, 0.5), (*one, 12, 0.4, 0.5), (*one, 13, 0.4, 0.5), (*two, 12, 0.6, None), (*two, 13, 0.5, 0.8)]
+    monthly = spark.createDataFrame(months, [*H.OFFERING, "month_index", "share", "weight"])
+    timeline = H.weighted_timeline(monthly, dt.date(2008, 12, 1))
+    got = sorted((r.tumor_group, r.month, round(r.weighted_share, 9)) for r in timeline.collect())
+    day = dt.date
+    assert got == [
+        ("breast", day(2009, 11, 1), 0.1), ("breast", day(2009, 12, 1), 0.2), ("breast", day(2010, 1, 1), 0.2),
+        ("lung", day(2009, 12, 1), 0.0), ("lung", day(2010, 1, 1), 0.4),
+    ]
+    sales = spark.createDataFrame([("a", "2010 Q1", 900.0), ("b", "2009 Q4", 1.0)], "product string, calendar_quarter string, sales double")
+    split = H.allocate_historical_sales(H.quarterly_weights(timeline), sales, catalog(spark, [("A", None, dt.date(2009, 1, 1))]))
+    got = {(r.tumor_group, r.calendar_quarter): (r.weight, r.sales) for r in split.collect()}
+    assert got[("breast", "2009 Q4")] == (pytest.approx(1.0), None) and got[("lung", "2009 Q4")] == (0.0, None)
+    assert got[("breast", "2010 Q1")] == pytest.approx((1 / 3, 300.0)) and got[("lung", "2010 Q1")] == pytest.approx((2 / 3, 600.0))
+
+
+def test_modelled_quarters_before_2012_have_sales(spark, small_dir):
+    from therapy_analytics.plans.chain import HistoryChain
+
+    early = HistoryChain(spark, small_dir).historical.filter("calendar_quarter < '2012' and weight > 0")
+    assert early.filter("sales > 0").count() > 0.9 * early.count() > 0

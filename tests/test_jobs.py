@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from therapy_analytics.config import Scope, TumorRule
 from therapy_analytics.plans import jobs, storage
 from therapy_analytics.plans.queries import select_cohort_query
 from therapy_analytics.streaming.intake import run_intake
@@ -163,3 +164,36 @@ def test_sales_history_adds_up_all_extracts(spark, scratch):
     rows = jobs.sales_history_build(spark, scratch, jobs.Warehouse(spark, os.path.join(scratch, "wh")))
     want = {"1999 Q1": "1.00", "2017 Q2": "2.00", "2017 Q3": "1200.00", "2024 Q1": "7.00"}
     assert _sorted(rows) == [("a", q, Decimal(v)) for q, v in want.items()]
+
+
+def test_extracts_with_different_months_give_all_of_them(spark, scratch):
+    # Amounts made up for the test. Each file covers other months.
+    folder = os.path.join(scratch, "monthly_sales.parquet")
+    os.makedirs(folder)
+    for at, month in enumerate(("03_2005", "03_2006", "04_2006")):
+        pd.DataFrame({"country": ["US"], "product": ["a"], f"sales_usd_mnf_{month}": [at + 1.0]}).to_parquet(f"{folder}/part-{at}.parquet")
+    rows = jobs.sales_table_build(spark, scratch, jobs.Warehouse(spark, os.path.join(scratch, "wh")))
+    assert _sorted(rows) == [("a", "2005 Q1", Decimal("1.00")), ("a", "2006 Q1", Decimal("2.00")), ("a", "2006 Q2", Decimal("3.00"))]
+
+
+def test_going_back_to_earlier_tumors_gives_their_tables(spark, small_dir, scratch):
+    wh = jobs.Warehouse(spark, scratch)
+    lung, breast = (Scope((TumorRule(tumor, 15, 45),)) for tumor in ("lung", "breast"))
+
+    def tumors(scope, **kwargs):
+        jobs.run_all(spark, small_dir, wh, stages=("cohort", "cohort_claims"), scope=scope, **kwargs)
+        return {r.tumor_group for r in wh.read("cohort_claims").select("tumor_group").distinct().collect()}
+
+    assert [tumors(lung), tumors(breast), tumors(lung), tumors(lung)] == [{"lung"}, {"breast"}, {"lung"}, {"lung"}]
+    assert wh.cohort().versions() == [1, 2, 3]
+    # A run that stops after it replaced a table, but before it noted so, leaves no trust in the table.
+    storage.RunLog(spark, wh.path("_runs/cohort_claims")).append("started")
+    tumors(lung)
+    assert wh.table("cohort_claims").snapshots() == [1, 2, 3, 4]
+
+
+def test_two_writers_never_take_one_number(spark, scratch):
+    assert storage.create_new(spark, f"{scratch}/_claimed/version=1")
+    assert not storage.create_new(spark, f"{scratch}/_claimed/version=1")
+    table = storage.VersionedTable(spark, scratch)
+    assert table.append(spark.range(3)) == 2 and table.versions() == [2]

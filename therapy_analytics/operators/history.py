@@ -214,7 +214,8 @@ def share_transitions(ledger: DataFrame, base: dt.date, through: dt.date = WINDO
     the previous one keeps the timing of the last real change. When several
     rows fall in one month the last wins. A row governs the months after its
     own up to the next row's month (``valid_from``..``valid_to``); the last
-    runs to the horizon ``through``.
+    runs to the horizon ``through``. A row of the horizon's own month governs
+    none, and both are NULL.
     """
     horizon = month_index(F.lit(through), base)
     m = month_index(F.col("change_date"), base)
@@ -236,11 +237,13 @@ def share_transitions(ledger: DataFrame, base: dt.date, through: dt.date = WINDO
     t = t.withColumn(
         "curve_of_move", F.last(F.when(F.col("changed"), F.col("curve_id")), ignorenulls=True).over(upto)
     )
+    upto_month = F.coalesce(F.lead("month_index").over(w), horizon)
+    governs = F.col("month_index") < upto_month
     return t.select(
         *OFFERING, "change_date", "month_index", F.col("share").alias("target"), "weight",
         F.col("curve_of_move").alias("curve_id"), "start_month", "peak_month",
-        (F.col("month_index") + 1).alias("valid_from"),
-        F.coalesce(F.lead("month_index").over(w), horizon).alias("valid_to"),
+        F.when(governs, F.col("month_index") + 1).alias("valid_from"),
+        F.when(governs, upto_month).alias("valid_to"),
     )
 
 

@@ -25,11 +25,12 @@ from therapy_analytics.sources.tables import Inputs
 class Chain:
     """All stages over one folder of input tables.
 
-    With a ``stage_dir``, the stage tables (episodes, regimens, matched
+    With a ``stage_dir``, the stage tables (code lists, episodes, regimens, matched
     regimens, regimen mart, enriched allocation) are written there when first used and
     read back. That bounds each Spark plan to one stage, cuts lineage so a
     lost executor only recomputes the current stage, and lets later stages
-    read a compact table instead of re-deriving it.
+    read a compact table instead of re-deriving it. Spark knows the size of a
+    staged code list, so it broadcasts a small one and leaves the claims in place.
     """
 
     def __init__(
@@ -71,15 +72,18 @@ class Chain:
     # cohort ---------------------------------------------------------------
     @cached_property
     def drug_codes(self) -> DataFrame:
-        return C.drug_code_set(self.inputs.ndc_dictionary, self.inputs.product_codes, self.catalog, self.scope)
+        codes = C.drug_code_set(self.inputs.ndc_dictionary, self.inputs.product_codes, self.catalog, self.scope)
+        return self._stage("drug_codes", codes)
 
     @cached_property
     def diagnosis_codes(self) -> DataFrame:
-        return C.diagnosis_code_set(self.inputs.icd_tumor_codes, self.inputs.icd_dictionary, self.scope)
+        codes = C.diagnosis_code_set(self.inputs.icd_tumor_codes, self.inputs.icd_dictionary, self.scope)
+        return self._stage("diagnosis_codes", codes)
 
     @cached_property
     def procedure_codes(self) -> DataFrame:
-        return C.procedure_code_set(self.inputs.hcpcs_dictionary, self.inputs.product_codes, self.catalog, self.scope)
+        codes = C.procedure_code_set(self.inputs.hcpcs_dictionary, self.inputs.product_codes, self.catalog, self.scope)
+        return self._stage("procedure_codes", codes)
 
     @cached_property
     def cohort(self) -> DataFrame:
@@ -99,6 +103,12 @@ class Chain:
         return C.extract_claims(self.rx, self.mx, self.current_cohort, self.batch)
 
     # regimens -------------------------------------------------------------
+    @cached_property
+    def index_codes(self) -> DataFrame:
+        """Tumors that each diagnosis code can index."""
+        codes = R.diagnosis_candidates(self.inputs.icd_tumor_codes, self.inputs.icd_dictionary)
+        return self._stage("index_codes", codes)
+
     @cached_property
     def annotated(self) -> DataFrame:
         return R.annotate_diagnoses(self.claims, self.inputs.icd_tumor_codes, self.inputs.icd_dictionary)
@@ -126,21 +136,16 @@ class Chain:
     @cached_property
     def index_patients(self) -> DataFrame:
         return R.index_patients(
-            self.live, self.drug_codes, self.diagnosis_codes, self.procedure_codes,
-            self.inputs.icd_tumor_codes, self.inputs.icd_dictionary, self.scope, self.compat,
+            self.live, self.drug_codes, self.diagnosis_codes, self.procedure_codes, self.index_codes, self.scope, self.compat
         )
 
     @cached_property
     def restricted(self) -> DataFrame:
         """Claims of each patient's index tumor."""
         if "claims" in self.__dict__:
-            return R.restrict_to_indication(
-                self.claims, self.inputs.icd_tumor_codes, self.inputs.icd_dictionary, self.compat
-            )
+            return R.restrict_to_indication(self.claims, self.index_codes, self.compat)
         if "current_cohort" in self.__dict__:
-            return R.restrict_to_indication(
-                self.patient_claims, self.inputs.icd_tumor_codes, self.inputs.icd_dictionary, self.compat
-            )
+            return R.restrict_to_indication(self.patient_claims, self.index_codes, self.compat)
         return R.indexed_cohort_claims(self.live, self.index_patients)
 
     @cached_property
@@ -149,7 +154,7 @@ class Chain:
         patient join, so only drug rows, in few columns, meet the per-patient
         table."""
         if not self._fused:
-            index = R.patient_index(self.claims, self.inputs.icd_tumor_codes, self.inputs.icd_dictionary, self.compat)
+            index = R.patient_index(self.claims, self.index_codes, self.compat)
             named = R.map_products(self.claims, self.inputs.product_codes)
             return named.join(index.select("hvid", F.col("index_tumor").alias("tumor_group")), ["tumor_group", "hvid"])
         named = R.map_products(self.live, self.inputs.product_codes)
@@ -167,7 +172,7 @@ class Chain:
 
     @cached_property
     def episodes(self) -> DataFrame:
-        return self._stage("episodes", R.build_episodes(self.intervals, self.compat))
+        return self._stage("episodes", R.build_episodes(self.intervals))
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -321,7 +326,9 @@ class HistoryChain:
 
     @cached_property
     def sales(self) -> DataFrame:
-        return sales.consolidate_sales(sales.unpivot_month_sales(self.inputs.monthly_sales))
+        """Sales since 1998, so that the whole modelled window has them."""
+        i = self.inputs
+        return self._stage("sales_history", sales.sales_history(i.monthly_sales_early, i.quarterly_sales, i.long_sales))
 
     @cached_property
     def historical(self) -> DataFrame:

@@ -6,6 +6,7 @@ Stage tables live under a root folder on shared storage:
 ``cohort_claims/``      live claims of the newest cohort version
 ``regimen_mart/``       therapy days by tumor, regimen, start, line and labels
 ``sales/``              national sales by product and quarter
+``sales_history/``      the same since 1998, for the launch model
 ``historical_sales/``   modelled sales by offering and quarter
 ``allocation/``         observed allocation with shares
 ``report_allocation/``  stacked, enriched allocation behind the reports
@@ -89,7 +90,7 @@ def cohort_selection_run(
 ) -> DataFrame:
     """Select the cohort of all tumors from the newest deliveries and append
     it as the next version; returns the appended rows."""
-    chain = Chain(spark, data_dir, scope)
+    chain = Chain(spark, data_dir, scope, stage_dir=storage.new_run_dir(spark, "cohort_stages"))
     if batch is not None:
         chain.batch = batch
     table = wh.cohort()
@@ -150,10 +151,7 @@ def sales_history_build(spark: SparkSession, data_dir: str, wh: Warehouse) -> Da
     """Add up the early monthly, the quarterly and the long extract, check
     uniqueness and replace the sales history table."""
     inputs = Inputs(spark, data_dir)
-    months = S.unpivot_month_sales(inputs.monthly_sales_early)
-    quarters = S.unpivot_quarter_sales(inputs.quarterly_sales, product_col="Product", country_col="Country")
-    cleaned = S.clean_long_sales(inputs.long_sales, quarter_col="Calendar_Quarter", money_col="USD_MNF")
-    history = S.consolidate_quarterly(S.consolidate_sales(months), quarters, cleaned)
+    history = S.sales_history(inputs.monthly_sales_early, inputs.quarterly_sales, inputs.long_sales)
     Q.require_unique(history, ["product", "calendar_quarter"], "sales history")
     return wh.replace("sales_history", history)
 
@@ -177,11 +175,11 @@ def reference_lists_build(spark: SparkSession, products_csv: str, diagnoses_csv:
 
 
 def historical_sales_split(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFrame:
-    """Replace the modelled historical sales table; markets with conflicting
-    incidence are written beside it for review."""
+    """Replace the modelled historical sales table, built on the sales history;
+    markets with conflicting incidence are written beside it for review."""
     h = HistoryChain(spark, data_dir, stage_dir=storage.new_run_dir(spark, "history_stages"))
-    if wh.has("sales"):
-        h.sales = wh.read("sales")
+    if wh.has("sales_history"):
+        h.sales = wh.read("sales_history")
     wh.replace("incidence_conflicts", h.conflicts)
     return wh.replace("historical_sales", h.historical)
 
@@ -252,30 +250,28 @@ def write_reports(report: DataFrame, folder: str) -> None:
 
 
 CLAIM_STAGES = ("cohort", "cohort_claims", "regimen_mart")
-ALL_STAGES = CLAIM_STAGES + ("sales", "historical_sales", "allocation", "reports")
+ALL_STAGES = CLAIM_STAGES + ("sales", "sales_history", "historical_sales", "allocation", "reports")
 
 
 _CODE_LISTS = ("ndc_dictionary", "icd_dictionary", "hcpcs_dictionary", "product_codes", "icd_tumor_codes", "analog_catalog")
+_HISTORY = ("monthly_sales_early", "quarterly_sales", "long_sales")
 #: Tables besides the claims whose change makes a stage, and those after it, run again.
 STAGE_INPUTS = {
     "cohort": _CODE_LISTS,
     "cohort_claims": _CODE_LISTS,
     "regimen_mart": _CODE_LISTS,
     "sales": ("monthly_sales",),
-    "historical_sales": ("monthly_sales", "analog_catalog", "incidence", "uptake_curves"),
+    "sales_history": _HISTORY,
+    "historical_sales": (*_HISTORY, "analog_catalog", "incidence", "uptake_curves"),
     "allocation": (*_CODE_LISTS, "monthly_sales", "biomarker_splits"),
-    "reports": (*_CODE_LISTS, "monthly_sales", "biomarker_splits", "incidence", "uptake_curves"),
+    "reports": (*_CODE_LISTS, "monthly_sales", *_HISTORY, "biomarker_splits", "incidence", "uptake_curves"),
 }
 
 
-def _marker(wh: Warehouse, data_dir: str, run_id: str, stage: str, scope: Scope) -> str:
-    state = [scope, *(storage.fingerprint(wh.spark, table_path(data_dir, name)) for name in STAGE_INPUTS[stage])]
-    return wh.path(f"_runs/{run_id}/{stage}-{hashlib.sha256(repr(state).encode()).hexdigest()[:16]}")
-
-
-def _mark_done(spark: SparkSession, path: str) -> None:
-    fs, p = storage.filesystem(spark, path)
-    fs.create(p, True).close()
+def _run_state(wh: Warehouse, data_dir: str, run_id: str, stage: str, scope: Scope) -> str:
+    """Digest of all that a stage's table depends on."""
+    state = [run_id, scope, *(storage.fingerprint(wh.spark, table_path(data_dir, name)) for name in STAGE_INPUTS[stage])]
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
 
 def run_all(
@@ -287,14 +283,15 @@ def run_all(
     batch: str | None = None,
     scope: Scope = DEFAULT_SCOPE,
 ) -> str:
-    """Run ``stages`` in order for the newest delivery, skipping stages this
-    delivery's run already finished. Returns the run id.
+    """Run ``stages`` in order for the newest delivery, skipping stages whose
+    current table already comes from this run. Returns the run id.
 
     A run is identified by its delivery, so rerunning after a stop resumes
     at the first unfinished stage (the cohort gains exactly one version),
     while a new delivery starts over. New sales, code lists or a new catalog
     run the stages that use them again, and so does another ``scope``, the
-    tumors with their thresholds. ``stop_after`` ends the run early, as
+    tumors with their thresholds; going back to earlier ones does too, since
+    their tables were replaced. ``stop_after`` ends the run early, as
     a stop would.
     """
     b = batch or newest_batch(Inputs(spark, data_dir).rx_claims)
@@ -304,15 +301,17 @@ def run_all(
         "cohort_claims": lambda: cohort_claims_extraction(spark, data_dir, wh, batch=b),
         "regimen_mart": lambda: regimen_mart_build(spark, data_dir, wh, scope),
         "sales": lambda: sales_table_build(spark, data_dir, wh),
+        "sales_history": lambda: sales_history_build(spark, data_dir, wh),
         "historical_sales": lambda: historical_sales_split(spark, data_dir, wh),
         "allocation": lambda: observed_sales_allocation(spark, data_dir, wh),
         "reports": lambda: sales_allocation_reports(spark, data_dir, wh),
     }
     for stage in stages:
-        marker = _marker(wh, data_dir, run_id, stage, scope)
-        if not storage.path_exists(spark, marker):
+        log, state = storage.RunLog(spark, wh.path(f"_runs/{stage}")), _run_state(wh, data_dir, run_id, stage, scope)
+        if log.last() != state:
+            log.append("started")  # a stop from here on leaves a table of unknown origin
             jobs[stage]()
-            _mark_done(spark, marker)
+            log.append(state)
         if stage == stop_after:
             break
     return run_id

@@ -103,7 +103,7 @@ def procedure_code_set_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_cohort_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Chain(spark, data_dir).cohort
+    return _chain(spark, data_dir, "select_cohort").cohort
 
 
 def version_cohort_query(spark: SparkSession, data_dir: str) -> DataFrame:

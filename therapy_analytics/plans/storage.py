@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_DIR = re.compile(r"^version=(\d+)$")
@@ -72,15 +73,34 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it exists. Only one of several writers succeeds."""
+    fs, p = filesystem(spark, path)
+    fs.mkdirs(p.getParent())
+    if fs.exists(p):
+        return False
+    try:
+        fs.create(p, False).close()
+    except Py4JJavaError as e:
+        if not fs.exists(p):
+            raise e
+        return False
+    return True
+
+
 def rename_next(spark: SparkSession, src: str, prefix: str, number: int) -> int:
     """Move a finished folder to the first free ``<prefix><number>`` from
-    ``number`` on, and return that number."""
+    ``number`` on, and return that number.
+
+    A writer first claims the number with a file of its own, so two writers
+    never move to the same place."""
+    folder, _, name = prefix.rpartition("/")
     while True:
-        try:
-            rename(spark, src, f"{prefix}{number}")
+        target = f"{prefix}{number}"
+        if not path_exists(spark, target) and create_new(spark, f"{folder}/_claimed/{name}{number}"):
+            rename(spark, src, target)
             return number
-        except FileExistsError:
-            number += 1
+        number += 1
 
 
 def write_stage(df: DataFrame, path: str) -> DataFrame:
@@ -96,6 +116,26 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+class RunLog:
+    """Numbered notes in a folder, of which the last one counts."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _notes(self) -> list[tuple[int, str]]:
+        names = (name.partition("-") for name in list_children(self.spark, self.path))
+        return sorted((int(number), note) for number, _, note in names if number.isdigit())
+
+    def last(self) -> str | None:
+        notes = self._notes()
+        return notes[-1][1] if notes else None
+
+    def append(self, note: str) -> None:
+        notes = self._notes()
+        create_new(self.spark, f"{self.path}/{notes[-1][0] + 1 if notes else 1}-{note}")
+
+
 class VersionedTable:
     """Parquet table partitioned by an integer ``version``; runs append."""
 

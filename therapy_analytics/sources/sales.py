@@ -72,6 +72,16 @@ def consolidate_quarterly(*quarterly: DataFrame) -> DataFrame:
     )
 
 
+def sales_history(early: DataFrame, quarterly: DataFrame, long: DataFrame) -> DataFrame:
+    """US sales per product and quarter since 1998: the early monthly, the
+    quarterly and the long extract added up."""
+    return consolidate_quarterly(
+        consolidate_sales(unpivot_month_sales(early)),
+        unpivot_quarter_sales(quarterly, product_col="Product", country_col="Country"),
+        clean_long_sales(long, quarter_col="Calendar_Quarter", money_col="USD_MNF"),
+    )
+
+
 def convert_quarter(wide: DataFrame) -> DataFrame:
     """Every month named by a ``sales_usd_mnf_MM_YYYY`` header of a wide
     extract, with its quarter in both styles."""

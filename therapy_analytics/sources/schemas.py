@@ -67,6 +67,11 @@ BIOMARKER_SPLITS = _s(
     ("patient_segment", S), ("split", F64), ("patient_segment_epi_prevalence", F64),
 )
 
+LONG_SALES = _s(("Country", S), ("Product", S), ("Calendar_Quarter", S), ("USD_MNF", S), ("Units", F64))
+
+#: Text columns of the wide sales extracts; all others hold the amounts of a month or quarter.
+EXTRACT_TEXT = ("country", "product")
+
 TUMOR_SCOPE = _s(("tumor_group", S), ("min_regimen_days", I), ("new_line_days", I))
 
 
@@ -83,4 +88,10 @@ SCHEMAS: dict[str, StructType] = {
     "uptake_curves": UPTAKE_CURVES,
     "biomarker_splits": BIOMARKER_SPLITS,
     "tumor_scope": TUMOR_SCOPE,
+    "long_sales": LONG_SALES,
 }
+
+
+def wide_extract(columns: list[str]) -> StructType:
+    """Schema of a wide sales extract with these columns."""
+    return _s(*((name, S if name.lower() in EXTRACT_TEXT else F64) for name in columns))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from therapy_analytics.sources.schemas import SCHEMAS
+from therapy_analytics.sources.schemas import SCHEMAS, wide_extract
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -16,13 +16,14 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` with its declared schema.
 
-    The sales extracts have a column for each month or quarter they cover and
-    no declared schema: they are read with all columns their files have.
+    The wide sales extracts have a column for each month or quarter they cover,
+    and each file may cover others. Their schema has the columns of all files.
     """
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    schema = SCHEMAS.get(name)
+    if schema is None:
+        schema = wide_extract(spark.read.option("mergeSchema", True).parquet(path).columns)
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass
