@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from therapy_analytics.operators import allocation, analytics, cohort, history, quality, regimens
+from therapy_analytics.operators import allocation, analytics, cohort, history, journeys, names, quality, regimens
 from therapy_analytics.plans import queries as q
 from therapy_analytics.sources import claims, reference, sales
 from therapy_analytics.streaming import intake
@@ -70,6 +70,10 @@ CASES = [
     (q.launch_events_query, history.LAUNCH_EVENTS_SQL),
     (q.incidence_weights_query, history.INCIDENCE_WEIGHTS_SQL),
     (q.share_ledger_query, history.SHARE_LEDGER_SQL),
+    (q.treatment_paths_query, journeys.TREATMENT_PATHS_SQL),
+    (q.drug_adherence_query, journeys.DRUG_ADHERENCE_SQL),
+    (q.catalog_gaps_query, journeys.CATALOG_GAPS_SQL),
+    (q.drug_name_links_query, names.DRUG_NAME_LINKS_SQL),
     (q.claims_stream_intake_query, intake.STREAM_INTAKE_SQL),
 ]
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(os.path.join(DATA_ROOT, f))]

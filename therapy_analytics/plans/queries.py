@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from therapy_analytics.operators import allocation as A
 from therapy_analytics.operators import analytics as X
 from therapy_analytics.operators import history as H
+from therapy_analytics.operators import journeys as J
+from therapy_analytics.operators import monitoring as M
 from therapy_analytics.operators import quality as Q
 from therapy_analytics.operators import regimens as R
 from therapy_analytics.operators.cohort import EXTRACT_COLUMNS, current_cohort
 from therapy_analytics.config import Scope
+from therapy_analytics.operators.names import NAME_COLUMNS, drug_name_links
 from therapy_analytics.plans import jobs, storage
 from therapy_analytics.plans.chain import Chain, HistoryChain
+from therapy_analytics.plans.refresh import regimen_mart_refresh
 from therapy_analytics.sources import reference
 from therapy_analytics.sources import sales as S
 from therapy_analytics.sources.claims import CLAIM_COLUMNS, claim_changes, latest_batch
@@ -452,3 +456,45 @@ def pivot_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean allocated sales by the nine report dimensions, one column per quarter."""
     report = _report(spark, data_dir, "pivot_sales")
     return A.pivot_sales(report, A.report_quarters(report))
+
+
+# ------------------------------------------------------------------ follow-up
+
+def regimen_mart_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart rows that changed from the delivery before to the newest one."""
+    return regimen_mart_refresh(spark, data_dir, _warehouse(spark, "regimen_mart_refresh"))
+
+
+def treatment_paths_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered sequences of regimens that many patients go through."""
+    c = _chain(spark, data_dir, "treatment_paths")
+    return J.treatment_paths(c.lines, f"{c.stage_dir}/treatment_paths")
+
+
+def drug_adherence_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of their first year on each pharmacy drug patients are supplied for."""
+    c = _chain(spark, data_dir, "drug_adherence")
+    return J.drug_adherence(storage.write_stage(c.products, f"{c.stage_dir}/products"), c.supply)
+
+
+def catalog_gaps_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regimens that patients take but the catalog lacks, with the nearest one."""
+    c = _chain(spark, data_dir, "catalog_gaps")
+    return J.catalog_gaps(c.matched, c.catalog_regimens)
+
+
+def launch_benchmarks_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's sales and market share by quarters since its launch."""
+    both = combine_allocations_query(spark, data_dir)
+    return M.launch_benchmarks(A.split_multi(both, Inputs(spark, data_dir).biomarker_splits))
+
+
+def share_breaks_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarters in which a brand's share of a market moved to a new level."""
+    return M.share_breaks(_chain(spark, data_dir, "share_breaks").shares)
+
+
+def drug_name_links_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names that match no catalog name, with the nearest one."""
+    i = Inputs(spark, data_dir)
+    return drug_name_links({name: getattr(i, name) for name in NAME_COLUMNS}, i.analog_catalog)
