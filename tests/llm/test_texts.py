@@ -21,6 +21,7 @@ from therapy_analytics.llm.licences import RULES, SENTENCES, recognised_licences
 from therapy_analytics.llm.packing import Packer, packed
 from therapy_analytics.llm.private_data import replace_private_data, surrogates
 from therapy_analytics.llm.quality_rules import COUNTS, anomaly, apply_quality_rules, features, grow_forest, rule_counts
+from therapy_analytics.llm.sampling import sampled
 from therapy_analytics.llm.site_quality import site_quality
 from therapy_analytics.llm.tokens import WordTokens
 from therapy_analytics.llm.url_lists import listed_captures
@@ -293,3 +294,11 @@ def test_token_memory_is_bounded(tokenizer_json):
     assert len(small.hashes) < len(large.hashes) / 5
     long = " ".join(texts * 12)
     assert len(long) > w.BATCH_BYTES and large.of_texts(pa.array([long])) == [b"".join(expected[:60] * 12)]
+
+
+def test_samples_keep_their_size(spark):
+    """Five times the rows give a sample of the same size, spread over all of them."""
+    for n in (20_000, 100_000):
+        found = sampled(spark.range(n).selectExpr("id", "id % 1000 AS v"), "id", ["id", "v"], 5_000)
+        assert 4_500 < len(found) <= 5_000 and abs(found[:, 0].mean() / n - 0.5) < 0.03
+    assert len(sampled(spark.range(90).selectExpr("id"), "id", ["id"], 100)) == 90

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from therapy_analytics.llm.sampling import sampled
 from therapy_analytics.llm.staging import staged
 from therapy_analytics.llm.words import find_words, mixed, small_batches, text_bytes, window_hashes, word_hashes
 
@@ -143,8 +144,7 @@ def _judge(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.Rec
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, max_loss: float = 0.01, max_rows: int = 25_600) -> DataFrame:
     """Counts and verdict for each row of docs (doc_id, text).
 
-    The forest grows on max_rows rows, taken in the order of a hash of their
-    counts. A text is dropped from the score on that costs at most the share
+    The forest grows on up to max_rows rows, chosen by a hash. A text is dropped from the score on that costs at most the share
     max_loss of the texts that labels (doc_id, quality) call good (1); without
     such texts only the fixed limits apply. Returns doc_id, the counts,
     base_failed (under 20 words, or over 30% of words repeated), kept and anomaly.
@@ -155,7 +155,7 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, max_loss: float = 0.
     counts = staged(rule_counts(docs), "counts")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     usual = counts.where(~failed)
-    sample = usual.orderBy(F.xxhash64("doc_id", *COUNTS)).select(*COUNTS).limit(max_rows).toPandas().to_numpy()
+    sample = sampled(usual, "doc_id", COUNTS, max_rows)
     if len(sample) < 2:
         return counts.select("*", failed.alias("base_failed"), (~failed).alias("kept"), F.lit(None).cast("double").alias("anomaly"))
     judged = counts.mapInArrow(partial(_judge, forest=grow_forest(features(sample))), "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", anomaly double")
