@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from therapy_analytics.llm.quality_rules import COUNTS, features, rule_counts
+from therapy_analytics.llm.sampling import sampled
 from therapy_analytics.llm.staging import staged
 
 _STEPS = 30
@@ -72,7 +73,7 @@ def site_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column,
 
     host and path are expressions over docs; null is a site of its own. The text
     model is fitted on at most max_rows rows of labels (doc_id, quality 0 or 1),
-    in the order of a hash of their id. Returns doc_id, text_score, host_score,
+    chosen by a hash. A document's priors leave out its own part. Returns doc_id, text_score, host_score,
     path_score, quality_score and kept.
 
     Without labels of both kinds every text scores 0.5 and is kept. Null and
@@ -82,7 +83,7 @@ def site_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column,
     site = [F.coalesce(c.cast("string"), F.lit("")).alias(name) for name, c in (("host", host), ("path", path))]
     counts = staged(rule_counts(docs.select("doc_id", *site, "text"), "host", "path"), "counts")
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sample = counts.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), *COUNTS).select(*COUNTS, "quality").limit(max_rows).toPandas().to_numpy()
+    sample = sampled(staged(counts.join(known, "doc_id"), "labelled"), "doc_id", [*COUNTS, "quality"], max_rows)
     model = None
     if len(sample) and len(np.unique(sample[:, -1])) == 2:
         points = _expanded(features(sample[:, :-1]))
@@ -96,11 +97,13 @@ def site_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column,
     hosts = paths.groupBy("host").agg(*[F.sum(c).alias(c) for c in ("good", "n", "spread")])
     base = hosts.agg(F.sum("good") / F.sum("n")).first()[0]
     base = 0.5 if base is None else base
-    k = _strength(hosts, F.lit(base))
-    hosts = hosts.select("host", ((F.col("good") + k * base) / (F.col("n") + k)).alias("host_score"))
+    by_host = _strength(hosts, F.lit(base))
+    hosts = hosts.select("host", F.col("good").alias("host_good"), F.col("n").alias("host_n"))
     paths = paths.join(hosts, "host")
-    k = _strength(paths, F.col("host_score"))
-    paths = paths.select("host", "path", "host_score", ((F.col("good") + k * F.col("host_score")) / (F.col("n") + k)).alias("path_score"))
+    by_path = _strength(paths, (F.col("host_good") + by_host * base) / (F.col("host_n") + by_host))
+    out = scored.join(paths.drop("spread"), ["host", "path"])
+    out = out.withColumn("host_score", (F.col("host_good") - p + by_host * base) / (F.col("host_n") - 1 + by_host))
+    out = out.withColumn("path_score", (F.col("good") - p + by_path * F.col("host_score")) / (F.col("n") - 1 + by_path))
     odds = _logit(p) + _logit(F.col("path_score")) - _logit(F.lit(base))
-    out = scored.join(paths, ["host", "path"]).withColumn("quality_score", 1 / (1 + F.exp(-odds)))
+    out = out.withColumn("quality_score", 1 / (1 + F.exp(-odds)))
     return out.select("doc_id", "text_score", "host_score", "path_score", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))
