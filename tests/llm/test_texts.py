@@ -20,7 +20,7 @@ from therapy_analytics.llm.languages import identify_languages, learn_languages
 from therapy_analytics.llm.licences import RULES, SENTENCES, recognised_licences
 from therapy_analytics.llm.packing import Packer, packed
 from therapy_analytics.llm.private_data import replace_private_data, surrogates
-from therapy_analytics.llm.quality_rules import COUNTS, anomaly, apply_quality_rules, features, grow_forest, rule_counts
+from therapy_analytics.llm.quality_rules import COUNTS, anomaly, apply_quality_rules, grow_forest, rule_counts
 from therapy_analytics.llm.sampling import sampled
 from therapy_analytics.llm.site_quality import site_quality
 from therapy_analytics.llm.tokens import WordTokens
@@ -302,3 +302,18 @@ def test_samples_keep_their_size(spark):
         found = sampled(spark.range(n).selectExpr("id", "id % 1000 AS v"), "id", ["id", "v"], 5_000)
         assert 4_500 < len(found) <= 5_000 and abs(found[:, 0].mean() / n - 0.5) < 0.03
     assert len(sampled(spark.range(90).selectExpr("id"), "id", ["id"], 100)) == 90
+
+
+def test_licences_named_in_code_and_descriptions(spark):
+    """Texts made up for the test around the usual sentences."""
+    texts = {
+        "#!/bin/sh\n# SPDX-License-Identifier: MIT\n\necho done": ["MIT"],
+        "/* SPDX-License-Identifier: GPL-2.0-only */\nint main;": ["GPL-2.0-only"],
+        "## License\n\nThis project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.": ["MIT"],
+        "Boost Software License - Version 1.0 - August 17th, 2003\n\nMore text.": ["BSL-1.0"],
+        "Intro. This is free and unencumbered software released into the public domain. Enjoy.": ["Unlicense"],
+        "We know the SPDX-License-Identifier: it names a licence.": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in recognised_licences(docs).collect()}
+    assert [found.get(i) for i in range(len(texts))] == list(texts.values())

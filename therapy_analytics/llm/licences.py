@@ -39,6 +39,9 @@ SENTENCES = {
     "cc-by": "Licensed under CC BY 4.0.",
     "cc-by-sa": "Licensed under CC BY-SA 4.0.",
     "cc-by-nc": "Licensed under CC BY-NC 4.0.",
+    "cc-by-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "boost-title": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
     "cc0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
 }
 #: GNU licences that a notice grants: identifier, name and version.
@@ -80,9 +83,12 @@ RULES = [
     ("Apache-2.0", ["apache-notice"]),
     ("GPL-3.0-only", ["gpl3-notice"]),
     ("CC-BY-4.0", ["cc-by"]),
+    ("CC-BY-4.0", ["cc-by-work"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
     ("CC0-1.0", ["cc0"]),
+    ("BSL-1.0", ["boost-title"]),
+    ("Unlicense", ["unlicense"]),
     ("ISC", ["isc-grant"]),
     ("ISC", ["isc-grant-and"]),
     ("MPL-2.0", ["mpl2-notice"]),
@@ -95,8 +101,18 @@ RULES = [
     ("AGPL-3.0-only", ["agpl3-title"]),
     *_NOTICES,
 ]
+# The line in a source file that names its licence, for every licence above.
+for _id in dict.fromkeys(name for name, _ in RULES):
+    SENTENCES[f"spdx-{_id.lower()}"] = f"SPDX-License-Identifier: {_id}"
+    RULES.append((_id, [f"spdx-{_id.lower()}"]))
+# How a project's own description points to its licence file.
+for _id, _name in [("MIT", "MIT License"), ("Apache-2.0", "Apache License 2.0"), ("BSD-3-Clause", "BSD 3-Clause License")]:
+    for _file in ("LICENSE", "[LICENSE](LICENSE)", "[LICENSE.md](LICENSE.md)"):
+        _key = f"readme-{_id.lower()}-{_file.count('md')}{_file.count('(')}"
+        SENTENCES[_key] = f"This project is licensed under the {_name} - see the {_file} file for details"
+        RULES.append((_id, [_key]))
 #: Every known sentence has one of these words; a text without them is not split.
-_SIGNS = r"(?i)licen[sc]e|copyright|redistribut|warranty|permission"
+_SIGNS = r"(?i)licen[sc]e|copyright|redistribut|warranty|permission|unencumbered"
 #: Ends a heading or paragraph without a full stop: a blank line, or a line that names the copyright's owner.
 _BREAKS = r"(?im)\n[^\p{L}\p{N}\n]*\n|^[^\p{L}\p{N}\n]*copyright\b[^\n]*(?:\(c\)|©|[0-9]{4})[^\n]*$"
 
@@ -121,7 +137,7 @@ def recognised_licences(docs: DataFrame) -> DataFrame:
     """
     known = F.create_map(*[c for name, text in SENTENCES.items() for c in (_plain(F.lit(text)), F.lit(name))])
     text = F.col("text").cast("string")
-    rows = docs.where(text.rlike(_SIGNS)).select("doc_id", F.split(text, r"(?<=[.:;!?])\s+").alias("sentences"))
+    rows = docs.where(text.rlike(_SIGNS)).select("doc_id", F.split(text, r"(?<=[.:;!?])(?<!Identifier:)\s+").alias("sentences"))
 
     def identified(sentence: Column) -> Column:
         whole = F.element_at(known, _plain(sentence))
