@@ -2,6 +2,8 @@ import random
 import uuid
 from collections import Counter
 
+import numpy as np
+
 from therapy_analytics.llm import near_duplicates as nd
 from therapy_analytics.llm.components import connected_components
 
@@ -126,6 +128,30 @@ def test_pairs_that_fall_apart_in_a_crowded_region_are_linked(spark, monkeypatch
     assert components(spark, texts) == want
 
 
+def test_crowded_regions_are_searched_by_longer_prefixes():
+    rng = np.random.default_rng(4)
+    signs = rng.integers(0, 3, (300, 12), dtype=np.uint8)
+    signs[:40] = 1
+    signs = signs[np.lexsort(signs.T[::-1])]
+    groups = list(nd.prefix_groups(signs, 20))
+    assert sorted(i for group in groups for i in group) == list(range(300))
+    for group in groups:
+        own = signs[group]
+        shared = next((k for k in range(12) if len(set(own[:, k])) > 1), 12)
+        assert len(group) <= 20 or shared == 12
+        if len(group) > 1 and shared < 12:  # no shorter prefix would have done
+            depth = next(d for d in range(13) if (signs[:, :d] == own[0, :d]).all(axis=1).sum() <= 20)
+            assert len(group) == (signs[:, :depth] == own[0, :depth]).all(axis=1).sum()
+    shuffled = list(nd.prefix_groups(signs[rng.permutation(300)], 20))
+    assert max(map(len, shuffled)) < max(map(len, groups))
+
+
+def test_near_copies_without_a_long_common_prefix_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(nd, "NEIGHBOURS", 3)
+    texts = nearly_linked_pairs(40, 20) | {100 + i: t for i, t in edited_copies(3, 3, 12).items()}
+    assert components(spark, texts) == brute_force(texts)
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = {(r.doc_id, r.n_shingles): (r.component_id, r.kept) for r in nd.near_duplicates(odd_docs).collect()}
     assert rows[1, 116] == (1, True) and rows[2, 117] == (1, False)

@@ -3,13 +3,16 @@
 Each text becomes the set of its distinct five-word windows, in lower case.
 Texts with equal sets are merged first. The others get a MinHash signature,
 which is read in several orders, one per tree of the forest. Texts that agree
-on the first values of an order share a region of that tree; a region with many
-texts is divided further, by more values of its order or by a hash of the id.
-Within a region the sorted signatures tell which texts may be near copies.
-Those are then compared on their full sets, so every link is exact. Where a
+on the first values of an order share a region of that tree, where they stand
+sorted by their signatures. A text's candidates are its neighbours with the
+longest common prefix: in a sparse region all texts, in a crowded one only those
+that agree on more values, as many as it takes to leave few enough. Of what a
+crowded region has linked, one text each is compared with the others.
+
+Candidates are then compared on their full sets, so every link is exact. Where a
 cluster is too large for one task, its regions are compared in parts. All links
-that these parts or those of a crowded region miss follow from a join on each
-text's rarest windows.
+that these parts or crowded regions miss follow from a join on each text's
+rarest windows.
 """
 
 from __future__ import annotations
@@ -30,7 +33,9 @@ HASHES = 128
 TREES = 16
 #: Signature values that texts of one region share at least.
 DEPTH = 4
-#: Texts beyond which a region or cluster is divided.
+#: Texts that are compared with each other for sharing a prefix; more have to share a longer one.
+NEIGHBOURS = 128
+#: Texts beyond which a region or cluster is divided between tasks.
 REGION_ROWS = 4096
 #: Shingles beyond which a cluster is divided, so that a comparison's memory is bounded.
 HELD_SHINGLES = 8_000_000
@@ -109,33 +114,64 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str, most: int | None = None
         yield pa.Table.from_batches(held)
 
 
-def _linked(ids: np.ndarray, near) -> Iterator[tuple[int, int]]:
-    """Links that join the members of each component; near(i, rest) flags the rest that i is linked with."""
-    rest = np.arange(len(ids))
+def _linked(members: np.ndarray, near) -> Iterator[tuple[int, int]]:
+    """Links that join each component of members; near(i, rest) flags the rest that i is linked with."""
+    rest = members
     while len(rest) > 1:
         frontier, rest = [rest[0]], rest[1:]
         while frontier and len(rest):
             i = frontier.pop()
             hit = near(i, rest)
             for j in rest[hit]:
-                yield ids[j], ids[i]
+                yield j, i
             frontier.extend(rest[hit])
             rest = rest[~hit]
 
 
+def prefix_groups(signs: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """Divide sorted signatures into groups by common prefix, each as short as leaves at most so many rows.
+
+    Equal signatures stay together, whatever their number.
+    """
+    differ = signs[1:] != signs[:-1]
+    shared = np.where(differ.any(axis=1), differ.argmax(axis=1), signs.shape[1])
+    parts = [(0, len(signs))]
+    while parts:
+        a, b = parts.pop()
+        inner = shared[a : b - 1]
+        if b - a <= most or inner.min() == signs.shape[1]:
+            yield np.arange(a, b)
+            continue
+        cuts = [a, *(a + 1 + np.flatnonzero(inner == inner.min())), b]
+        parts.extend(zip(cuts[:-1], cuts[1:], strict=True))
+
+
 def _edge_batch(edges: list[tuple[int, int]]) -> pa.RecordBatch:
     pairs = np.array(edges, np.int64).reshape(-1, 2)
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
-def _similar_sketches(least: float):
+def _candidates(signs: np.ndarray, least: float, most: int) -> Iterator[tuple[int, int]]:
+    """Pairs of similar rows among sorted signatures, sought among neighbours by common prefix."""
+    near = lambda i, rest: np.count_nonzero(signs[rest] == signs[i], axis=1) >= least * signs.shape[1]
+    first = np.ones(len(signs), bool)
+    groups = list(prefix_groups(signs, most))
+    for group in groups:
+        for j, i in _linked(group, near):
+            first[j] = False
+            yield j, i
+    if len(groups) > 1:
+        yield from _linked(np.flatnonzero(first), near)
+
+
+def _similar_sketches(least: float, most: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _groups(batches, "region", 2 * REGION_ROWS):
             if len(rows) < 2:
                 continue
-            signs = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, HASHES)
-            near = lambda i, rest, signs=signs: np.count_nonzero(signs[rest] == signs[i], axis=1) >= least * HASHES
-            yield _edge_batch(list(_linked(rows["doc_id"].to_numpy(), near)))
+            signs = np.frombuffer(b"".join(rows["order"].to_pylist()), np.uint8).reshape(-1, HASHES)
+            ids = rows["doc_id"].to_numpy()
+            yield _edge_batch([(ids[j], ids[i]) for j, i in _candidates(signs, least, most)])
 
     return find
 
@@ -165,7 +201,8 @@ def _similar_sets(percent: int):
                     out[fits] = 100 * common >= percent * (sizes[some] + sizes[i] - common)
                 return out
 
-            yield _edge_batch(list(_linked(rows["doc_id"].to_numpy(), near)))
+            ids = rows["doc_id"].to_numpy()
+            yield _edge_batch([(ids[j], ids[i]) for j, i in _linked(np.arange(len(ids)), near)])
 
     return find
 
@@ -214,8 +251,8 @@ def _exact_components(docs: DataFrame, clusters: DataFrame, placed: DataFrame, t
     sized = staged(sized.join(sized.groupBy("component").agg(load), "component"), "cluster-sizes")
     blocks = sized.where("parts = 1").select("doc_id", F.col("component").alias("block"))
     large = sized.where("parts > 1").drop("parts")
-    # The parts of a crowded region may have kept near copies out of one cluster.
-    crowded = placed.where(F.col("rows") > REGION_ROWS).select("doc_id")
+    # Near copies in a crowded region may share too short a prefix to be neighbours.
+    crowded = placed.where(F.col("rows") > NEIGHBOURS).select("doc_id")
     apart = staged(large.select("doc_id").union(crowded).distinct(), "apart")
     divided = not apart.isEmpty()
     if divided:
@@ -262,11 +299,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     dealt = F.xxhash64("region", F.pmod(F.xxhash64("doc_id", "tree"), parts))
     members = placed.join(texts.select("doc_id", "sketch"), "doc_id").withColumn("order", order)
     members = members.withColumn("region", F.when(parts <= 1, F.col("region")).when(F.col("tree") % 2 == 0, deeper).otherwise(dealt))
-    members = members.select("region", "order", "doc_id", "sketch").repartition("region").sortWithinPartitions("region", "order")
+    members = members.select("region", "order", "doc_id").repartition("region").sortWithinPartitions("region", "order")
     # Five standard deviations below the wanted share, for the estimate's error.
     share = percent / 100
     least = share - 5 * (share * (1 - share) / HASHES) ** 0.5
-    clusters = staged(connected_components(members.mapInArrow(_similar_sketches(least), "a long, b long")), "clusters")
+    clusters = staged(connected_components(members.mapInArrow(_similar_sketches(least, NEIGHBOURS), "a long, b long")), "clusters")
 
     links = _exact_components(docs, clusters, placed, texts, percent)
 
