@@ -19,6 +19,7 @@ from therapy_analytics.operators import quality as Q
 from therapy_analytics.operators import regimens as R
 from therapy_analytics.operators.cohort import EXTRACT_COLUMNS, current_cohort
 from therapy_analytics.config import Scope
+from therapy_analytics.operators.matching import matched_controls, therapy_starts
 from therapy_analytics.operators.names import NAME_COLUMNS, drug_name_links
 from therapy_analytics.plans import jobs, storage
 from therapy_analytics.plans.chain import Chain, HistoryChain
@@ -498,3 +499,12 @@ def drug_name_links_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product names that match no catalog name, with the nearest one."""
     i = Inputs(spark, data_dir)
     return drug_name_links({name: getattr(i, name) for name in NAME_COLUMNS}, i.analog_catalog)
+
+
+def matched_controls_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients starting on a drug combination, each with a similar one starting on one drug."""
+    c = _chain(spark, data_dir, "matched_controls")
+    columns = ["tumor_group", "hvid", "claim_id", "date_service", "diagnosis_code", "diagnosis_priority"]
+    claims = storage.write_stage(c.restricted.select(*columns), f"{c.stage_dir}/claims")
+    starts = therapy_starts(c.kept_regimens, claims, R.patient_index(claims, c.index_codes))
+    return matched_controls(starts, f"{c.stage_dir}/matching")
