@@ -208,6 +208,19 @@ def test_common_names_keys_and_numbers_are_replaced(spark):
     assert re.search(r" 2001(:[0-9a-f]{4}){7}, AKIA[0-9A-Z]{16} ghp_[0-9A-Za-z]{36}$", new[0])
 
 
+def test_names_in_more_scripts_and_account_numbers_are_replaced(spark):
+    # All personal data below is made up for the test.
+    gone = ["José", "García", "SARAH", "MILLER", "Γιώργος", "Παπαδόπουλος", "DE89 3704", "GB82WEST", "12345678"]
+    text = "José García, SARAH MILLER; Γιώργος Παπαδόπουλος: DE89 3704 0044 0532 0130 00 or GB82WEST12345698765432, 030 12345678."
+    kept = "HELEN said SO. AB12 CDEF. Room 030 12; PETER and paul"
+    new = [r.text for r in replace_private_data(spark.createDataFrame([(1, text), (2, kept)], "doc_id long, text string"), "k").orderBy("doc_id").collect()]
+    assert not [value for value in gone if value in new[0]] and new[1] == kept
+    parts = re.fullmatch(r"\w+ \w+, [A-ZÀ-Ž]+ [A-Z]+; [Α-ώ]+ [Α-ώ]+ς: (DE\d\d(?: \d{4}){4} \d\d) or (GB\d\d[A-Z]{4}\d{14}), 0\d\d \d{8}\.", new[0])
+    for number in parts.groups():
+        plain = number.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
 def test_surrogates_that_collide_are_drawn_again(spark):
     values = spark.createDataFrame([(f"Mc{a}{b}",) for a in "abcdefghij" for b in "klmnopqrst"] + [("Babababa",)], "value string")
     found = surrogates(values, "k").toPandas()

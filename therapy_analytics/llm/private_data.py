@@ -1,11 +1,11 @@
 """Surrogates for personal data in texts.
 
-Finds e-mail and IP addresses, phone, card and social security numbers, access
+Finds e-mail and IP addresses, phone, card, account and social security numbers, access
 tokens and personal names. A name is told by a listed given name, or by a title
 or an introduction before it. Each is replaced by a made-up value of the same kind
 and format, drawn with a secret key from the value alone. So one value has the
 same surrogate everywhere, a given name keeps its gender and script, and a card
-number keeps a valid check digit. Surrogates that two values share, or that are
+or account number has valid check digits. Surrogates that two values share, or that are
 themselves a value in the texts, are drawn again until all are distinct. Names
 and mail addresses grow by a syllable each time, so that enough are left.
 
@@ -26,6 +26,7 @@ MOST_DRAWS = 12
 SYLLABLES = {
     "latin": ["ba", "den", "fo", "gar", "hil", "ka", "lor", "mi", "nes", "pol", "ra", "sten", "ta", "ver", "wil", "zo"],
     "cyrillic": ["ба", "ве", "гор", "де", "ка", "ле", "ми", "нов", "по", "ра", "се", "та", "фе", "ха", "че", "ши"],
+    "greek": ["βα", "γου", "δα", "ζα", "κα", "λα", "μα", "νι", "πα", "ρι", "σα", "τα", "φι", "χα", "θε", "μπε"],
 }
 
 
@@ -38,7 +39,9 @@ def _one_of(names: list[str]) -> str:
 
 
 _NAMES = [name for names in GIVEN_NAMES.values() for name in names]
-_GIVEN = _one_of(_NAMES)
+#: Names written in capitals count only before a surname in capitals.
+_CAPITALS = _one_of(sorted({name.upper() for name in _NAMES if name not in ALSO_WORDS}))
+_GIVEN = f"(?:{_one_of(_NAMES)}|{_CAPITALS})"
 _SURE = _one_of([name for name in _NAMES if name not in ALSO_WORDS])
 _TITLE = r"(?:(?:Mr|Mrs|Ms|Dr|Prof)\.?|Miss|Herr|Frau|Monsieur|Madame|[Mm]y name is)"
 #: How access tokens of common services begin.
@@ -53,10 +56,12 @@ PATTERNS = {
     # Short forms begin with four digits in every range that is given out.
     "ipv6": rf"(?=[A-Fa-f:]*+[0-9])(?:{_HEX}{{1,4}}(?::{_HEX}{{1,4}}){{7}}|[23Ff]{_HEX}{{3}}(?::{_HEX}{{1,4}}){{0,6}}::(?:{_HEX}{{1,4}}(?::{_HEX}{{1,4}}){{0,5}})?)(?![\p{{L}}\p{{N}}:])",
     "ip": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])",
-    "phone": r"(?=[+(0-9])(?:(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}|(?<![0-9] )[2-9][0-9]{2} [0-9]{3} [0-9]{4}(?! [0-9]))(?![0-9])",
+    "phone": r"(?=[+(0-9])(?:(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}|(?<![0-9] )[2-9][0-9]{2} [0-9]{3} [0-9]{4}(?! [0-9])|0[1-9][0-9]{1,3}[ /][0-9]{6,8}(?! [0-9]))(?![0-9])",
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
-    "given": rf"(?=\p{{Lu}})(?:{_SURE}(?!\p{{L}})|{_one_of(sorted(ALSO_WORDS))}(?= (?:\p{{Lu}}\. )?(?:\p{{Lu}}['’])?\p{{Lu}}\p{{Ll}}))",
+    # Digits follow the bank's first four characters in nearly all countries.
+    "iban": r"[A-Z]{2}[0-9]{2}(?= ?[0-9A-Z]{4} ?[0-9]{4})(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![\p{L}\p{N}])",
+    "given": rf"(?=\p{{Lu}})(?:{_SURE}(?!\p{{L}})|{_one_of(sorted(ALSO_WORDS))}(?= (?:\p{{Lu}}\. )?(?:\p{{Lu}}['’])?\p{{Lu}}\p{{Ll}})|{_CAPITALS}(?= (?:\p{{Lu}}\. )?(?:\p{{Lu}}['’])?\p{{Lu}}{{2}}))",
     "surname": rf"(?=\p{{Lu}})(?<=(?:{_GIVEN}(?: \p{{Lu}}\.)?|{_TITLE}(?: \p{{Lu}}\p{{L}}{{1,20}})?) )(?:\p{{Lu}}['’])?\p{{Lu}}\p{{L}}++(?:-\p{{Lu}}\p{{L}}++)*+",
 }
 #: Any of them, from the start of a word or number on.
@@ -107,11 +112,24 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(digits, ""), one), F.lit(0), lambda a, b: a + b)
 
 
+def _with_check_digits(iban: Column) -> Column:
+    """An account number with its two check digits made right: the whole leaves 1 when divided by 97."""
+
+    def one(rest: Column, char: Column) -> Column:
+        value = F.conv(char, 36, 10).cast("int")
+        return (rest * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    plain = F.regexp_replace(iban, " ", "")
+    turned = F.concat(F.substring(plain, F.lit(5), F.length(plain)), F.substring(plain, 1, 2), F.lit("00"))
+    check = F.lpad((98 - F.aggregate(F.split(turned, ""), F.lit(0), one)).cast("string"), 2, "0")
+    return F.concat(F.substring(iban, 1, 2), check, F.substring(iban, F.lit(5), F.length(iban)))
+
+
 def _surrogate(kind: Column, value: Column, attempt: Column, digest: Column, turn: int) -> Column:
     email = F.concat(_letters(F.regexp_extract(value, r"^(.*)\.[^.]+$", 1), digest, "abcdefghijklmnopqrstuvwxyz"), F.regexp_extract(value, r"(\.[^.]+)$", 1))
     email = F.when(attempt == 0, email).otherwise(F.concat(_syllables("latin", digest, F.greatest(attempt, F.lit(1))), email))
     octets = F.array_join(F.transform(F.split(value, r"\."), lambda _, at: (_drawn(digest, at * 4, 254) + 1).cast("string")), ".")
-    country = F.regexp_extract(value, r"^(\+[0-9]{1,3})[ .(-]", 1)
+    country = F.regexp_extract(value, r"^(\+[0-9]{1,3}(?=[ .(-])|0)", 1)
     phone = F.concat(country, _letters(F.substring(value, F.length(country) + 1, F.length(value)), digest, "x"))
     digits = _letters(value, digest, "x")
     plain = F.regexp_replace(digits, "[ -]", "")
@@ -122,18 +140,22 @@ def _surrogate(kind: Column, value: Column, attempt: Column, digest: Column, tur
     for names in GIVEN_NAMES.values():
         step = turn % (len(names) - 1) + 1
         moved |= {name: names[(i + step) % len(names)] for i, name in enumerate(names)}
+    moved |= {name.upper(): other.upper() for name, other in moved.items()}
     given = F.element_at(F.create_map(*[F.lit(name) for pair in moved.items() for name in pair]), value)
     made = {script: _syllables(script, digest, attempt + 4) for script in SYLLABLES}
     cyrillic = F.concat(made["cyrillic"], F.when(value.rlike("(?:ва|на|ая)$"), "ва").otherwise("в"))
-    surname = F.initcap(F.when(value.rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(made["latin"]))
+    greek = F.concat(made["greek"], F.when(value.rlike("[ςΣ]$"), "ς").otherwise(""))
+    surname = F.when(value.rlike(r"\p{IsCyrillic}"), cyrillic).when(value.rlike(r"\p{IsGreek}"), greek).otherwise(made["latin"])
+    surname = F.initcap(surname)
     surname = F.when(value == F.upper(value), F.upper(surname)).otherwise(surname)
     token = _letters(value, digest, "abcdef")
     start = F.regexp_extract(value, f"^{_KEY_START}", 0)
     api_key = F.concat(start, _letters(F.substring(value, F.length(start) + 1, F.length(value)), digest, "abcdefghijklmnopqrstuvwxyz"))
+    iban = F.concat(F.substring(value, 1, 4), _letters(F.substring(value, F.lit(5), F.length(value)), digest, "abcdefghijklmnopqrstuvwxyz"))
     # Written in full, so that short addresses never run out.
     groups = F.transform(F.sequence(F.lit(1), F.lit(7)), lambda i: F.substring(digest, 4 * i + 1, F.lit(4)))
     ipv6 = F.concat_ws(":", F.substring_index(value, ":", 1), groups)
-    numbers = F.when(kind == "ip", octets).when(kind == "phone", phone).when(kind == "card", card).otherwise(token)
+    numbers = F.when(kind == "ip", octets).when(kind == "phone", phone).when(kind == "card", card).when(kind == "iban", _with_check_digits(iban)).otherwise(token)
     # A short format can run out of free numbers, so late ones get an extension.
     numbers = F.when((attempt < MOST_DRAWS) | (kind == "token"), numbers).otherwise(F.concat_ws("-", numbers, attempt.cast("string")))
     return (
