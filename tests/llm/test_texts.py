@@ -177,8 +177,37 @@ def test_languages_of_known_and_unknown_words(spark, odd_docs, no_docs):
 
 def test_rare_languages_are_learnt_beside_a_large_one(spark):
     rows = [(made_up_text(i % 7, 40) + f" {i}", "en") for i in range(2000)] + [("tere tulemast koju", "et")] * 2
-    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"), max_docs=100, max_words=40)
-    assert model.languages == ["en", "et"] and len(model.words) == 40 and "koju" in model.words
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"), max_docs=100)
+    assert model.languages == ["en", "et"]
+    found = identify_languages(spark.createDataFrame([(1, "koju"), (2, rows[3][0])], "doc_id long, text string"), model)
+    assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == ["et", "en"]
+
+
+def test_language_scores_match_a_plain_version(spark):
+    rows = [(made_up_text(i, 30), "abc"[i % 3]) for i in range(60)]
+    langs, words = ["a", "b", "c"], {}
+    for text, lang in rows:
+        for word in text.split():
+            words.setdefault(word, Counter())[lang] += 1
+    # Size 0 stands for whole words; an edge counts as a character.
+    known = {size: {} for size in range(7)}
+    for word, counts in words.items():
+        for size in range(7):
+            known[size].setdefault(word if size == 0 else f" {word}"[-size:] if size <= len(word) + 1 else "", Counter()).update(counts)
+    totals = {lang: sum(c[lang] for c in words.values()) for lang in langs}
+
+    def score(word, lang):
+        for size in (0, *range(min(6, len(word) + 1), 0, -1)):
+            counts = known[size].get(f" {word}"[-size:] if size else word)
+            if counts:
+                return np.log((counts[lang] + 0.5) / (totals[lang] + 0.5 * (len(known[size]) + 1)))
+        return 0.0
+
+    docs = [(i, made_up_text(40 + i, 12) + " xyzzy") for i in range(40)]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    for r in identify_languages(spark.createDataFrame(docs, "doc_id long, text string"), model).collect():
+        total = np.array([sum(score(word, lang) for word in docs[r.doc_id][1].split()) for lang in langs])
+        assert r.lang_pred == langs[total.argmax()] and abs(r.score - 1 / np.exp(total - total.max()).sum()) < 1e-4
 
 
 def test_private_data_gets_distinct_lasting_surrogates(spark, odd_docs, no_docs):

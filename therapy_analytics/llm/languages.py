@@ -1,23 +1,25 @@
 """Language identification by known words, then shorter and shorter character n-grams.
 
-The model holds, for the most frequent words of labelled documents and for
-the character n-grams that end them, how often each language uses them. A known
+The model holds, for every word of a sample of labelled documents and for the
+character n-grams that end them, how often each language uses them. A known
 word adds its log frequency per language. An unknown word is scored by its last
-characters: the longest ending that is known.
+characters: the longest ending that is known. Words and endings are held as
+sorted 64-bit hashes, so that a large vocabulary takes little memory.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -27,38 +29,38 @@ _LONGEST = 6
 
 
 class LanguageModel(NamedTuple):
-    """Languages, and the row of scores of each known word and word ending.
+    """Languages, the sorted hashes of known words and endings, and a row of scores for each.
 
-    A row has the log frequency in each language; row 0 is for what is unknown.
+    A row has the log frequency in each language.
     """
 
     languages: list[str]
-    words: dict[str, int]
-    endings: dict[str, int]
+    hashes: np.ndarray
     scores: np.ndarray
 
 
-def _endings(word: str) -> list[str]:
-    """Endings of a word from long to short; a short word's first has its edge."""
-    edged = f" {word}"
-    return [edged[-size:] for size in range(min(_LONGEST, len(edged)), 0, -1)]
+def _hashes(size: int, parts: Iterable[str]) -> np.ndarray:
+    """Hashes of endings of one size, or of whole words as size 0."""
+    return np.fromiter((xxhash.xxh3_64_intdigest(f"{size}{part}") for part in parts), np.uint64)
 
 
-def _log_frequency(counts: dict[str, np.ndarray], totals: np.ndarray) -> np.ndarray:
-    return np.log((np.array(list(counts.values())) + 0.5) / (totals + 0.5 * (len(counts) + 1)))
+def _ending(word: str, size: int) -> str:
+    """The last characters of a word, whose edge is a space; empty if it has fewer."""
+    return f" {word}"[-size:] if size <= len(word) + 1 else ""
 
 
-def learn_languages(docs: DataFrame, max_docs: int = 20_000, max_words: int = 50_000) -> LanguageModel:
+def learn_languages(docs: DataFrame, max_docs: int = 20_000) -> LanguageModel:
     """Fit the model on labelled docs (text, lang).
 
-    It is fitted on about max_docs rows, chosen by a hash of their text, and keeps
-    max_words words. Both are spread over the languages, so that a rare one is
-    learnt from all it has. Rows without text or lang are left out.
+    It is fitted on all words of about max_docs rows, chosen by a hash of their
+    text and spread over the languages, so that a rare one is learnt from all it
+    has. Rows without text or lang are left out.
     """
     labelled = docs.where("text is not null and lang is not null").select("text", "lang")
     sizes = sorted((row["count"], row.lang) for row in labelled.groupBy("lang").count().collect())
+    nothing = LanguageModel([], np.zeros(0, np.uint64), np.zeros((0, 0), np.float32))
     if not sizes:
-        return LanguageModel([], {}, {}, np.zeros((1, 0)))
+        return nothing
     limits, left = [], max_docs
     for at, (size, lang) in enumerate(sizes):
         wanted = min(size, -(-left // (len(sizes) - at)))
@@ -66,44 +68,56 @@ def learn_languages(docs: DataFrame, max_docs: int = 20_000, max_words: int = 50
         left -= wanted
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**40)) < F.element_at(F.create_map(*limits), F.col("lang")))
     words = chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]+"), F.lit(0))).alias("word"))
-    counted = words.groupBy("word", "lang").agg(F.count("*").alias("n"))
-    ranked = counted.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word")))
-    per_word = ranked.groupBy("word").agg(F.min("rank").alias("rank"), F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
-    rows = per_word.orderBy("rank", F.desc("n"), "word").limit(max_words).collect()
-    languages = sorted({lang for row in rows for lang in row.by})
-    known = {row.word: np.array([row.by.get(lang, 0) for lang in languages], float) for row in rows}
-    endings: dict[int, dict[str, np.ndarray]] = {size: defaultdict(lambda: np.zeros(len(languages))) for size in range(1, _LONGEST + 1)}
-    for word, n in known.items():
-        for ending in _endings(word):
-            endings[len(ending)][ending] += n
-    totals = sum(known.values(), np.zeros(len(languages)))
-    kinds = [counts for counts in (known, *endings.values()) if counts]
-    scores = np.concatenate([np.zeros((1, len(languages))), *(_log_frequency(counts, totals) for counts in kinds)])
-    rows_of_endings = {ending: at for at, ending in enumerate(chain(*endings.values()), len(known) + 1)}
-    return LanguageModel(languages, {word: at for at, word in enumerate(known, 1)}, rows_of_endings, scores)
+    counted = words.groupBy("word", "lang").agg(F.count("*").alias("n")).toArrow()
+    if not len(counted):
+        return nothing
+    languages = sorted(pc.unique(counted["lang"]).to_pylist())
+    langs = pc.index_in(counted["lang"], pa.array(languages, pa.string())).to_numpy()
+    coded = counted["word"].combine_chunks().dictionary_encode()
+    known, word_of, n = coded.dictionary.to_pylist(), coded.indices.to_numpy(), counted["n"].to_numpy()
+    totals = np.bincount(langs, n, len(languages))
+    hashes, scores = [], []
+    for size in range(_LONGEST + 1):
+        parts = [_ending(word, size) for word in known] if size else known
+        found, row_of = np.unique(_hashes(size, parts), return_inverse=True)
+        counts = np.bincount(row_of[word_of] * len(languages) + langs, n, len(found) * len(languages)).reshape(len(found), -1)
+        hashes.append(found)
+        scores.append(np.log((counts + 0.5) / (totals + 0.5 * (len(found) + 1))).astype(np.float32))
+    hashes = np.concatenate(hashes)
+    order = np.argsort(hashes)
+    return LanguageModel(languages, hashes[order], np.concatenate(scores)[order])
 
 
 class WordScores(dict):
-    """Row of scores of any word, remembered up to max_words."""
+    """Row of scores of any word, remembered up to max_words; -1 if no ending is known."""
 
     def __init__(self, model: LanguageModel, max_words: int = 150_000):
         super().__init__()
         self.model, self.max_words = model, max_words
 
-    def __missing__(self, word: str) -> int:
-        at = self.model.words.get(word)
-        if at is None:
-            at = next((self.model.endings[e] for e in _endings(word) if e in self.model.endings), 0)
-        self[word] = at
-        return at
+    def _look_up(self, words: list[str]) -> None:
+        for size in (0, *range(_LONGEST, 0, -1)):
+            if not words:
+                return
+            wanted = _hashes(size, (_ending(word, size) for word in words) if size else words)
+            at = np.minimum(np.searchsorted(self.model.hashes, wanted), len(self.model.hashes) - 1)
+            hit = self.model.hashes[at] == wanted
+            if size:
+                hit &= np.fromiter((size <= len(word) + 1 for word in words), bool)
+            self.update((word, row) for word, row, known in zip(words, at.tolist(), hit.tolist(), strict=True) if known)
+            words = [word for word, known in zip(words, hit.tolist(), strict=True) if not known]
+        self.update(dict.fromkeys(words, -1))
 
     def total(self, words: list[str]) -> np.ndarray:
         """Sum over the words of a text, a part at a time."""
         out = np.zeros(len(self.model.languages))
         for at in range(0, len(words), 50_000):
-            if len(self) + 50_000 > self.max_words:
+            part = words[at : at + 50_000]
+            if len(self) + len(part) > self.max_words:
                 self.clear()
-            out += self.model.scores[list(map(self.__getitem__, words[at : at + 50_000]))].sum(axis=0)
+            self._look_up(list(set(part) - self.keys()))
+            rows = np.fromiter(map(self.__getitem__, part), np.int64, len(part))
+            out += self.model.scores[rows[rows >= 0]].sum(axis=0, dtype=np.float64)
         return out
 
 
