@@ -41,7 +41,7 @@ def _one_of(names: list[str]) -> str:
 _NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 #: Names written in capitals count only before a surname in capitals.
 _CAPITALS = _one_of(sorted({name.upper() for name in _NAMES if name not in ALSO_WORDS}))
-_GIVEN = f"(?:{_one_of(_NAMES)}|{_CAPITALS})"
+_GIVEN = _one_of(_NAMES)
 _SURE = _one_of([name for name in _NAMES if name not in ALSO_WORDS])
 _TITLE = r"(?:(?:Mr|Mrs|Ms|Dr|Prof)\.?|Miss|Herr|Frau|Monsieur|Madame|[Mm]y name is)"
 #: How access tokens of common services begin.
@@ -61,15 +61,15 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
     # Digits follow the bank's first four characters in nearly all countries.
     "iban": r"[A-Z]{2}[0-9]{2}(?= ?[0-9A-Z]{4} ?[0-9]{4})(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![\p{L}\p{N}])",
-    "given": rf"(?=\p{{Lu}})(?:{_SURE}(?!\p{{L}})|{_one_of(sorted(ALSO_WORDS))}(?= (?:\p{{Lu}}\. )?(?:\p{{Lu}}['’])?\p{{Lu}}\p{{Ll}})|{_CAPITALS}(?= (?:\p{{Lu}}\. )?(?:\p{{Lu}}['’])?\p{{Lu}}{{2}}))",
-    "surname": rf"(?=\p{{Lu}})(?<=(?:{_GIVEN}(?: \p{{Lu}}\.)?|{_TITLE}(?: \p{{Lu}}\p{{L}}{{1,20}})?) )(?:\p{{Lu}}['’])?\p{{Lu}}\p{{L}}++(?:-\p{{Lu}}\p{{L}}++)*+",
+    "given": rf"(?=\p{{Lu}})(?:{_SURE}(?!\p{{L}})|{_one_of(sorted(ALSO_WORDS))}(?= (?:\p{{Lu}}\. )?(?:\p{{Lu}}['’])?\p{{Lu}}\p{{Ll}})|(?=\p{{Lu}}{{2}}){_CAPITALS}(?= (?:\p{{Lu}}\. )?(?:\p{{Lu}}['’])?\p{{Lu}}{{2}}))",
+    "surname": rf"(?=\p{{Lu}})(?:(?<=(?:{_GIVEN}(?: \p{{Lu}}\.)?|{_TITLE}(?: \p{{Lu}}\p{{L}}{{1,20}})?) )|(?=(?:\p{{Lu}}['’])?\p{{Lu}}{{2}})(?<={_CAPITALS}(?: \p{{Lu}}\.)? ))(?:\p{{Lu}}['’])?\p{{Lu}}\p{{L}}++(?:-\p{{Lu}}\p{{L}}++)*+",
 }
 #: Any of them, from the start of a word or number on.
 ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PATTERNS.values())})"
 
 
 def _kind(value: Column) -> Column:
-    whole = [(kind, rf"^(?:{pattern})$") for kind, pattern in (PATTERNS | {"given": _GIVEN}).items() if kind != "surname"]
+    whole = [(kind, rf"^(?:{pattern})$") for kind, pattern in (PATTERNS | {"given": f"{_GIVEN}|{_CAPITALS}"}).items() if kind != "surname"]
     out = F
     for kind, pattern in whole:
         out = out.when(value.rlike(pattern), kind)
