@@ -56,3 +56,11 @@ def test_allocation_totals_are_aggregated_before_joining_back(spark):
     sales = spark.createDataFrame([("a", "2020 Q1", 10.0)], "product string, calendar_quarter string, sales double")
     shares = A.peak_share(A.market_share(A.allocate_sales(days, sales).withColumn("route", days.tumor_group)))
     assert "Window" not in plan_text(shares)
+
+
+def test_larger_claims_make_more_parts_not_larger_ones(spark, small_dir, monkeypatch):
+    assert Chain(spark, small_dir).parts == 1
+    monkeypatch.setattr("therapy_analytics.plans.chain.PART_BYTES", 10_000)
+    chain = Chain(spark, small_dir)
+    assert chain.parts > 8
+    assert f", {chain.parts}), REPARTITION_BY_NUM" in plan_text(chain.products)

@@ -18,8 +18,12 @@ from therapy_analytics.operators import cohort as C
 from therapy_analytics.operators import regimens as R
 from therapy_analytics.sources import reference, sales
 from therapy_analytics.sources.claims import newest_batch
-from therapy_analytics.plans.storage import write_stage
-from therapy_analytics.sources.tables import Inputs
+from therapy_analytics.plans.storage import size_of, write_stage
+from therapy_analytics.sources.tables import Inputs, table_path
+
+#: Bytes of the claim tables whose patients one task handles. Claims take about
+#: fifty times as much in a task's memory as in their compressed files.
+PART_BYTES = 12 << 20
 
 
 class Chain:
@@ -148,6 +152,13 @@ class Chain:
             return R.restrict_to_indication(self.patient_claims, self.index_codes, self.compat)
         return R.indexed_cohort_claims(self.live, self.index_patients)
 
+    @cached_property
+    def parts(self) -> int:
+        """Parts into which patients are dealt. They grow in number, not in
+        size, with the claims."""
+        tables = (table_path(self.inputs.base_dir, name) for name in ("rx_claims", "mx_claims"))
+        return 1 + sum(size_of(self.spark, path) for path in tables) // PART_BYTES
+
     @cached_property
     def products(self) -> DataFrame:
         """Drug rows of the restricted claims. Drugs are named before the
@@ -155,9 +166,9 @@ class Chain:
         table."""
         if not self._fused:
             index = R.patient_index(self.claims, self.index_codes, self.compat)
-            named = R.map_products(self.claims, self.inputs.product_codes)
+            named = R.map_products(self.claims, self.inputs.product_codes).repartition(self.parts, *R.PATIENT)
             return named.join(index.select("hvid", F.col("index_tumor").alias("tumor_group")), ["tumor_group", "hvid"])
-        named = R.map_products(self.live, self.inputs.product_codes)
+        named = R.map_products(self.live, self.inputs.product_codes).repartition(self.parts, "hvid")
         return named.join(self.index_patients, "hvid").select(
             "tumor_group", "hvid", "claim_id", "date_service", "days_supply", "source", "product"
         )
@@ -180,7 +191,7 @@ class Chain:
 
     @cached_property
     def regimens(self) -> DataFrame:
-        return self._stage("regimens", R.build_regimens(self.episodes))
+        return self._stage("regimens", R.build_regimens(self.episodes, self.parts))
 
     @cached_property
     def kept_regimens(self) -> DataFrame:

@@ -63,6 +63,12 @@ def fingerprint(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes of all files of a table."""
+    fs, p = filesystem(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = filesystem(spark, src)
     _, d = filesystem(spark, dst)
