@@ -187,7 +187,7 @@ class Chain:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return R.daily_exposure(self.episodes)
+        return R.daily_exposure(self.episodes, 4 * self.parts)
 
     @cached_property
     def regimens(self) -> DataFrame:
