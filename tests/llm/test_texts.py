@@ -309,6 +309,17 @@ def test_token_memory_is_bounded(tokenizer_json):
     assert len(long) > w.BATCH_BYTES and large.of_texts(pa.array([long])) == [b"".join(expected[:60] * 12)]
 
 
+def test_new_words_are_tokenized_a_part_at_a_time(tokenizer_json, monkeypatch):
+    """No call of the tokenizer gets all new words of a batch, and the ids stay the same."""
+    text = " ".join(f"{made_up_text(i, 3)}{i}" for i in range(9_000))
+    tokens, calls = WordTokens(tokenizer_json), []
+    encoded = tokens._encoded
+    monkeypatch.setattr(tokens, "_encoded", lambda some: calls.append(len(some)) or encoded(some))
+    expected = np.array(tokens.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert tokens.of_texts(pa.array([text])) == [expected]
+    assert len(calls) > 2 and max(calls) < len(text) * 0.7
+
+
 def test_samples_keep_their_size(spark):
     """Five times the rows give a sample of the same size, spread over all of them."""
     for n in (20_000, 100_000):

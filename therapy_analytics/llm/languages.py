@@ -127,6 +127,8 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterato
             [*keep, pa.array(names, pa.string()), pa.array(sure, pa.float64())],
             names=[*(n for n in batch.schema.names if n != "text"), "lang_pred", "score"],
         )
+        # Workers live on between tasks, so what Arrow keeps for later would add up.
+        pa.default_memory_pool().release_unused()
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -128,6 +128,8 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int, c
             if rows:
                 yield _batch(rows)
                 rows.clear()
+        # Workers live on between tasks, so what Arrow keeps for later would add up.
+        pa.default_memory_pool().release_unused()
     take(packer.drain())
     yield _batch(rows)
 

@@ -15,6 +15,8 @@ from therapy_analytics.llm.words import BATCH_BYTES, find_words, word_hashes
 
 #: Stands between words that are tokenized in one call.
 _BETWEEN = "\0"
+#: Words in one call: the tokenizer holds far more than the ids of a call until it ends.
+_CALL_WORDS = 4_000
 _SPACE = re.compile(rb"\s")
 
 
@@ -53,13 +55,13 @@ class WordTokens:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _tokenized(self, words: list[bytes]) -> list[np.ndarray]:
-        """Ids of each word, all words but odd ones in one call."""
+        """Ids of each word, many words but odd ones in one call."""
         plain = [w for w in words if b"\0" not in w] if len(self.between) == 1 else []
         out: dict[bytes, np.ndarray] = {}
-        if plain:
-            ids = self._encoded(f" {_BETWEEN} ".join(w.decode() for w in plain))
+        for some in (plain[at : at + _CALL_WORDS] for at in range(0, len(plain), _CALL_WORDS)):
+            ids = self._encoded(f" {_BETWEEN} ".join(w.decode() for w in some))
             cuts = [-1, *np.flatnonzero(ids == self.between[0]).tolist(), len(ids)]
-            out = {w: ids[a + 1 : b] for w, (a, b) in zip(plain, pairwise(cuts), strict=True)}
+            out |= {w: ids[a + 1 : b] for w, (a, b) in zip(some, pairwise(cuts), strict=True)}
         return [out[w] if w in out else self._encoded(w.decode()) for w in words]
 
     def forget(self, keep: np.ndarray) -> None:
