@@ -7,6 +7,7 @@ import pytest
 
 from therapy_analytics.config import Scope, TumorRule
 from therapy_analytics.operators import allocation as A
+from therapy_analytics.operators.regimens import patient_index
 from therapy_analytics.plans.chain import Chain, HistoryChain
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -64,3 +65,12 @@ def test_larger_claims_make_more_parts_not_larger_ones(spark, small_dir, monkeyp
     chain = Chain(spark, small_dir)
     assert chain.parts > 8
     assert f", {chain.parts}), REPARTITION_BY_NUM" in plan_text(chain.products)
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_claims_are_combined_before_patients_are_ranked(spark, small_dir, stored):
+    """Ranking sorts, so it gets combined rows, not every claim of a task."""
+    chain = Chain(spark, small_dir)
+    ranked = patient_index(chain.claims, chain.index_codes) if stored else chain.index_patients
+    above_claims = plan_text(ranked).partition("Join")[0]
+    assert above_claims.rfind("HashAggregate") > above_claims.rfind("SortAggregate") > 0
