@@ -9,6 +9,7 @@ from therapy_analytics.config import Scope, TumorRule
 from therapy_analytics.operators import allocation as A
 from therapy_analytics.operators.regimens import patient_index
 from therapy_analytics.plans.chain import Chain, HistoryChain
+from therapy_analytics.plans.refresh import changed_patients
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -74,3 +75,12 @@ def test_claims_are_combined_before_patients_are_ranked(spark, small_dir, stored
     ranked = patient_index(chain.claims, chain.index_codes) if stored else chain.index_patients
     above_claims = plan_text(ranked).partition("Join")[0]
     assert above_claims.rfind("HashAggregate") > above_claims.rfind("SortAggregate") > 0
+
+
+def test_no_task_combines_all_claims_it_reads_to_find_changed_patients(spark):
+    old = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2), ("c", 4)], "hvid string, claim_id int")
+    new = spark.createDataFrame([("a", 1), ("a", 1), ("b", 3), ("c", 4)], "hvid string, claim_id int")
+    changed = changed_patients(old, new, 3)
+    tree = plan_text(changed).partition("\n\n")[0]
+    assert "Aggregate" not in tree.rpartition("Exchange")[2]
+    assert [r.hvid for r in changed.collect()] == ["b"]

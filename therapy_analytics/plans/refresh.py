@@ -21,12 +21,17 @@ from therapy_analytics.sources.tables import Inputs
 KEYS = [*MART_KEYS, "yr_mnth", "drugs"]
 
 
-def changed_patients(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Patients with a live claim that only one delivery has; repeats count once."""
+def changed_patients(old: DataFrame, new: DataFrame, parts: int | None = None) -> DataFrame:
+    """Patients with a live claim that only one delivery has; repeats count once.
+
+    Claims rarely repeat within a task, so with ``parts`` they are dealt into that
+    many before any are combined, and no task holds all the claims that it reads."""
     rows = None
     for side, claims in enumerate((old, new), 1):
         hashed = claims.select("hvid", F.xxhash64(*claims.columns).alias("claim"), F.lit(side).alias("side"))
         rows = hashed if rows is None else rows.unionByName(hashed)
+    if parts:
+        rows = rows.repartition(parts, "hvid", "claim")
     return rows.groupBy("hvid", "claim").agg(F.bit_or("side").alias("sides")).filter("sides <> 3").select("hvid").distinct()
 
 
@@ -60,7 +65,7 @@ def regimen_mart_refresh(
         if held is None or "delivery" not in held.columns or held.filter(~F.col("delivery").eqNullSafe(old)).take(1):
             held = wh.replace("regimen_mart", _mart(spark, data_dir, scope, old).withColumn("delivery", F.lit(old)))
         sides = [live_claim_rows(rx, mx, b) for b in (old, new)]
-        changed = storage.write_stage(changed_patients(*sides), storage.new_run_dir(spark, "changed_patients"))
+        changed = storage.write_stage(changed_patients(*sides, 2 * Chain(spark, data_dir, scope).parts), storage.new_run_dir(spark, "changed_patients"))
         before, after = (_mart(spark, data_dir, scope, b, side.join(changed, "hvid", "left_semi")) for b, side in zip((old, new), sides, strict=True))
         both = held.select(*KEYS, F.col("regimen_days").alias("days"), F.lit(0).alias("change"))
         for part, sign in ((before, -1), (after, 1)):
