@@ -68,6 +68,22 @@ def test_larger_claims_make_more_parts_not_larger_ones(spark, small_dir, monkeyp
     assert f", {chain.parts}), REPARTITION_BY_NUM" in plan_text(chain.products)
 
 
+@pytest.mark.parametrize("stored", [False, True])
+def test_claims_stay_in_their_parts_when_patients_are_joined(spark, small_dir, monkeypatch, stored):
+    """Without a broadcast, Spark may deal one side anew, like the other."""
+    monkeypatch.setattr("therapy_analytics.plans.chain.PART_BYTES", 10_000)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        chain = Chain(spark, small_dir)
+        if stored:
+            assert chain.claims.columns
+        text = plan_text(chain.products)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert text.count(f", {chain.parts}), REPARTITION_BY_NUM") == text.count("REPARTITION_BY_NUM") == 2
+
+
 @pytest.mark.parametrize("stored", [False, True])
 def test_claims_are_combined_before_patients_are_ranked(spark, small_dir, stored):
     """Ranking sorts, so it gets combined rows, not every claim of a task."""

@@ -163,13 +163,15 @@ class Chain:
     def products(self) -> DataFrame:
         """Drug rows of the restricted claims. Drugs are named before the
         patient join, so only drug rows, in few columns, meet the per-patient
-        table."""
+        table. Both sides are dealt into the same parts: Spark would otherwise
+        deal the claims like the patients, into a fixed number of parts."""
         if not self._fused:
             index = R.patient_index(self.claims, self.index_codes, self.compat)
+            patients = index.select("hvid", F.col("index_tumor").alias("tumor_group")).repartition(self.parts, *R.PATIENT)
             named = R.map_products(self.claims, self.inputs.product_codes).repartition(self.parts, *R.PATIENT)
-            return named.join(index.select("hvid", F.col("index_tumor").alias("tumor_group")), ["tumor_group", "hvid"])
+            return named.join(patients, R.PATIENT)
         named = R.map_products(self.live, self.inputs.product_codes).repartition(self.parts, "hvid")
-        return named.join(self.index_patients, "hvid").select(
+        return named.join(self.index_patients.repartition(self.parts, "hvid"), "hvid").select(
             "tumor_group", "hvid", "claim_id", "date_service", "days_supply", "source", "product"
         )
 
