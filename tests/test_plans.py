@@ -84,6 +84,14 @@ def test_claims_stay_in_their_parts_when_patients_are_joined(spark, small_dir, m
     assert text.count(f", {chain.parts}), REPARTITION_BY_NUM") == text.count("REPARTITION_BY_NUM") == 2
 
 
+def test_larger_claims_leave_no_more_patients_to_a_task_that_ranks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("therapy_analytics.plans.chain.PART_BYTES", 10_000)
+    chain = Chain(spark, small_dir)
+    tree, _, details = plan_text(chain.index_patients).partition("\n\n")
+    assert "SortAggregate" not in tree.partition("Exchange")[2].partition("Join")[0]
+    assert f", {chain.parts}), REPARTITION_BY_NUM" in details
+
+
 @pytest.mark.parametrize("stored", [False, True])
 def test_claims_are_combined_before_patients_are_ranked(spark, small_dir, stored):
     """Ranking sorts, so it gets combined rows, not every claim of a task."""

@@ -140,7 +140,8 @@ class Chain:
     @cached_property
     def index_patients(self) -> DataFrame:
         return R.index_patients(
-            self.live, self.drug_codes, self.diagnosis_codes, self.procedure_codes, self.index_codes, self.scope, self.compat
+            self.live, self.drug_codes, self.diagnosis_codes, self.procedure_codes, self.index_codes, self.scope, self.compat,
+            self.parts,
         )
 
     @cached_property
@@ -171,7 +172,7 @@ class Chain:
             named = R.map_products(self.claims, self.inputs.product_codes).repartition(self.parts, *R.PATIENT)
             return named.join(patients, R.PATIENT)
         named = R.map_products(self.live, self.inputs.product_codes).repartition(self.parts, "hvid")
-        return named.join(self.index_patients.repartition(self.parts, "hvid"), "hvid").select(
+        return named.join(self.index_patients, "hvid").select(
             "tumor_group", "hvid", "claim_id", "date_service", "days_supply", "source", "product"
         )
 
