@@ -92,6 +92,17 @@ def test_larger_claims_leave_no_more_patients_to_a_task_that_ranks(spark, small_
     assert f", {chain.parts}), REPARTITION_BY_NUM" in details
 
 
+def test_larger_claims_leave_no_more_patients_to_a_task_that_numbers_lines(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("therapy_analytics.plans.chain.PART_BYTES", 10_000)
+    chain = Chain(spark, small_dir)
+    chain.matched = spark.createDataFrame(
+        [("breast", "p", ["a"], None, 30, ["a"])],
+        "tumor_group string, hvid string, regimen array<string>, regimen_start date, regimen_days int, matched_regimen array<string>",
+    )
+    tree, _, details = plan_text(chain.lines).partition("\n\n")
+    assert tree.count("Exchange") == 1 and f", {chain.parts}), REPARTITION_BY_NUM" in details
+
+
 @pytest.mark.parametrize("stored", [False, True])
 def test_claims_are_combined_before_patients_are_ranked(spark, small_dir, stored):
     """Ranking sorts, so it gets combined rows, not every claim of a task."""

@@ -214,7 +214,7 @@ class Chain:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return R.assign_lines(self.matched, self.scope)
+        return R.assign_lines(self.matched, self.scope, self.parts)
 
     @cached_property
     def attributed(self) -> DataFrame:
